@@ -11,39 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dinewise.functions.sqlexpr import ident
+
 MINUTES_PER_DAY = 1440
 DAY_TEXT_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
+def parse_day_sql(c: str) -> str:
+    """SQL: struct(status, open, close) for a day text.
 
-def parse_day(c: Column | str) -> Column:
-    """Struct(status, open, close): status 'closed', 'open' or 'unknown'.
-
-    ``open`` and ``close`` are minutes after midnight, set only for 'open'.
+    ``status`` is 'closed', 'open' or 'unknown'; ``open`` and ``close`` are
+    minutes after midnight, set only when open.
     """
-    c = _col(c)
-    parts = [F.regexp_extract(c, DAY_TEXT_PATTERN, i).try_cast("int") for i in (1, 2, 3, 4)]
-    oh, om, ch, cm = parts
-    well_formed = (
-        c.rlike(DAY_TEXT_PATTERN)
-        & (oh <= 23) & (om <= 59) & (ch <= 23) & (cm <= 59)
-    )
-    status = (
-        F.when(c == "", F.lit("closed"))
-        .when(well_formed, F.lit("open"))
-        .otherwise(F.lit("unknown"))
+    part = [f"TRY_CAST(regexp_extract({c}, '{DAY_TEXT_PATTERN}', {i}) AS INT)" for i in (1, 2, 3, 4)]
+    oh, om, ch, cm = part
+    ok = (
+        f"({c} RLIKE '{DAY_TEXT_PATTERN}' AND {oh} <= 23 AND {om} <= 59 "
+        f"AND {ch} <= 23 AND {cm} <= 59)"
     )
-    is_open = status == "open"
-    return F.struct(
-        status.alias("status"),
-        F.when(is_open, oh * 60 + om).alias("open"),
-        F.when(is_open, ch * 60 + cm).alias("close"),
+    status = f"CASE WHEN {c} = '' THEN 'closed' WHEN {ok} THEN 'open' ELSE 'unknown' END"
+    return (
+        f"named_struct('status', {status}, "
+        f"'open', CASE WHEN {ok} THEN {oh} * 60 + {om} END, "
+        f"'close', CASE WHEN {ok} THEN {ch} * 60 + {cm} END)"
     )
 
 
+def parse_day(column: str) -> Column:
+    return F.expr(parse_day_sql(ident(column)))
+
+
 def open_minutes(day: Column) -> Column:
     """Minutes open for a parsed day: 0 when closed, null when unknown."""
     length = F.when(

@@ -1,4 +1,8 @@
-"""Column functions over free text: tokens, normalised keys, literal replacements."""
+"""Column functions over free text: tokens, normalised keys, literal replacements.
+
+Functions that take a column name build one SQL expression (see
+:mod:`dinewise.functions.sqlexpr`), so long rule lists cost one parse.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dinewise.functions import sqlexpr
+
 # A token is a maximal run of letters of any script and apostrophes.
 TOKEN_PATTERN = r"[\p{L}']+"
 
@@ -25,36 +31,22 @@ def text_key(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(_col(c)), r"\s+", " "))
 
 
-def replace_all(c: Column | str, pairs: Iterable[tuple[str, str]]) -> Column:
-    """Apply literal substring replacements in order; null stays null."""
-    out = _col(c)
-    for old, new in pairs:
-        out = F.replace(out, F.lit(old), F.lit(new))
-    return out
+def replace_all(column: str, pairs: Iterable[tuple[str, str]]) -> Column:
+    """Apply literal substring replacements to a column, in order; null stays null."""
+    return F.expr(sqlexpr.replace_all(sqlexpr.ident(column), pairs))
 
 
-def contains_any(c: Column | str, words: Iterable[str]) -> Column:
-    """True when the text contains any of ``words`` (case-sensitive); null text gives null."""
-    c = _col(c)
-    cond = None
-    for word in words:
-        hit = c.contains(word)
-        cond = hit if cond is None else (cond | hit)
-    return cond if cond is not None else F.lit(False)
+def contains_any(column: str, words: Iterable[str]) -> Column:
+    """True when the column contains any of ``words`` (case-sensitive); null gives null."""
+    return F.expr(sqlexpr.contains_any(sqlexpr.ident(column), words))
 
 
-def first_match(c: Column | str, rules: Iterable[tuple[str, str]], default: str) -> Column:
-    """Label of the first (substring, label) rule found in the text, else ``default``.
+def first_match(column: str, rules: Iterable[tuple[str, str]], default: str) -> Column:
+    """Label of the first (substring, label) rule found in the column, else ``default``.
 
     A null text matches no rule and gets ``default``.
     """
-    c = _col(c)
-    out = None
-    for pattern, label in rules:
-        out = F.when(c.contains(pattern), F.lit(label)) if out is None else out.when(
-            c.contains(pattern), F.lit(label)
-        )
-    return F.lit(default) if out is None else out.otherwise(F.lit(default))
+    return F.expr(sqlexpr.first_match(sqlexpr.ident(column), rules, default))
 
 
 def split_pieces(c: Column | str, sep: str) -> Column:

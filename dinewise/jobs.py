@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinewise.operators import classify, clean, marts, reports, sentiment
-from dinewise.sources.tables import Tables
+from dinewise.operators import analytics, audits, classify, clean, marts, reports, sentiment
+from dinewise.plans.sizing import spread
+from dinewise.sources.tables import RAW_TABLES, Tables
 
 
 # ----------------------------------------------------------------- building blocks
@@ -27,6 +28,11 @@ def _cuisines(t: Tables) -> DataFrame:
     return classify.restaurant_cuisines(_restaurants(t))
 
 
+def _texts(t: Tables) -> DataFrame:
+    """Reviews spread over all cores before text scoring (no-op on large inputs)."""
+    return spread(t.reviews)
+
+
 def _restaurant_reviews(t: Tables) -> DataFrame:
     return marts.restaurant_reviews(_restaurants(t), t.reviews)
 
@@ -40,7 +46,7 @@ def _restaurant_reviewers(t: Tables) -> DataFrame:
 
 
 def _review_labels(t: Tables) -> DataFrame:
-    return sentiment.review_sentiment(t.reviews, t.sentiment_lexicon)
+    return sentiment.review_sentiment(_texts(t), t.sentiment_lexicon)
 
 
 # ----------------------------------------------------------------- cleaning
@@ -120,8 +126,8 @@ def restaurant_sentiment(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rest = _restaurants(t)
     # Only restaurant reviews are scored: the semi-join runs before the scorer.
-    labelled = sentiment.review_sentiment(marts.only_restaurants(rest, t.reviews), t.sentiment_lexicon)
-    return marts.restaurant_sentiment(rest, labelled)
+    labelled = sentiment.review_sentiment(marts.only_restaurants(rest, _texts(t)), t.sentiment_lexicon)
+    return labelled.select("business_id", "review_id", "response")
 
 
 # ----------------------------------------------------------------- reports
@@ -156,7 +162,7 @@ def users_per_year(spark: SparkSession, root: str) -> DataFrame:
 def restaurant_performance(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rest = _restaurants(t)
-    rr = marts.restaurant_reviews(rest, t.reviews)
+    rr = marts.restaurant_reviews(rest, _texts(t))
     scored = sentiment.scored_rows(rr, t.sentiment_lexicon, keep=["business_id", "stars"])
     return reports.restaurant_performance(rest, scored, marts.restaurant_checkins(rest, t.checkins))
 
@@ -180,12 +186,12 @@ def checkin_distribution(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- sentiment
 def sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return sentiment.sentiment_scores(t.reviews, t.sentiment_lexicon)
+    return sentiment.sentiment_scores(_texts(t), t.sentiment_lexicon)
 
 
 def sentiment_labels(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return sentiment.sentiment_labels(t.reviews, t.sentiment_lexicon)
+    return sentiment.sentiment_labels(_texts(t), t.sentiment_lexicon)
 
 
 def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -200,3 +206,162 @@ def sentiment_carry_forward(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_spot_check(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return sentiment.sentiment_spot_check(t.reviews, t.sentiment_lexicon)
+
+
+# ----------------------------------------------------------------- audits
+def _raw(t: Tables, names) -> dict[str, DataFrame]:
+    return {n: getattr(t, n) for n in names}
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audits.null_profile(_raw(t, RAW_TABLES + ["sentiment_lexicon"]))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return audits.orphan_references(_raw(Tables(spark, root), RAW_TABLES))
+
+
+def duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_reviews(Tables(spark, root).reviews)
+
+
+def invalid_dates(spark: SparkSession, root: str) -> DataFrame:
+    return audits.invalid_dates(_raw(Tables(spark, root), ["reviews", "tips", "user_accounts"]))
+
+
+def state_code_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.state_code_audit(Tables(spark, root).business)
+
+
+def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    return audits.category_vocabulary(Tables(spark, root).business)
+
+
+def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return audits.city_name_variants(Tables(spark, root).business)
+
+
+def friend_list_stats(spark: SparkSession, root: str) -> DataFrame:
+    return audits.friend_list_stats(Tables(spark, root).user_accounts)
+
+
+def attribute_value_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    return audits.attribute_value_vocabulary(Tables(spark, root).business_attributes)
+
+
+def review_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audits.review_count_reconciliation(t.business, t.reviews)
+
+
+# ----------------------------------------------------------------- analytics
+def _reviews_with_cuisine(t: Tables, reviews: DataFrame | None = None) -> DataFrame:
+    """Restaurant review rows with the restaurant's cuisine (one join)."""
+    reviews = t.reviews if reviews is None else reviews
+    return reviews.join(_cuisines(t).select("business_id", "cuisine"), "business_id")
+
+
+def _reviews_with_user(t: Tables, cols) -> DataFrame:
+    users = clean.clean_users(t.user_accounts).select("user_id", *cols)
+    return _restaurant_reviews(t).join(users, "user_id")
+
+
+def cuisine_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cuisine_rating_trend(_reviews_with_cuisine(Tables(spark, root)))
+
+
+def rolling_rating(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rolling_rating(_restaurant_reviews(Tables(spark, root)))
+
+
+def _restaurant_hours(t: Tables) -> DataFrame:
+    return marts.restaurant_hours(_restaurants(t), clean.clean_hours(t.opening_hours))
+
+
+def weekly_open_hours(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekly_open_hours(_restaurant_hours(Tables(spark, root)))
+
+
+def open_at(spark: SparkSession, root: str, day: str = "friday", minute: int = 1410) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.open_at(_restaurants(t), _restaurant_hours(t), day, minute)
+
+
+def peak_checkin_slot(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.peak_checkin_slot(_restaurant_checkins(Tables(spark, root)))
+
+
+def attribute_profile_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    attrs = marts.restaurant_attributes(_restaurants(t), clean.clean_attributes(t.business_attributes))
+    return analytics.attribute_profile_by_cuisine(
+        attrs.join(_cuisines(t).select("business_id", "cuisine"), "business_id")
+    )
+
+
+def chain_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.chain_restaurants(_restaurants(Tables(spark, root)))
+
+
+def elite_rating_gap(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.elite_rating_gap(_reviews_with_user(Tables(spark, root), ["elite"]))
+
+
+def reviewer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.reviewer_cohorts(_reviews_with_user(Tables(spark, root), ["member_since"]))
+
+
+def top_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.top_reviewers(_restaurant_reviews(t), clean.clean_users(t.user_accounts))
+
+
+def top_words_per_cuisine(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.top_words_per_cuisine(_reviews_with_cuisine(t, _texts(t)))
+
+
+def city_cuisine_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.city_cuisine_mix(_cuisines(Tables(spark, root)))
+
+
+def sentiment_by_cuisine_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    rows = _reviews_with_cuisine(t, _texts(t)).withColumn("year", reports.year_of("date"))
+    scored = sentiment.scored_rows(rows, t.sentiment_lexicon, keep=["cuisine", "year"])
+    return analytics.sentiment_by_cuisine_year(scored)
+
+
+def sentiment_star_agreement(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    scored = sentiment.scored_rows(_texts(t), t.sentiment_lexicon, keep=["stars"])
+    return analytics.sentiment_star_agreement(scored)
+
+
+def tip_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    tips = marts.restaurant_tips(_restaurants(t), clean.clean_tips(spread(t.tips)))
+    scored = sentiment.scored_rows(tips, t.sentiment_lexicon, keep=["business_id"])
+    return analytics.tip_sentiment(scored)
+
+
+def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    rows = marts.restaurant_reviews(_restaurants(t), _texts(t)).withColumn("year", reports.year_of("date"))
+    scored = sentiment.scored_rows(rows, t.sentiment_lexicon, keep=["business_id", "year"])
+    return analytics.sentiment_trend(scored)
+
+
+def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_reviewers(_restaurant_reviews(Tables(spark, root)))
+
+
+def approx_star_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    rows = t.reviews.join(_restaurants(t).select("business_id", "city"), "business_id")
+    return analytics.approx_star_quantiles(rows)
+
+
+def duplicate_review_texts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duplicate_review_texts(_texts(Tables(spark, root)))

@@ -7,12 +7,10 @@ whole-stage code and filters of later steps still reach the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dinewise import rules
-from dinewise.functions.dates import date_prefix
-from dinewise.functions.text import replace_all
+from dinewise.functions import sqlexpr
 
 CLEAN_BUSINESS_COLUMNS = [
     "business_id", "name", "address", "city", "state", "postal_code", "latitude",
@@ -25,21 +23,24 @@ CLEAN_USER_COLUMNS = [
 TIP_COLUMNS = ["text", "date", "likes", "business_id", "user_id"]
 
 
-def recode_state(c: Column | str, pairs=rules.STATE_RECODES) -> Column:
+def _fill(column: str, value, dtype: str) -> str:
+    fill = sqlexpr.lit(value) if isinstance(value, str) else f"CAST({value!r} AS {dtype})"
+    return f"coalesce({sqlexpr.ident(column)}, {fill})"
+
+
+def recode_state_sql(expr: str, pairs=rules.STATE_RECODES) -> str:
     """Substring recodes of state codes, in order (``36`` gives ``NOESTE``)."""
-    return replace_all(c, pairs)
+    return sqlexpr.replace_all(expr, pairs)
 
 
-def label_open_flag(c: Column | str, pairs=rules.OPEN_FLAG_RECODES) -> Column:
+def label_open_flag_sql(expr: str, pairs=rules.OPEN_FLAG_RECODES) -> str:
     """0/1 open flag as text: ``close`` / ``open``; null stays null."""
-    c = F.col(c) if isinstance(c, str) else c
-    return replace_all(c.cast("string"), pairs)
+    return sqlexpr.replace_all(f"CAST({expr} AS STRING)", pairs)
 
 
-def strip_quotes(c: Column | str) -> Column:
+def strip_quotes_sql(expr: str) -> str:
     """Remove every double-quote character."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.translate(c, '"', "")
+    return f"translate({expr}, '\"', '')"
 
 
 def clean_business(
@@ -50,42 +51,40 @@ def clean_business(
     """Drop ``neighborhood``, fill missing location fields, recode state,
     label the open flag and strip double quotes from name and address."""
     fills = dict(rules.BUSINESS_FILLS if fills is None else fills)
+    types = {f.name: f.dataType.simpleString() for f in business.schema.fields}
 
-    def filled(name: str) -> Column:
+    def filled(name: str) -> str:
         if name in fills:
-            return F.coalesce(F.col(name), F.lit(fills[name]).cast(business.schema[name].dataType))
-        return F.col(name)
+            return _fill(name, fills[name], types[name])
+        return sqlexpr.ident(name)
 
     out = {
-        "business_id": F.col("business_id"),
-        "name": strip_quotes("name"),
-        "address": strip_quotes("address"),
+        "business_id": "business_id",
+        "name": strip_quotes_sql("name"),
+        "address": strip_quotes_sql("address"),
         "city": filled("city"),
-        "state": recode_state(filled("state"), state_recodes),
+        "state": recode_state_sql(filled("state"), state_recodes),
         "postal_code": filled("postal_code"),
         "latitude": filled("latitude"),
         "longitude": filled("longitude"),
-        "stars": F.col("stars"),
-        "review_count": F.col("review_count"),
-        "is_open": label_open_flag("is_open"),
-        "categories": F.col("categories"),
+        "stars": "stars",
+        "review_count": "review_count",
+        "is_open": label_open_flag_sql("is_open"),
+        "categories": "categories",
     }
-    return business.select([expr.alias(name) for name, expr in out.items()])
+    return business.selectExpr(*[f"{expr} AS {name}" for name, expr in out.items()])
 
 
 def clean_tips(tips: DataFrame) -> DataFrame:
     """Missing tip text becomes ''; everything else passes through."""
-    return tips.select(
-        F.coalesce(F.col("text"), F.lit("")).alias("text"),
-        *[c for c in TIP_COLUMNS if c != "text"],
-    )
+    return tips.selectExpr("coalesce(text, '') AS text", "date", "likes", "business_id", "user_id")
 
 
 def clean_hours(hours: DataFrame, placeholder=rules.HOURS_PLACEHOLDER) -> DataFrame:
     """Blank the closed-day placeholder ``None`` in the seven day columns."""
-    return hours.select(
+    return hours.selectExpr(
         "business_id",
-        *[replace_all(d, [placeholder]).alias(d) for d in rules.DAY_COLUMNS],
+        *[f"{sqlexpr.replace_all(d, [placeholder])} AS {d}" for d in rules.DAY_COLUMNS],
     )
 
 
@@ -95,34 +94,31 @@ def split_hours(clean: DataFrame) -> DataFrame:
     The closing text is null when the day has no ``-`` (a closed day gives
     opening '' and closing null), and a null day gives two nulls.
     """
-    cols = [F.col("business_id")]
+    cols = ["business_id"]
     for day, prefix in zip(rules.DAY_COLUMNS, rules.DAY_PREFIXES):
-        pieces = F.split(F.col(day), "-", -1)
-        cols.append(F.get(pieces, 0).alias(f"{prefix}_opening"))
-        cols.append(F.get(pieces, 1).alias(f"{prefix}_closing"))
-    return clean.select(cols)
+        cols.append(f"get(split({day}, '-', -1), 0) AS {prefix}_opening")
+        cols.append(f"get(split({day}, '-', -1), 1) AS {prefix}_closing")
+    return clean.selectExpr(*cols)
 
 
 def clean_users(users: DataFrame) -> DataFrame:
     """Default missing names, blank the ``None`` elite placeholder, cut the join
     date to its date part and keep ten columns."""
-    name = replace_all(
-        F.coalesce(F.col("name"), F.lit(rules.USER_NAME_MISSING)),
-        [rules.USER_NAME_PLACEHOLDER],
+    name = sqlexpr.replace_all(
+        f"coalesce(name, {sqlexpr.lit(rules.USER_NAME_MISSING)})", [rules.USER_NAME_PLACEHOLDER]
+    )
+    return users.selectExpr(
+        "user_id",
+        f"{name} AS name",
+        "review_count",
+        "substring_index(CAST(member_since AS STRING), ' ', 1) AS member_since",
+        "useful",
+        "funny",
+        "cool",
+        f"{sqlexpr.replace_all('elite', [rules.ELITE_PLACEHOLDER])} AS elite",
+        "average_stars",
+        "fans",
     )
-    out = {
-        "user_id": F.col("user_id"),
-        "name": name,
-        "review_count": F.col("review_count"),
-        "member_since": date_prefix("member_since"),
-        "useful": F.col("useful"),
-        "funny": F.col("funny"),
-        "cool": F.col("cool"),
-        "elite": replace_all("elite", [rules.ELITE_PLACEHOLDER]),
-        "average_stars": F.col("average_stars"),
-        "fans": F.col("fans"),
-    }
-    return users.select([expr.alias(n) for n, expr in out.items()])
 
 
 def clean_attributes(
@@ -131,6 +127,7 @@ def clean_attributes(
     placeholder=rules.ATTRIBUTE_PLACEHOLDER,
 ) -> DataFrame:
     """Keep the restaurant-relevant attributes and turn ``Na`` into ``False``."""
-    return attributes.select(
-        "business_id", *[replace_all(a, [placeholder]).alias(a) for a in keep]
+    return attributes.selectExpr(
+        "business_id",
+        *[f"{sqlexpr.replace_all(sqlexpr.ident(a), [placeholder])} AS {sqlexpr.ident(a)}" for a in keep],
     )

@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinewise import rules
+from dinewise.functions import sqlexpr
 from dinewise.functions.text import tokens
-from dinewise.plans.sizing import bounded_broadcast, spread
+from dinewise.plans.sizing import bounded_broadcast
 
 VALENCE_TYPE = "decimal(18,8)"
 ROW_KEY = "_row_key"
@@ -45,21 +46,22 @@ def prepare_lexicon(lexicon: DataFrame, max_rows: int = MAX_BROADCAST_LEXICON_RO
     return bounded_broadcast(lex, max_rows)
 
 
-def _is_negator(token: Column) -> Column:
-    return token.isin(*rules.NEGATION_WORDS) | token.endswith(rules.NEGATION_SUFFIX)
+def _negator_sql(tok: str) -> str:
+    words = ", ".join(sqlexpr.lit(w) for w in rules.NEGATION_WORDS)
+    return f"({tok} IN ({words}) OR endswith({tok}, {sqlexpr.lit(rules.NEGATION_SUFFIX)}))"
 
 
-def _annotated_tokens(toks: Column) -> Column:
-    """Array of struct(token, negated) for an array of tokens."""
+def _annotated_tokens(toks: str) -> Column:
+    """Array of struct(tok, neg) for the token-array column ``toks``.
 
-    def annotate(tok: Column, i: Column) -> Column:
-        negated = F.lit(False)
-        for back in range(1, rules.NEGATION_WINDOW + 1):
-            prev = F.get(toks, i - back)
-            negated = negated | F.coalesce(_is_negator(prev), F.lit(False))
-        return F.struct(tok.alias("tok"), negated.alias("neg"))
-
-    return F.transform(toks, annotate)
+    ``neg`` is true when one of the preceding NEGATION_WINDOW tokens is a
+    negator; out-of-range neighbours are null and count as not negating.
+    """
+    neg = " OR ".join(
+        f"coalesce({_negator_sql(f'get({toks}, i - {back})')}, false)"
+        for back in range(1, rules.NEGATION_WINDOW + 1)
+    )
+    return F.expr(f"transform({toks}, (t, i) -> named_struct('tok', t, 'neg', {neg}))")
 
 
 def compound_from_sum(s: Column, alpha: float = rules.COMPOUND_ALPHA) -> Column:
@@ -82,7 +84,6 @@ def score_sums(
     generated next to the scan.
     """
     keep = list(keep)
-    df = spread(df)
     if key is None:
         df = df.withColumn(ROW_KEY, F.monotonically_increasing_id())
         key = ROW_KEY
@@ -91,7 +92,7 @@ def score_sums(
     # negation rule read it instead of re-running the tokenizer.
     tokenized = df.select(*group_cols, tokens(F.col(text_col)).alias("_toks"))
     exploded = tokenized.select(
-        *group_cols, F.explode_outer(_annotated_tokens(F.col("_toks"))).alias("_t")
+        *group_cols, F.explode_outer(_annotated_tokens("_toks")).alias("_t")
     )
     lex = prepare_lexicon(lexicon)
     hits = exploded.join(lex, exploded["_t.tok"] == lex["_lex_token"], "left")
@@ -183,7 +184,8 @@ def sentiment_carry_forward(
 ) -> DataFrame:
     """Labels where a zero score repeats the previous non-zero label in feed order.
 
-    Positions come from a distributed sort.  The fill runs within buckets of
+    Positions come from a distributed sort; the narrow scored rows are
+    checkpointed once and read by the three steps below.  The fill runs within buckets of
     ``bucket_rows`` consecutive positions (a window per bucket); the last label
     of each bucket is then carried across buckets on a table with one row per
     bucket and joined back, so no step sees all rows at once.
@@ -199,7 +201,7 @@ def sentiment_carry_forward(
         "review_id",
         F.when(F.col("s") > 0, F.lit("Positive")).when(F.col("s") < 0, F.lit("Negative")).alias("own"),
         (F.col("position") / F.lit(bucket_rows)).cast("long").alias("_bucket"),
-    )
+    ).checkpoint(eager=True)
     upto = Window.partitionBy("_bucket").orderBy("position").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinewise.session import ensure_checkpoint_dir
+
 # monotonically_increasing_id puts the partition index above bit 33 and the
 # row's index within its partition below it.
 _PARTITION_SHIFT = 33
@@ -20,15 +22,19 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     sort), so partition i holds only rows that sort before those of partition
     i + 1.  Each row's id is its partition index and its index within the
     partition; a table with one row per partition turns partition sizes into
-    offsets, and position = offset + index.  Both uses of the sorted data
-    share one shuffle, so they see the same partitions.
+    offsets, and position = offset + index.
+
+    The sorted, tagged rows are checkpointed to the session's shared
+    checkpoint folder: the sort runs once, both uses read the same rows, and
+    a lost executor cannot renumber them.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.select(
         "*",
         F.shiftright(F.col("_mid"), _PARTITION_SHIFT).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit(_INDEX_MASK)).alias("_idx"),
-    ).drop("_mid")
+    ).drop("_mid").checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -24,7 +24,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy work.
+    """Spread rows of a table scan over at least ``min_partitions`` tasks.
+
+    Call it on a scan (before joins or aggregations), where counting the
+    splits plans the file listing only and runs no job.
 
     Large inputs already arrive in many splits and are returned unchanged (no
     shuffle).  A small input read as a handful of splits would leave most
