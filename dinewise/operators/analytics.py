@@ -59,7 +59,7 @@ def rolling_rating(restaurant_review_rows: DataFrame, months: int = 12) -> DataF
         "month",
         "reviews_in_month",
         F.sum("reviews_in_month").over(w).cast("long").alias("reviews_12m"),
-        (F.sum("_sum").over(w) / F.sum("_cnt").over(w)).alias("avg_12m"),
+        F.try_divide(F.sum("_sum").over(w), F.sum("_cnt").over(w)).alias("avg_12m"),
     )
 
 
@@ -113,7 +113,7 @@ def peak_checkin_slot(restaurant_checkin_rows: DataFrame) -> DataFrame:
         "weekday",
         "hour",
         "checkins",
-        f"array_position({week}, weekday) AS _wd",
+        f"nullif(array_position({week}, weekday), 0) AS _wd",
         "try_cast(split(hour, ':', -1)[0] AS INT) AS _hr",
     )
     best = ranked.groupBy("business_id").agg(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from dinewise import jobs
+from dinewise.operators import analytics_sql as AN
+from dinewise.operators import audits_sql as AU
 from dinewise.operators import clean_sql as C
 from dinewise.operators import marts_sql as M
 from dinewise.operators import sentiment_sql as S
@@ -46,6 +48,33 @@ CASES = {
     "restaurant_performance": (jobs.restaurant_performance, S.RESTAURANT_PERFORMANCE),
     "sentiment_carry_forward": (jobs.sentiment_carry_forward, S.SENTIMENT_CARRY_FORWARD),
     "sentiment_spot_check": (jobs.sentiment_spot_check, S.SENTIMENT_SPOT_CHECK),
+    "null_profile": (jobs.null_profile, AU.NULL_PROFILE),
+    "orphan_references": (jobs.orphan_references, AU.ORPHAN_REFERENCES),
+    "duplicate_reviews": (jobs.duplicate_reviews, AU.DUPLICATE_REVIEWS),
+    "invalid_dates": (jobs.invalid_dates, AU.INVALID_DATES),
+    "state_code_audit": (jobs.state_code_audit, AU.STATE_CODE_AUDIT),
+    "category_vocabulary": (jobs.category_vocabulary, AU.CATEGORY_VOCABULARY),
+    "city_name_variants": (jobs.city_name_variants, AU.CITY_NAME_VARIANTS),
+    "friend_list_stats": (jobs.friend_list_stats, AU.FRIEND_LIST_STATS),
+    "attribute_value_vocabulary": (jobs.attribute_value_vocabulary, AU.ATTRIBUTE_VALUE_VOCABULARY),
+    "review_count_reconciliation": (jobs.review_count_reconciliation, AU.REVIEW_COUNT_RECONCILIATION),
+    "cuisine_rating_trend": (jobs.cuisine_rating_trend, AN.CUISINE_RATING_TREND),
+    "rolling_rating": (jobs.rolling_rating, AN.ROLLING_RATING),
+    "weekly_open_hours": (jobs.weekly_open_hours, AN.WEEKLY_OPEN_HOURS),
+    "open_at": (jobs.open_at, AN.OPEN_AT),
+    "peak_checkin_slot": (jobs.peak_checkin_slot, AN.PEAK_CHECKIN_SLOT),
+    "attribute_profile_by_cuisine": (jobs.attribute_profile_by_cuisine, AN.ATTRIBUTE_PROFILE_BY_CUISINE),
+    "chain_restaurants": (jobs.chain_restaurants, AN.CHAIN_RESTAURANTS),
+    "elite_rating_gap": (jobs.elite_rating_gap, AN.ELITE_RATING_GAP),
+    "reviewer_cohorts": (jobs.reviewer_cohorts, AN.REVIEWER_COHORTS),
+    "top_reviewers": (jobs.top_reviewers, AN.TOP_REVIEWERS),
+    "top_words_per_cuisine": (jobs.top_words_per_cuisine, AN.TOP_WORDS_PER_CUISINE),
+    "city_cuisine_mix": (jobs.city_cuisine_mix, AN.CITY_CUISINE_MIX),
+    "sentiment_by_cuisine_year": (jobs.sentiment_by_cuisine_year, AN.SENTIMENT_BY_CUISINE_YEAR),
+    "sentiment_star_agreement": (jobs.sentiment_star_agreement, AN.SENTIMENT_STAR_AGREEMENT),
+    "tip_sentiment": (jobs.tip_sentiment, AN.TIP_SENTIMENT),
+    "sentiment_trend": (jobs.sentiment_trend, AN.SENTIMENT_TREND),
+    "duplicate_review_texts": (jobs.duplicate_review_texts, AN.DUPLICATE_REVIEW_TEXTS),
 }
 
 ORDERED = {"rating_per_year": "year", "users_per_year": "year"}
