@@ -365,3 +365,55 @@ def approx_star_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_review_texts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.duplicate_review_texts(_texts(Tables(spark, root)))
+
+
+# ----------------------------------------------------------------- pipeline
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    from dinewise.plans import warehouse
+
+    return warehouse.build_warehouse(spark, root)
+
+
+def warehouse_restart(spark: SparkSession, root: str) -> DataFrame:
+    from dinewise.plans import warehouse
+
+    return warehouse.warehouse_restart(spark, root)
+
+
+def stage_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    from dinewise.session import output_root
+    from dinewise.sources.files import stage_raw_tables as stage
+
+    t = Tables(spark, root)
+    return stage(spark, {n: getattr(t, n) for n in RAW_TABLES}, f"{output_root(spark)}/landing")
+
+
+def load_validated_sources(spark: SparkSession, root: str) -> DataFrame:
+    from dinewise.session import output_root
+    from dinewise.sources.files import load_validated_sources as load
+
+    return load(spark, root, f"{output_root(spark)}/validated")
+
+
+def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the seven report tables, computed from the raw tables, as CSV."""
+    from dinewise.plans import warehouse
+    from dinewise.session import output_root
+
+    tables = {
+        "rating_per_year": rating_per_year(spark, root),
+        "businesses_per_sector": businesses_per_sector(spark, root),
+        "top_per_city": top_per_city(spark, root),
+        "bottom_per_city": bottom_per_city(spark, root),
+        "elite_split": elite_split(spark, root),
+        "users_per_year": users_per_year(spark, root),
+        "review_restaurant_counts": reviews_per_year(spark, root),
+    }
+    return warehouse.export_report_csv(spark, tables, f"{output_root(spark)}/report_csv")
+
+
+def reviews_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The current-review table after merging the whole review feed."""
+    from dinewise.operators import upsert
+
+    return upsert.latest_versions(Tables(spark, root).reviews)

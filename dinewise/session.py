@@ -79,3 +79,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     os.makedirs(target, exist_ok=True)
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir()
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder under which jobs write tables when the caller names none.
+
+    ``spark.dinewise.output.dir`` when set, else the session's warehouse folder
+    (shared storage on a cluster).
+    """
+    configured = spark.conf.get("spark.dinewise.output.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
