@@ -213,3 +213,8 @@ FROM (SELECT trim(regexp_replace(lower(text), '\s+', ' ', 'g')) AS text_key, rev
 WHERE text_key <> ''
 GROUP BY text_key HAVING count(DISTINCT review_id) >= 2
 """
+
+RESTAURANT_RATING = f"""
+SELECT business_id, count(*) AS reviews, avg(stars) AS avg_stars
+FROM ({RESTAURANT_REVIEWS}) v GROUP BY business_id
+"""

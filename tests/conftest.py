@@ -23,7 +23,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[8]", shuffle_partitions=8)
+    session = build_session(
+        master="local[8]",
+        shuffle_partitions=8,
+        extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="dinewise-test-wh-")},
+    )
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="dinewise-test-ckpt-"))
     yield session
 

@@ -10,6 +10,7 @@ from dinewise.operators import audits_sql as AU
 from dinewise.operators import clean_sql as C
 from dinewise.operators import marts_sql as M
 from dinewise.operators import sentiment_sql as S
+from dinewise.plans import pipeline_sql as P
 
 from .oracle import assert_matches, connect
 
@@ -75,6 +76,11 @@ CASES = {
     "tip_sentiment": (jobs.tip_sentiment, AN.TIP_SENTIMENT),
     "sentiment_trend": (jobs.sentiment_trend, AN.SENTIMENT_TREND),
     "duplicate_review_texts": (jobs.duplicate_review_texts, AN.DUPLICATE_REVIEW_TEXTS),
+    "reviews_upsert": (jobs.reviews_upsert, P.CURRENT_REVIEWS),
+    "build_warehouse": (jobs.build_warehouse, P.WAREHOUSE_MANIFEST),
+    "stage_raw_tables": (jobs.stage_raw_tables, P.LANDING_MANIFEST),
+    "load_validated_sources": (jobs.load_validated_sources, P.VALIDATED_SOURCES_MANIFEST),
+    "export_report_csv": (jobs.export_report_csv, P.REPORT_CSV_MANIFEST),
 }
 
 ORDERED = {"rating_per_year": "year", "users_per_year": "year"}
