@@ -417,3 +417,16 @@ def reviews_upsert(spark: SparkSession, root: str) -> DataFrame:
     from dinewise.operators import upsert
 
     return upsert.latest_versions(Tables(spark, root).reviews)
+
+
+# ----------------------------------------------------------------- friendship graph
+def friend_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    from dinewise.operators import graph
+
+    return graph.friend_components(Tables(spark, root).user_accounts)
+
+
+def friend_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    from dinewise.operators import graph
+
+    return graph.link_rank(Tables(spark, root).user_accounts)
