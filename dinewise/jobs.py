@@ -430,3 +430,34 @@ def friend_influence_rank(spark: SparkSession, root: str) -> DataFrame:
     from dinewise.operators import graph
 
     return graph.link_rank(Tables(spark, root).user_accounts)
+
+
+# ----------------------------------------------------------------- text models
+def star_prediction_from_text(spark: SparkSession, root: str) -> DataFrame:
+    from dinewise.operators import text_models
+
+    return text_models.star_prediction(_texts(Tables(spark, root)))
+
+
+def text_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from dinewise.operators import text_models
+
+    return text_models.sentiment_classifier(_texts(Tables(spark, root)))
+
+
+def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    from dinewise.operators import near_duplicates
+
+    return near_duplicates.near_duplicate_groups(_texts(Tables(spark, root)))
+
+
+def restaurant_geo_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    from dinewise.operators import learned
+
+    return learned.restaurant_geo_clusters(_cuisines(Tables(spark, root)), k)
+
+
+def restaurant_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from dinewise.operators import learned
+
+    return learned.restaurant_recommendations(_restaurant_reviews(Tables(spark, root)))
