@@ -302,12 +302,26 @@ def approx_star_quantiles(reviews_with_city: DataFrame, accuracy: int = 10000) -
 
 
 def duplicate_review_texts(reviews: DataFrame) -> DataFrame:
-    """Texts (after case folding and white-space normalisation) shared by several reviews."""
+    """Texts (after case folding and white-space normalisation) shared by several reviews.
+
+    Most texts are unique, so the first pass finds candidate keys on a narrow
+    64-bit hash of the normalised text (hash, review_id only cross the
+    shuffle); only rows whose hash is shared by two or more review ids are
+    then grouped exactly on the text itself, so hash collisions cannot merge
+    different texts.
+    """
     keyed = reviews.where(F.col("text").isNotNull()).select(
         text_key("text").alias("text_key"), "review_id", "business_id", "user_id"
-    ).where(F.col("text_key") != "")
+    ).where(F.col("text_key") != "").withColumn("_h", F.xxhash64("text_key"))
+    shared = (
+        keyed.select("_h", "review_id").distinct()
+        .groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_h")
+    )
+    candidates = keyed.join(shared, "_h", "left_semi")
     return (
-        keyed.groupBy("text_key")
+        candidates.groupBy("text_key")
         .agg(
             F.count_distinct("review_id").alias("reviews"),
             F.count_distinct("business_id").alias("businesses"),

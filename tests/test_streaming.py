@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from collections import Counter
 
@@ -53,8 +54,11 @@ def test_labels_and_restart_equal_the_batch_labels(spark, root, scratch):
     while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < 1):
         time.sleep(0.2)
     first.stop()
-    # Made-up partial output of a batch that was being written when the job stopped.
-    spark.read.parquet(out).limit(3).write.mode("overwrite").parquet(f"{out}/batch=2")
+    # Made-up partial output of the batch that was being written when the job
+    # stopped: the first batch id without a commit record.
+    commits = os.path.join(ck, "commits")
+    pending = max([int(n) for n in os.listdir(commits) if n.isdigit()], default=-1) + 1
+    spark.read.parquet(out).limit(3).write.mode("overwrite").parquet(f"{out}/batch={pending}")
     S.label_reviews(S.read_stream(spark, src, "reviews", 1), lex, out, ck).awaitTermination()
     assert bag(S.read_labels(spark, out)) == bag(jobs.review_sentiment(spark, path))
 
