@@ -7,12 +7,12 @@ Scoring, per text:
 * a token found in the lexicon scores its valence, multiplied by the negation
   factor when one of the three tokens before it is a negator (``not``, ``no``,
   ``never`` or a word ending in ``n't``);
-* the scores are summed exactly as decimals, so opposite valences cancel to
-  exactly zero, and the sum ``s`` is scaled into (-1, 1) by
+* the scores are summed exactly (as integer units of 1e-8), so opposite
+  valences cancel to exactly zero, and the sum ``s`` is scaled into (-1, 1) by
   ``s / sqrt(s*s + alpha)``: the compound score.
 
-Plan: tokens and each token's negation flag are computed inside the row's
-token array (no window, no shuffle), the array is exploded, the lexicon is
+Plan: each token is zipped with the tokens before it inside the row's token
+array (no window, no shuffle), the array is exploded, the lexicon is
 joined by broadcast hash join after a bounded size check, and the scores are
 summed per row with a partial aggregate on the row key.  All tokens of a row
 sit in one partition, so the partial aggregate emits one narrow row per text
@@ -31,17 +31,21 @@ from dinewise.functions import sqlexpr
 from dinewise.functions.text import tokens
 from dinewise.plans.sizing import bounded_broadcast
 
-VALENCE_TYPE = "decimal(18,8)"
+# Valences are summed as integers in units of 1e-8 (times 100 for the
+# negation factor), which is exact for valences with up to eight decimals and
+# keeps the aggregation on primitive longs.
+VALENCE_SCALE = 10 ** 8
+FACTOR_SCALE = 100
 ROW_KEY = "_row_key"
 # Largest lexicon that is shipped to every task as a broadcast table.
 MAX_BROADCAST_LEXICON_ROWS = 2_000_000
 
 
 def prepare_lexicon(lexicon: DataFrame, max_rows: int = MAX_BROADCAST_LEXICON_ROWS) -> DataFrame:
-    """``token, valence`` with the valence as an exact decimal, broadcast when small."""
+    """``_lex_token, _lex_units``: valences as exact integer units, broadcast when small."""
     lex = lexicon.select(
         F.col("token").alias("_lex_token"),
-        F.col("valence").cast(VALENCE_TYPE).alias("_lex_valence"),
+        F.round(F.col("valence") * F.lit(float(VALENCE_SCALE))).cast("long").alias("_lex_units"),
     )
     return bounded_broadcast(lex, max_rows)
 
@@ -51,21 +55,31 @@ def _negator_sql(tok: str) -> str:
     return f"({tok} IN ({words}) OR endswith({tok}, {sqlexpr.lit(rules.NEGATION_SUFFIX)}))"
 
 
-def _annotated_tokens(toks: str) -> Column:
-    """Array of struct(tok, neg) for the token-array column ``toks``.
+def _token_context(toks: str) -> Column:
+    """Array of struct(tok, p1, .., pW): each token with the W tokens before it.
 
-    ``neg`` is true when one of the preceding NEGATION_WINDOW tokens is a
-    negator; out-of-range neighbours are null and count as not negating.
+    The neighbours come from copies of the token array shifted right by 1..W
+    and cut to the same length, zipped element by element, so every later
+    step is a plain per-row expression.
     """
-    neg = " OR ".join(
-        f"coalesce({_negator_sql(f'get({toks}, i - {back})')}, false)"
-        for back in range(1, rules.NEGATION_WINDOW + 1)
+    shifted = [
+        f"slice(concat(array_repeat(CAST(NULL AS STRING), {k}), {toks}), 1, size({toks}))"
+        for k in range(1, rules.NEGATION_WINDOW + 1)
+    ]
+    names = ", ".join(["tok"] + [f"p{k}" for k in range(1, rules.NEGATION_WINDOW + 1)])
+    return F.expr(f"arrays_zip({toks}, {', '.join(shifted)})").cast(
+        "array<struct<" + ", ".join(f"{n}: string" for n in names.split(", ")) + ">>"
     )
-    return F.expr(f"transform({toks}, (t, i) -> named_struct('tok', t, 'neg', {neg}))")
+
+
+def _negated() -> Column:
+    return F.expr(" OR ".join(
+        f"coalesce({_negator_sql(f'_t.p{k}')}, false)" for k in range(1, rules.NEGATION_WINDOW + 1)
+    ))
 
 
 def compound_from_sum(s: Column, alpha: float = rules.COMPOUND_ALPHA) -> Column:
-    """Scale an exact score sum into (-1, 1), keeping its sign; 0 stays 0."""
+    """Scale a score sum into (-1, 1), keeping its sign; 0 stays 0."""
     d = s.cast("double")
     return d / F.sqrt(d * d + F.lit(float(alpha)))
 
@@ -77,7 +91,7 @@ def score_sums(
     keep: Sequence[str] = (),
     key: str | None = None,
 ) -> DataFrame:
-    """Exact decimal score sum ``s`` of each row's text.
+    """Score sum ``s`` of each row's text (exact, returned as the nearest double).
 
     Returns one row per input row with the ``keep`` columns and ``s``.  ``key``
     names a column that is unique per input row; without it a row key is
@@ -88,22 +102,20 @@ def score_sums(
         df = df.withColumn(ROW_KEY, F.monotonically_increasing_id())
         key = ROW_KEY
     group_cols = [key] + [c for c in keep if c != key]
-    # The token array is its own column so the neighbour lookups of the
-    # negation rule read it instead of re-running the tokenizer.
+    # The token array is its own column so the shifted copies read it instead
+    # of re-running the tokenizer.
     tokenized = df.select(*group_cols, tokens(F.col(text_col)).alias("_toks"))
-    exploded = tokenized.select(
-        *group_cols, F.explode_outer(_annotated_tokens("_toks")).alias("_t")
-    )
+    exploded = tokenized.select(*group_cols, F.explode_outer(_token_context("_toks")).alias("_t"))
     lex = prepare_lexicon(lexicon)
     hits = exploded.join(lex, exploded["_t.tok"] == lex["_lex_token"], "left")
-    factor = F.when(F.col("_t.neg"), F.lit(rules.NEGATION_FACTOR).cast("decimal(4,2)")).otherwise(
-        F.lit(1).cast("decimal(4,2)")
+    factor = F.when(_negated(), F.lit(int(round(rules.NEGATION_FACTOR * FACTOR_SCALE)))).otherwise(
+        F.lit(FACTOR_SCALE)
     )
     scored = hits.groupBy(*group_cols).agg(
-        F.coalesce(F.sum(F.col("_lex_valence") * factor), F.lit(0).cast(VALENCE_TYPE)).alias("s")
+        F.coalesce(F.sum(F.col("_lex_units") * factor), F.lit(0).cast("long")).alias("_units")
     )
-    out_cols = [c for c in keep] + ["s"]
-    return scored.select(*out_cols)
+    s = F.col("_units").cast("double") / F.lit(float(VALENCE_SCALE * FACTOR_SCALE))
+    return scored.select(*keep, s.alias("s"))
 
 
 def label(compound: Column) -> Column:
