@@ -461,3 +461,18 @@ def restaurant_recommendations(spark: SparkSession, root: str) -> DataFrame:
     from dinewise.operators import learned
 
     return learned.restaurant_recommendations(_restaurant_reviews(Tables(spark, root)))
+
+
+# ----------------------------------------------------------------- further reports
+def rating_consistency(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    rest = _restaurants(t)
+    return analytics.rating_consistency(rest, marts.restaurant_reviews(rest, t.reviews))
+
+
+def open_status_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.open_status_by_city(_restaurants(Tables(spark, root)))
+
+
+def tips_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.tips_per_year(restaurant_tips(spark, root))

@@ -329,3 +329,44 @@ def duplicate_review_texts(reviews: DataFrame) -> DataFrame:
         )
         .where(F.col("reviews") >= 2)
     )
+
+
+def rating_consistency(restaurant_rows: DataFrame, restaurant_review_rows: DataFrame) -> DataFrame:
+    """Business stars against the mean stars of the restaurant's delivered reviews.
+
+    One row per restaurant with at least one review row: business_id, name,
+    business_stars, reviews, mean_review_stars (null when all stars are null)
+    and difference = mean_review_stars - business_stars.
+    """
+    per = restaurant_review_rows.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_review_stars")
+    )
+    return restaurant_rows.select("business_id", "name", F.col("stars").alias("business_stars")).join(
+        per, "business_id"
+    ).select(
+        "business_id", "name", "business_stars", "reviews", "mean_review_stars",
+        (F.col("mean_review_stars") - F.col("business_stars")).alias("difference"),
+    )
+
+
+def open_status_by_city(restaurant_rows: DataFrame) -> DataFrame:
+    """Open and closed restaurants per city (cleaned text) and the open share."""
+    return restaurant_rows.groupBy("city").agg(
+        F.count(F.lit(1)).alias("restaurants"),
+        F.count_if(F.col("is_open") == "open").alias("open_restaurants"),
+        F.count_if(F.col("is_open") == "close").alias("closed_restaurants"),
+    ).withColumn("open_share", F.col("open_restaurants") / F.col("restaurants"))
+
+
+def tips_per_year(restaurant_tip_rows: DataFrame) -> DataFrame:
+    """Restaurant tips, tipping users, tipped restaurants and likes per calendar year of the tip."""
+    return (
+        restaurant_tip_rows.select("user_id", "business_id", "likes", year_of("date").alias("year"))
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("tips"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_distinct("business_id").alias("restaurants"),
+            F.coalesce(F.sum("likes"), F.lit(0)).cast("long").alias("likes"),
+        )
+    )

@@ -218,3 +218,24 @@ RESTAURANT_RATING = f"""
 SELECT business_id, count(*) AS reviews, avg(stars) AS avg_stars
 FROM ({RESTAURANT_REVIEWS}) v GROUP BY business_id
 """
+
+RATING_CONSISTENCY = f"""
+SELECT r.business_id, r.name, r.stars AS business_stars, v.reviews, v.mean_review_stars,
+       v.mean_review_stars - r.stars AS difference
+FROM ({RESTAURANTS}) r
+JOIN (SELECT business_id, count(*) AS reviews, avg(stars) AS mean_review_stars
+      FROM ({RESTAURANT_REVIEWS}) x GROUP BY business_id) v ON r.business_id = v.business_id
+"""
+
+OPEN_STATUS_BY_CITY = f"""
+SELECT city, count(*) AS restaurants, count(*) FILTER (WHERE is_open = 'open') AS open_restaurants,
+       count(*) FILTER (WHERE is_open = 'close') AS closed_restaurants,
+       count(*) FILTER (WHERE is_open = 'open') / count(*) AS open_share
+FROM ({RESTAURANTS}) r GROUP BY city
+"""
+
+TIPS_PER_YEAR = f"""
+SELECT {year_of('date')} AS year, count(*) AS tips, count(DISTINCT user_id) AS users,
+       count(DISTINCT business_id) AS restaurants, CAST(coalesce(sum(likes), 0) AS BIGINT) AS likes
+FROM ({RESTAURANT_TIPS}) t GROUP BY 1
+"""
