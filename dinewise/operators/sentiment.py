@@ -22,13 +22,14 @@ and only that row crosses the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinewise import rules
 from dinewise.functions import sqlexpr
-from dinewise.functions.text import tokens
+from dinewise.functions.text import TOKEN_PATTERN, tokens
 from dinewise.plans.sizing import bounded_broadcast
 
 # Valences are summed as integers in units of 1e-8 (times 100 for the
@@ -72,10 +73,14 @@ def _token_context(toks: str) -> Column:
     )
 
 
-def _negated() -> Column:
-    return F.expr(" OR ".join(
+def _negated_sql() -> str:
+    return "(" + " OR ".join(
         f"coalesce({_negator_sql(f'_t.p{k}')}, false)" for k in range(1, rules.NEGATION_WINDOW + 1)
-    ))
+    ) + ")"
+
+
+def _negated() -> Column:
+    return F.expr(_negated_sql())
 
 
 def compound_from_sum(s: Column, alpha: float = rules.COMPOUND_ALPHA) -> Column:
@@ -84,24 +89,60 @@ def compound_from_sum(s: Column, alpha: float = rules.COMPOUND_ALPHA) -> Column:
     return d / F.sqrt(d * d + F.lit(float(alpha)))
 
 
+@dataclass(frozen=True)
+class IntensityRules:
+    """Weights of the optional intensity rules.
+
+    * a degree word up to three tokens before a sentiment word moves its
+      valence away from zero (``boosters_up``) or towards it
+      (``boosters_down``) by ``booster`` times the decay for its distance;
+    * a sentiment word written in capitals, in a text that is not all
+      capitals, moves ``caps`` away from zero;
+    * words before a contrastive "but" are multiplied by ``before_but`` and
+      words after it by ``after_but``;
+    * each exclamation mark, up to ``max_exclamations``, adds ``exclamation``
+      to the sum in the direction of its sign.
+
+    Negation applies as without these rules.
+    """
+
+    booster: float = rules.BOOSTER_WEIGHT
+    booster_decay: tuple = rules.BOOSTER_DECAY
+    caps: float = rules.CAPS_WEIGHT
+    exclamation: float = rules.EXCLAMATION_WEIGHT
+    max_exclamations: int = rules.MAX_EXCLAMATIONS
+    before_but: float = rules.BEFORE_BUT
+    after_but: float = rules.AFTER_BUT
+    boosters_up: tuple = tuple(rules.BOOSTERS_UP)
+    boosters_down: tuple = tuple(rules.BOOSTERS_DOWN)
+
+
+def _row_key(df: DataFrame, keep: list[str], key: str | None) -> tuple[DataFrame, list[str]]:
+    if key is None:
+        df = df.withColumn(ROW_KEY, F.monotonically_increasing_id())
+        key = ROW_KEY
+    return df, [key] + [c for c in keep if c != key]
+
+
 def score_sums(
     df: DataFrame,
     lexicon: DataFrame,
     text_col: str = "text",
     keep: Sequence[str] = (),
     key: str | None = None,
+    intensity: IntensityRules | None = None,
 ) -> DataFrame:
     """Score sum ``s`` of each row's text (exact, returned as the nearest double).
 
     Returns one row per input row with the ``keep`` columns and ``s``.  ``key``
     names a column that is unique per input row; without it a row key is
-    generated next to the scan.
+    generated next to the scan.  ``intensity`` switches on the optional
+    intensity rules.
     """
     keep = list(keep)
-    if key is None:
-        df = df.withColumn(ROW_KEY, F.monotonically_increasing_id())
-        key = ROW_KEY
-    group_cols = [key] + [c for c in keep if c != key]
+    if intensity is not None:
+        return _intense_sums(df, lexicon, text_col, keep, key, intensity)
+    df, group_cols = _row_key(df, keep, key)
     # The token array is its own column so the shifted copies read it instead
     # of re-running the tokenizer.
     tokenized = df.select(*group_cols, tokens(F.col(text_col)).alias("_toks"))
@@ -118,6 +159,71 @@ def score_sums(
     return scored.select(*keep, s.alias("s"))
 
 
+def _intense_sums(
+    df: DataFrame, lexicon: DataFrame, text_col: str, keep: list[str], key: str | None,
+    r: IntensityRules,
+) -> DataFrame:
+    """Score sums with the intensity rules, in exact integer units.
+
+    A token's adjusted valence is in units of 1e-8; the negation and "but"
+    factors are in hundredths, so per-token scores are in units of 1e-12.
+    """
+    df, group_cols = _row_key(df, keep, key)
+    c = sqlexpr.ident(text_col)
+    w = rules.NEGATION_WINDOW
+    rows = df.selectExpr(
+        *[sqlexpr.ident(g) for g in group_cols],
+        f"regexp_extract_all({c}, {sqlexpr.lit(TOKEN_PATTERN)}, 0) AS _orig",
+        f"least(length({c}) - length(replace({c}, '!', '')), {int(r.max_exclamations)}) AS _bang",
+    ).selectExpr(
+        *[sqlexpr.ident(g) for g in group_cols], "_orig", "coalesce(_bang, 0) AS _bang",
+        "transform(_orig, x -> lower(x)) AS _toks",
+        "exists(_orig, x -> upper(x) <> x) AS _mixed",
+    ).selectExpr(
+        *[sqlexpr.ident(g) for g in group_cols], "_bang", "_mixed", "_orig",
+        "coalesce(array_position(_toks, 'but'), 0) AS _but",
+        "_toks",
+    )
+    shifted = [
+        f"slice(concat(array_repeat(CAST(NULL AS STRING), {k}), _toks), 1, size(_toks))" for k in range(1, w + 1)
+    ]
+    idx = "CASE WHEN size(_toks) > 0 THEN sequence(1, size(_toks)) ELSE array() END"
+    fields = ["tok", "orig"] + [f"p{k}" for k in range(1, w + 1)] + ["i"]
+    types = ", ".join(f"{f}: {'int' if f == 'i' else 'string'}" for f in fields)
+    zipped = F.expr(f"arrays_zip(_toks, _orig, {', '.join(shifted)}, {idx})").cast(f"array<struct<{types}>>")
+    exploded = rows.select(*group_cols, "_bang", "_mixed", "_but", F.explode_outer(zipped).alias("_t"))
+    lex = prepare_lexicon(lexicon)
+    hits = exploded.join(lex, exploded["_t.tok"] == lex["_lex_token"], "left")
+
+    up = ", ".join(sqlexpr.lit(b) for b in r.boosters_up) or "NULL"
+    down = ", ".join(sqlexpr.lit(b) for b in r.boosters_down) or "NULL"
+    boost = " + ".join(
+        f"(CASE WHEN _t.p{k} IN ({up}) THEN {round(r.booster * d * VALENCE_SCALE)} "
+        f"WHEN _t.p{k} IN ({down}) THEN {-round(r.booster * d * VALENCE_SCALE)} ELSE 0 END)"
+        for k, d in zip(range(1, w + 1), r.booster_decay)
+    )
+    caps = (
+        f"(CASE WHEN _mixed AND _t.orig = upper(_t.orig) AND _t.orig <> lower(_t.orig) "
+        f"THEN {round(r.caps * VALENCE_SCALE)} ELSE 0 END)"
+    )
+    adjusted = f"(_lex_units + sign(_lex_units) * ({boost} + {caps}))"
+    negation = _negated_sql()
+    neg = f"(CASE WHEN {negation} THEN {int(round(rules.NEGATION_FACTOR * FACTOR_SCALE))} ELSE {FACTOR_SCALE} END)"
+    but = (
+        f"(CASE WHEN _but = 0 OR _t.i = _but THEN {FACTOR_SCALE} "
+        f"WHEN _t.i < _but THEN {int(round(r.before_but * FACTOR_SCALE))} "
+        f"ELSE {int(round(r.after_but * FACTOR_SCALE))} END)"
+    )
+    token_units = F.expr(f"CAST({adjusted} AS BIGINT) * {neg} * {but}")
+    scored = hits.groupBy(*group_cols, "_bang").agg(
+        F.coalesce(F.sum(token_units), F.lit(0).cast("long")).alias("_units")
+    )
+    scale = VALENCE_SCALE * FACTOR_SCALE * FACTOR_SCALE
+    bang = round(r.exclamation * scale)
+    total = F.expr(f"_units + CAST(sign(_units) AS BIGINT) * _bang * {bang}")
+    return scored.select(*keep, (total.cast("double") / F.lit(float(scale))).alias("s"))
+
+
 def label(compound: Column) -> Column:
     """Positive above 0, Negative below 0, Neutral at exactly 0 (and for null)."""
     return (
@@ -141,10 +247,10 @@ def sentiment_labels(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def scored_rows(
     df: DataFrame, lexicon: DataFrame, keep: Sequence[str], text_col: str = "text",
-    key: str | None = None,
+    key: str | None = None, intensity: IntensityRules | None = None,
 ) -> DataFrame:
     """``keep`` columns plus ``compound`` and ``response`` for each row."""
-    sums = score_sums(df, lexicon, text_col=text_col, keep=keep, key=key)
+    sums = score_sums(df, lexicon, text_col=text_col, keep=keep, key=key, intensity=intensity)
     compound = compound_from_sum(F.col("s"))
     return sums.select(*keep, compound.alias("compound"), label(compound).alias("response"))
 

@@ -146,3 +146,23 @@ COMPOUND_ALPHA = 15
 # Start positions of the labeller spot check and rows shown per start.
 SPOT_CHECK_STARTS = [1, 400, 1000, 4000, 10000, 40100]
 SPOT_CHECK_ROWS = 10
+
+# Optional intensity rules of the rule-based scorer (off unless asked for):
+# degree words that raise or lower the intensity of a following sentiment
+# word, and the weights of the rules.
+BOOSTERS_UP = [
+    "absolutely", "completely", "deeply", "especially", "exceptionally", "extremely",
+    "highly", "hugely", "incredibly", "particularly", "quite", "really", "remarkably",
+    "so", "super", "thoroughly", "totally", "truly", "utterly", "very",
+]
+BOOSTERS_DOWN = [
+    "barely", "hardly", "kinda", "less", "little", "marginally", "occasionally",
+    "partly", "scarcely", "slightly", "somewhat", "sorta",
+]
+BOOSTER_WEIGHT = 0.293
+BOOSTER_DECAY = (1.0, 0.95, 0.9)
+CAPS_WEIGHT = 0.733
+EXCLAMATION_WEIGHT = 0.292
+MAX_EXCLAMATIONS = 4
+BEFORE_BUT = 0.5
+AFTER_BUT = 1.5
