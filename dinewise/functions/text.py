@@ -47,12 +47,3 @@ def first_match(column: str, rules: Iterable[tuple[str, str]], default: str) ->
     A null text matches no rule and gets ``default``.
     """
     return F.expr(sqlexpr.first_match(sqlexpr.ident(column), rules, default))
-
-
-def split_pieces(c: Column | str, sep: str) -> Column:
-    """Split a text at every literal ``sep``; null gives null."""
-    return F.split(_col(c), _regex_quote(sep), -1)
-
-
-def _regex_quote(sep: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)

@@ -12,7 +12,6 @@ into several tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dinewise import rules
 
@@ -96,14 +95,3 @@ def restaurant_sentiment(restaurant_rows: DataFrame, labelled: DataFrame) -> Dat
 def only_restaurants(restaurant_rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Fact rows whose business is a restaurant, columns unchanged."""
     return facts.join(_keys(restaurant_rows), "business_id", "left_semi")
-
-
-def with_cuisine(restaurant_cuisine_rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Fact rows of restaurants with the restaurant's cuisine column added."""
-    return facts.join(
-        restaurant_cuisine_rows.select("business_id", "cuisine"), "business_id", "inner"
-    )
-
-
-def distinct_restaurant_ids(restaurant_rows: DataFrame) -> DataFrame:
-    return restaurant_rows.select("business_id").where(F.col("business_id").isNotNull())
