@@ -30,11 +30,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--large-input", action="store_true", help="settings for multi-terabyte inputs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
         return
-    spark = build_session()
+    spark = build_session(large_input=args.large_input)
     ensure_checkpoint_dir(spark)
     df = getattr(jobs, args.job)(spark, args.data_dir)
     if args.output:

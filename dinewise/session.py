@@ -23,20 +23,43 @@ BASE_CONF = {
 }
 
 
+# Extra settings for inputs of many terabytes.  Shuffles start with many
+# partitions that adaptive execution coalesces towards the advisory size;
+# file splits are 256 MB; a partition more than three times the median and
+# over 512 MB counts as skewed and is split; joins are broadcast only when
+# the measured (runtime) size of a side is under 64 MB, since static size
+# estimates of filtered inputs can be far off.
+LARGE_INPUT_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.checkpoint.compress": "true",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "dinewise",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    large_input: bool = False,
 ) -> SparkSession:
     """Create (or reuse) a session with the dinewise defaults.
 
-    ``master`` and ``shuffle_partitions`` are left to the cluster when None.
+    ``master`` and ``shuffle_partitions`` are left to the cluster when None;
+    ``large_input`` adds :data:`LARGE_INPUT_CONF`.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(BASE_CONF)
+    if large_input:
+        conf.update(LARGE_INPUT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
