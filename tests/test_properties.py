@@ -12,6 +12,7 @@ from dinewise.sources.tables import SCHEMAS
 
 from .oracle import rows_of_spark
 
+# The strategies below generate made-up businesses, reviews and users.
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
 WORDS = ["good", "bad", "not", "never", "no", "don't", "great", "awful", "food", "the", "Café",
