@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinewise.functions.dates import year_of
 from dinewise.operators import analytics, audits, classify, clean, marts, reports, sentiment
 from dinewise.plans.sizing import spread
 from dinewise.sources.tables import RAW_TABLES, Tables
@@ -328,7 +329,7 @@ def city_cuisine_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_by_cuisine_year(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    rows = _reviews_with_cuisine(t, _texts(t)).withColumn("year", reports.year_of("date"))
+    rows = _reviews_with_cuisine(t, _texts(t)).withColumn("year", year_of("date"))
     scored = sentiment.scored_rows(rows, t.sentiment_lexicon, keep=["cuisine", "year"])
     return analytics.sentiment_by_cuisine_year(scored)
 
@@ -348,7 +349,7 @@ def tip_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    rows = marts.restaurant_reviews(_restaurants(t), _texts(t)).withColumn("year", reports.year_of("date"))
+    rows = marts.restaurant_reviews(_restaurants(t), _texts(t)).withColumn("year", year_of("date"))
     scored = sentiment.scored_rows(rows, t.sentiment_lexicon, keep=["business_id", "year"])
     return analytics.sentiment_trend(scored)
 
