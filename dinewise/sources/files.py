@@ -150,3 +150,50 @@ def load_validated_sources(
 def write_labels(labels: DataFrame, path: str) -> None:
     """Write the labelling output (review_id, business_id, response)."""
     labels.select("review_id", "business_id", "response").write.mode("overwrite").parquet(path)
+
+
+# Raw export file names and the canonical landing names they map to.
+RAW_EXPORT_NAMES = {
+    "business": "business",
+    "review": "review",
+    "user": "user",
+    "checkin": "checkin",
+    "tip": "tip",
+    "business_attributes": "attribute",
+    "business_hours": "hours",
+}
+
+
+def land_raw_csv(
+    spark: SparkSession, source_dir: str, landing: str, partitions: int | None = None,
+    names: dict[str, str] | None = None,
+) -> DataFrame:
+    """Land raw CSV exports (``<source_dir>/<name>.csv``) as text-only Parquet.
+
+    Quoted fields may hold line breaks, so a raw file cannot be split and is
+    read by one task.  Landing pays that once: the rows are redistributed over
+    ``partitions`` tasks (default: the session's parallelism) and written as
+    Parquet, which every later job reads in parallel.  File names are matched
+    case-insensitively; files that are absent are skipped.  Returns
+    ``table_name, row_count`` of the landed copies; a rerun replaces them.
+    """
+    import os
+
+    names = {k.lower(): v for k, v in (names or RAW_EXPORT_NAMES).items()}
+    n = partitions or spark.sparkContext.defaultParallelism
+    local = source_dir.removeprefix("file:")
+    found = {}
+    if os.path.isdir(local):
+        for entry in sorted(os.listdir(local)):
+            stem, ext = os.path.splitext(entry)
+            if ext.lower() == ".csv" and stem.lower() in names:
+                found[names[stem.lower()]] = f"{source_dir.rstrip('/')}/{entry}"
+    else:
+        for stem, target in names.items():
+            found[target] = f"{source_dir.rstrip('/')}/{stem}.csv"
+    rows = []
+    for target, path in found.items():
+        out = f"{landing.rstrip('/')}/{target}"
+        scan_csv_strings(spark, path).repartition(n).write.mode("overwrite").parquet(out)
+        rows.append((target, spark.read.parquet(out).count()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")

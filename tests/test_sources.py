@@ -62,3 +62,22 @@ def test_catalog_helpers_are_repeatable(spark, scratch):
     catalog.save_table(df, "helpers_db.t", f"{scratch}/t")
     catalog.save_table(spark.range(5), "helpers_db.t", f"{scratch}/t")
     assert spark.table("helpers_db.t").count() == 5
+
+
+def test_land_raw_csv_lands_every_row_as_text(spark, scratch):
+    import os
+
+    src = f"{scratch}/raw"
+    os.makedirs(src)
+    _write(f"{src}/Review.csv", CSV_TEXT)
+    _write(f"{src}/Business_hours.csv", "business_id,monday\nb1,9:0-17:0\nb2,None\n")
+    _write(f"{src}/notes.txt", "not a table")
+    from dinewise.sources.files import land_raw_csv
+
+    out = {r.table_name: r.row_count for r in land_raw_csv(spark, src, f"{scratch}/land", 4).collect()}
+    assert out == {"review": 3, "hours": 2}
+    landed = spark.read.parquet(f"{scratch}/land/review")
+    assert all(isinstance(f.dataType, T.StringType) for f in landed.schema.fields)
+    assert landed.where("review_id = 'r1'").first().text == 'Great, really "great"\nsecond line'
+    again = {r.table_name: r.row_count for r in land_raw_csv(spark, src, f"{scratch}/land", 4).collect()}
+    assert again == out
