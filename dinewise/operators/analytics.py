@@ -310,9 +310,12 @@ def duplicate_review_texts(reviews: DataFrame) -> DataFrame:
     then grouped exactly on the text itself, so hash collisions cannot merge
     different texts.
     """
-    keyed = reviews.where(F.col("text").isNotNull()).select(
+    # A text's key is empty exactly when the text is all white space; testing
+    # the raw text keeps the optimizer from pushing the full normalisation
+    # into the scan below the spread of the rows.
+    keyed = reviews.where(F.col("text").rlike(r"\S")).select(
         text_key("text").alias("text_key"), "review_id", "business_id", "user_id"
-    ).where(F.col("text_key") != "").withColumn("_h", F.xxhash64("text_key"))
+    ).withColumn("_h", F.xxhash64("text_key"))
     shared = (
         keyed.select("_h", "review_id").distinct()
         .groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
