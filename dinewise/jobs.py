@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dinewise.functions.dates import year_of
 from dinewise.operators import analytics, audits, classify, clean, marts, reports, sentiment
 from dinewise.plans.sizing import spread
-from dinewise.sources.tables import RAW_TABLES, Tables
+from dinewise.sources.tables import RAW_TABLES, Tables, with_row_key
 
 
 # ----------------------------------------------------------------- building blocks
@@ -30,8 +30,9 @@ def _cuisines(t: Tables) -> DataFrame:
 
 
 def _texts(t: Tables) -> DataFrame:
-    """Reviews spread over all cores before text scoring (no-op on large inputs)."""
-    return spread(t.reviews)
+    """Reviews with their stable row key, spread over all cores before text
+    scoring (the spread is a no-op on large inputs)."""
+    return spread(with_row_key(t.reviews))
 
 
 def _restaurant_reviews(t: Tables) -> DataFrame:
@@ -342,7 +343,7 @@ def sentiment_star_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 def tip_sentiment(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    tips = marts.restaurant_tips(_restaurants(t), clean.clean_tips(spread(t.tips)))
+    tips = marts.restaurant_tips(_restaurants(t), clean.clean_tips(spread(with_row_key(t.tips))))
     scored = sentiment.scored_rows(tips, t.sentiment_lexicon, keep=["business_id"])
     return analytics.tip_sentiment(scored)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from dinewise import rules
 from dinewise.functions import sqlexpr
+from dinewise.sources.tables import carried_key
 
 CLEAN_BUSINESS_COLUMNS = [
     "business_id", "name", "address", "city", "state", "postal_code", "latitude",
@@ -77,7 +78,9 @@ def clean_business(
 
 def clean_tips(tips: DataFrame) -> DataFrame:
     """Missing tip text becomes ''; everything else passes through."""
-    return tips.selectExpr("coalesce(text, '') AS text", "date", "likes", "business_id", "user_id")
+    return tips.selectExpr(
+        "coalesce(text, '') AS text", "date", "likes", "business_id", "user_id", *carried_key(tips)
+    )
 
 
 def clean_hours(hours: DataFrame, placeholder=rules.HOURS_PLACEHOLDER) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dinewise import rules
+from dinewise.sources.tables import carried_key
 
 REVIEW_COLUMNS = [
     "review_id", "user_id", "business_id", "stars", "date", "text", "useful", "funny", "cool",
@@ -38,7 +39,7 @@ def _keys(restaurant_rows: DataFrame) -> DataFrame:
 def restaurant_reviews(restaurant_rows: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews of restaurants with the restaurant's cleaned name, one row per review row."""
     return reviews.join(_names(restaurant_rows), "business_id", "inner").select(
-        *RESTAURANT_REVIEW_COLUMNS
+        *RESTAURANT_REVIEW_COLUMNS, *carried_key(reviews)
     )
 
 
@@ -52,7 +53,7 @@ def restaurant_checkins(restaurant_rows: DataFrame, checkins: DataFrame) -> Data
 def restaurant_tips(restaurant_rows: DataFrame, clean_tip_rows: DataFrame) -> DataFrame:
     """Cleaned tips given to restaurants."""
     return clean_tip_rows.join(_keys(restaurant_rows), "business_id", "left_semi").select(
-        "text", "date", "likes", "business_id", "user_id"
+        "text", "date", "likes", "business_id", "user_id", *carried_key(clean_tip_rows)
     )
 
 

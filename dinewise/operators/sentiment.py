@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +32,13 @@ from dinewise import rules
 from dinewise.functions import sqlexpr
 from dinewise.functions.text import TOKEN_PATTERN, tokens
 from dinewise.plans.sizing import bounded_broadcast
+from dinewise.sources.tables import ROW_KEY, with_row_key
 
 # Valences are summed as integers in units of 1e-8 (times 100 for the
 # negation factor), which is exact for valences with up to eight decimals and
 # keeps the aggregation on primitive longs.
 VALENCE_SCALE = 10 ** 8
 FACTOR_SCALE = 100
-ROW_KEY = "_row_key"
 # Largest lexicon that is shipped to every task as a broadcast table.
 MAX_BROADCAST_LEXICON_ROWS = 2_000_000
 
@@ -118,8 +119,19 @@ class IntensityRules:
 
 
 def _row_key(df: DataFrame, keep: list[str], key: str | None) -> tuple[DataFrame, list[str]]:
+    """The column that identifies each input row for the per-row sums.
+
+    Preference: an explicit ``key``; the stable file-and-position key carried
+    from the scan (see :func:`dinewise.sources.tables.with_row_key`), added
+    here when the input still resolves its file metadata; otherwise, for
+    inputs not read from files, a generated id.
+    """
     if key is None:
-        df = df.withColumn(ROW_KEY, F.monotonically_increasing_id())
+        if ROW_KEY not in df.columns:
+            try:
+                df = with_row_key(df)
+            except AnalysisException:
+                df = df.withColumn(ROW_KEY, F.monotonically_increasing_id())
         key = ROW_KEY
     return df, [key] + [c for c in keep if c != key]
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dinewise.operators import classify, clean, marts, reports, sentiment
 from dinewise.plans.sizing import spread
 from dinewise.session import output_root
-from dinewise.sources.tables import RAW_TABLES, Tables
+from dinewise.sources.tables import RAW_TABLES, Tables, with_row_key
 
 DEFAULT_DATABASE = "dinewise"
 
@@ -126,7 +126,7 @@ def build_warehouse(
 
     def labels() -> DataFrame:
         if not labels_written:
-            sentiment.review_sentiment(spread(t.reviews), t.sentiment_lexicon).write.mode(
+            sentiment.review_sentiment(spread(with_row_key(t.reviews)), t.sentiment_lexicon).write.mode(
                 "overwrite"
             ).parquet(labels_path)
             labels_written.append(True)
@@ -168,7 +168,7 @@ def export_report_csv(
 
     Fields with commas, quotes or line breaks are quoted with inner quotes
     doubled, spaces are kept, null is an empty unquoted field and '' is a
-    quoted empty field, so reading back with :func:`read_report_csv` gives
+    quoted empty field, so reading back with ``read_csv_exact`` gives
     the rows exactly.
     """
     from dinewise.sources.files import read_csv_exact, write_csv

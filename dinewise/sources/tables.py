@@ -102,3 +102,30 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+# A stable identity for each input row: the file it was read from and its
+# position in that file.  Unlike a generated id it does not depend on task
+# order, so a task re-run after an executor loss gives every row the same key.
+ROW_KEY = "_row_key"
+
+
+def with_row_key(df: DataFrame, name: str = ROW_KEY) -> DataFrame:
+    """Add ``name`` = struct(file path, row index) from the file source's metadata.
+
+    Call it on a file scan (projections and filters in between are fine);
+    it raises an analysis error for inputs that are not read from files.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(
+        "*",
+        F.struct(
+            F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+        ).alias(name),
+    )
+
+
+def carried_key(df: DataFrame) -> list[str]:
+    """``[ROW_KEY]`` when ``df`` carries the row key, else ``[]``."""
+    return [ROW_KEY] if ROW_KEY in df.columns else []

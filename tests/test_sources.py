@@ -81,3 +81,23 @@ def test_land_raw_csv_lands_every_row_as_text(spark, scratch):
     assert landed.where("review_id = 'r1'").first().text == 'Great, really "great"\nsecond line'
     again = {r.table_name: r.row_count for r in land_raw_csv(spark, src, f"{scratch}/land", 4).collect()}
     assert again == out
+
+
+def test_row_key_is_unique_and_stable(spark, root):
+    from dinewise.plans.sizing import spread
+    from dinewise.sources.tables import with_row_key
+
+    reviews = Tables(spark, f"{root}/odd").reviews
+    keyed = with_row_key(reviews)
+    assert keyed.select("_row_key").distinct().count() == reviews.count()  # exact copies included
+    spread_keys = spread(keyed, 8).select("review_id", "_row_key")
+    first = sorted(map(tuple, spread_keys.collect()))
+    again = sorted(map(tuple, spread_keys.collect()))
+    assert first == again
+
+
+def test_scorer_keys_rows_by_file_position(spark, root):
+    from dinewise import jobs
+
+    plan = jobs.review_sentiment(spark, f"{root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert "row_index" in plan and "monotonically_increasing_id" not in plan
