@@ -104,14 +104,17 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
-# A stable identity for each input row: the file it was read from and its
-# position in that file.  Unlike a generated id it does not depend on task
-# order, so a task re-run after an executor loss gives every row the same key.
+# A stable identity for each input row: the file it was read from (as a
+# 64-bit hash of its path, so the key stays two longs) and its position in
+# that file.  Unlike a generated id it does not depend on task order, so a
+# task re-run after an executor loss gives every row the same key.  Two rows
+# share a key only if two input paths share a 64-bit hash and the rows share
+# a position.
 ROW_KEY = "_row_key"
 
 
 def with_row_key(df: DataFrame, name: str = ROW_KEY) -> DataFrame:
-    """Add ``name`` = struct(file path, row index) from the file source's metadata.
+    """Add ``name`` = struct(file path hash, row index) from the file source's metadata.
 
     Call it on a file scan (projections and filters in between are fine);
     it raises an analysis error for inputs that are not read from files.
@@ -121,7 +124,8 @@ def with_row_key(df: DataFrame, name: str = ROW_KEY) -> DataFrame:
     return df.select(
         "*",
         F.struct(
-            F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+            F.xxhash64(F.col("_metadata.file_path")).alias("file"),
+            F.col("_metadata.row_index").alias("row"),
         ).alias(name),
     )
 
