@@ -8,7 +8,6 @@ predicates, and the labels are one CASE expression each.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dinewise import rules
 from dinewise.functions.text import contains_any, first_match
