@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from dinewise.operators import analytics
 from dinewise.sources.tables import SCHEMAS
 
