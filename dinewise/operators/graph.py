@@ -28,50 +28,65 @@ def directed_edges(users: DataFrame) -> DataFrame:
     return pieces.where(F.col("src") != F.col("dst")).join(known, "dst", "left_semi").select("src", "dst")
 
 
-def undirected_edges(users: DataFrame) -> DataFrame:
-    """Both directions of every friendship, each once."""
-    d = directed_edges(users)
-    return d.unionByName(d.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def friend_components(users: DataFrame, max_rounds: int = 200) -> DataFrame:
+def friend_components(users: DataFrame) -> DataFrame:
     """``user_id, component_id, component_size``; component_id is the smallest user_id."""
-    out = components(vertices(users), undirected_edges(users), max_rounds)
+    out = components(vertices(users), directed_edges(users))
     return out.select(F.col("id").alias("user_id"), "component_id", "component_size")
 
 
-def components(ids: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component_id, component_size`` for vertices ``id`` and edges ``src, dst``.
 
-    Edges are taken in both directions.  Min-label propagation: every vertex
-    starts with its own id and repeatedly takes the smallest label among itself
-    and its neighbours; it stops when a round changes no label (after at most
-    the graph's diameter rounds).
+    Edges are taken in both directions; ``component_id`` is the smallest id
+    that links reach.  A vertex without edges is a component of its own.
     """
-    spark = ids.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    edges = both.checkpoint(eager=True)
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
+    roots = component_roots(edges)
+    labels = ids.join(roots, "id", "left").select("id", F.coalesce("component_id", "id").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("id", "component_id", "component_size")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``id, component_id`` for every vertex that is not the smallest of its component.
+
+    Alternating star contraction: each round re-links all larger neighbours
+    of a vertex to its smallest neighbour, then all smaller ones, until the
+    edges form one star around the smallest id of each component.  The number
+    of rounds grows with the logarithm of the graph's size, not with its
+    diameter, and the loop ends only when a round changes no edge.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.where("src != dst").selectExpr(
+        "greatest(src, dst) AS src", "least(src, dst) AS dst"
+    ).distinct().checkpoint(eager=True)
+    before = _fingerprint(links)
+    while before[0]:
+        links = _link_smaller(_link_larger(links)).checkpoint(eager=True)
+        after = _fingerprint(links)
+        if after == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "id", F.col("label").alias("component_id"), "component_size"
-    )
+        before = after
+    return links.select(F.col("src").alias("id"), F.col("dst").alias("component_id"))
+
+
+def _fingerprint(links: DataFrame) -> tuple[int, int | None]:
+    """Row count and order-free hash sum of a set of edges; equal for equal sets."""
+    row = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first()
+    return row[0], row[1]
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest id among the vertex and its neighbours."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("low"))
+    return both.where("dst > src").join(lowest, "src").selectExpr("dst AS src", "least(low, src) AS dst").distinct()
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Link a vertex and all its smaller neighbours to the smallest of them."""
+    lowest = links.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = links.join(lowest, "src").where("dst != low").selectExpr("dst AS src", "low AS dst")
+    return moved.unionByName(lowest.selectExpr("src", "low AS dst")).distinct()
 
 
 def link_rank(
@@ -81,12 +96,15 @@ def link_rank(
 
     r(v) = (1 - d) / N + d * (sum over u -> v of r(u) / out(u) + dangling / N),
     where dangling is the total score of users without out-links.  Scores
-    sum to 1.  Iterates until the L1 change of a round is below ``tolerance``.
+    sum to 1.  Iterates until the L1 change of a round is below ``tolerance``
+    and raises if that takes more than ``max_rounds`` rounds.
     """
     spark = users.sparkSession
     ensure_checkpoint_dir(spark)
     ids = vertices(users).checkpoint(eager=True)
     n = ids.count()
+    if n == 0:
+        return ids.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank_score"))
     edges = directed_edges(users)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     links = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")).checkpoint(eager=True)
@@ -108,5 +126,5 @@ def link_rank(
         delta = new.agg(F.sum(F.abs(F.col("r") - F.col("_old")))).first()[0]
         ranks = new.select("id", "has_out", "r")
         if delta < tolerance:
-            break
-    return ranks.select(F.col("id").alias("user_id"), F.col("r").alias("rank_score"))
+            return ranks.select(F.col("id").alias("user_id"), F.col("r").alias("rank_score"))
+    raise RuntimeError(f"link rank changed by {delta:g} after {max_rounds} rounds; raise max_rounds or lower damping")

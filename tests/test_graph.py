@@ -78,3 +78,22 @@ def test_link_rank_matches_power_iteration(spark, root):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for u in ids:
         assert abs(got[u] - r[index[u]]) < 1e-9
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(450).selectExpr("id AS src", "id + 1 AS dst")
+    ids = spark.range(452)
+    got = {r.id: (r.component_id, r.component_size) for r in graph.components(ids, chain).collect()}
+    assert got == {i: (0, 451) for i in range(451)} | {451: (451, 1)}
+
+
+def test_star_and_repeated_edges(spark):
+    edges = spark.createDataFrame([(9, i) for i in range(1, 9)] * 2 + [(7, 7), (20, 30)], "src long, dst long")
+    got = {r.id: r.component_id for r in graph.component_roots(edges).collect()}
+    assert got == {i: 1 for i in range(2, 10)} | {30: 20}
+
+
+def test_link_rank_raises_when_it_does_not_converge(spark, root):
+    users = Tables(spark, f"{root}/odd").user_accounts
+    with pytest.raises(RuntimeError, match="rounds"):
+        graph.link_rank(users, max_rounds=1)
