@@ -89,10 +89,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id", "text_sha256")
     sha = unused_name(docs, "text_sha256")
+    kept = exact_duplicates(docs).where("kept").select("doc_id", F.col("text_sha256").alias(sha))
     keyed = docs.withColumn(sha, F.sha2(normalised("text"), 256))
-    same = keyed[sha] == kept["text_sha256"]
-    with_id = keyed.join(kept, (keyed["doc_id"] == kept["doc_id"]) & same, "left_semi")
-    without = keyed.where(keyed["doc_id"].isNull()).join(kept.where("doc_id IS NULL"), same, "left_semi")
-    return with_id.dropDuplicates(["doc_id", sha]).unionByName(without.dropDuplicates([sha])).drop(sha)
+    with_id = keyed.join(kept, ["doc_id", sha], "left_semi").dropDuplicates(["doc_id", sha])
+    without_id = keyed.where("doc_id IS NULL").join(kept.where("doc_id IS NULL"), sha, "left_semi").dropDuplicates([sha])
+    return with_id.unionByName(without_id).select(docs.columns)

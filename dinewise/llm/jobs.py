@@ -10,7 +10,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dinewise.llm import exact_dedup, lsh_forest, packing, pseudonyms, records
+from dinewise.llm import (
+    boosted_quality,
+    exact_dedup,
+    language_profiles,
+    lsh_forest,
+    packing,
+    page_wrappers,
+    projection_passes,
+    pseudonyms,
+    records,
+    sentencepiece_model,
+)
 from dinewise.session import output_root
 
 #: Session setting that holds the secret key of pseudonyms.
@@ -51,3 +62,28 @@ def token_records(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of all documents written as binary records; returns their index."""
     folder = f"{output_root(spark)}/token_records/{uuid.uuid4().hex}"
     return records.indexed_records(_table(spark, root, "documents"), folder)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more, with each one's number of links."""
+    return projection_passes.near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Documents encoded with a SentencePiece model, and whether decoding gives each text back."""
+    return sentencepiece_model.encoded(_table(spark, root, "documents")).drop("ids")
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from those that state one."""
+    return language_profiles.predicted_languages(_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_wrappers.main_texts(_table(spark, root, "pages"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from labelled ones."""
+    return boosted_quality.quality_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))

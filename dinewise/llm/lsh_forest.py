@@ -239,3 +239,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "id AS doc_id", "n_shingles", "coalesce(component_id, id) AS component_id",
         "id IS NULL OR id = coalesce(component_id, id) AS kept",
     )
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
+
+    Where rows repeat a doc_id, all stay if one of them does.
+    """
+    found = near_duplicates(docs, size, percent).where("doc_id IS NOT NULL").groupBy("doc_id")
+    dropped = found.agg(F.bool_or("kept").alias("kept")).where("NOT kept").select("doc_id").checkpoint(eager=True)
+    return docs.join(bounded_broadcast(dropped, BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)

@@ -160,23 +160,20 @@ def pseudonym(hit: str, key: str, undo: bool = False) -> str:
     )
 
 
-def pseudonymised(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced, and how many values in ``n_replaced``.
+def pseudonymised(docs: DataFrame, key: str, count: str = "n_replaced", undo: bool = False) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced, and a new column ``count``: how many values in each text.
 
-    All other columns stay, but for an earlier ``n_replaced``.  Null and empty
-    texts stay as they are with a count of 0; a text without personal data
-    comes back unchanged, byte for byte.  Rows are handled one by one, so
-    repeated rows and ids need no rule.
+    All other columns stay.  Null and empty texts stay as they are with a count
+    of 0; a text without personal data comes back unchanged, byte for byte.
+    Rows are handled one by one, so repeated rows and ids need no rule.
     """
     pattern = literal("|".join(PATTERNS))
     hits, made = unused_name(docs, "hits"), unused_name(docs, "made")
-    found = docs.drop("n_replaced").withColumn(
-        hits, F.expr(f"IF(text RLIKE '[0-9@]', regexp_extract_all(text, {pattern}, 0), array())")
-    )
+    found = docs.withColumn(hits, F.expr(f"IF(text RLIKE '[0-9@]', regexp_extract_all(text, {pattern}, 0), array())"))
     found = found.withColumn(made, F.expr(f"transform(`{hits}`, hit -> {pseudonym('hit', key, undo)})"))
     text = (
         f"IF(size(`{hits}`) > 0, array_join(zip_with(split(text, {pattern}, -1), `{made}`, "
         "(gap, new) -> concat(gap, coalesce(new, ''))), ''), text)"
     )
-    count = f"CAST(size(filter(zip_with(`{hits}`, `{made}`, (x, y) -> x != y), x -> x)) AS bigint)"
-    return found.withColumns({"text": F.expr(text), "n_replaced": F.expr(count)}).drop(hits, made)
+    changed = f"CAST(size(filter(zip_with(`{hits}`, `{made}`, (x, y) -> x != y), x -> x)) AS bigint)"
+    return found.withColumns({"text": F.expr(text), count: F.expr(changed)}).drop(hits, made)
