@@ -112,7 +112,7 @@ def patterns(demand: np.ndarray, sizes: np.ndarray, capacity: int) -> list[tuple
     uses = inverse @ demand
     for _ in range(MOST_PATTERNS):
         value, pattern = _best_pattern(inverse.sum(axis=0), sizes, capacity)
-        if value <= 1 + 1e-4:
+        if value <= 1 + 1e-3:
             break
         change = inverse @ pattern
         ratios = np.divide(uses, change, out=np.full(len(uses), np.inf), where=change > 1e-9)
