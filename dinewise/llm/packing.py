@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from dinewise.llm.shingles import text_slices
 from dinewise.llm.tokens import checksum, tokenizer_path, word_encoder
 from dinewise.plans.ordering import with_positions
+from dinewise.session import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -138,7 +139,9 @@ def packed(docs: DataFrame, path: str | None = None, capacity: int = SEQUENCE_TO
     by one, and null ids stay null.  Other columns of ``docs`` are ignored.
     ``path`` names a tokenizer file for ``word_encoder``.
     """
-    cut = pieces(docs, path or tokenizer_path(), capacity, end_id)
+    ensure_checkpoint_dir(docs.sparkSession)
+    # A distributed sort reads its input twice; the texts are encoded once.
+    cut = pieces(docs, path or tokenizer_path(), capacity, end_id).checkpoint(eager=True)
     size = F.ceil(F.col("length") / LENGTH_STEP).cast("int")
     ranked = with_positions(cut.withColumn("size", size), [F.col("size"), F.col("doc_id"), F.col("start")], "rank")
     ranked = ranked.checkpoint(eager=True)
