@@ -13,11 +13,12 @@ Method
        few comparisons per document instead of one per pair.
     4. Second pass: in every region that still holds several components, each
        document outside the region's main component is compared with all
-       members of other components.  Where a region holds too many separate
-       documents for that, it is divided by the next values of the path, until
-       it is small enough or the path ends.
-    5. Candidates whose 512-bit sketches are too different are left out; the
-       others are confirmed by the exact Jaccard similarity of their full sets.
+       members of other components; large components are compared as a whole,
+       block by block, without making pairs.  Where a region holds too many
+       separate documents for that, it is divided by the next values of the
+       path, until it is small enough or the path ends.
+    5. Pairs whose 512-bit sketches are too different are left out; the others
+       are confirmed by the exact Jaccard similarity of their full sets.
 
     Two documents with similarity 0.8 share a region of depth four in at least
     one tree with probability 0.9998; more similar ones meet more often.
@@ -32,6 +33,7 @@ Scale
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,8 @@ DEPTH = 8
 REGION_DEPTHS = (4, 6, 8)
 #: Comparisons within one region up to which it is not divided further.
 REGION_COMPARISONS = 4_000_000
+#: Further members from which a component is compared as a whole, in blocks of so many documents.
+LARGE, BLOCK = 64, 256
 #: Ids of documents in candidate pairs that may be broadcast (16 bytes each).
 BROADCAST_IDS = 500_000
 #: How far the similarity estimated from the sketches may lie below the threshold: about four standard errors.
@@ -155,35 +159,52 @@ def _estimate(threshold: float) -> str:
     return f"{apart} <= {int(bits * (1 - threshold + ESTIMATE_SLACK) / 2)}"
 
 
-def _separate_pairs(trees: DataFrame, roots: DataFrame, sketch: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of documents that share a region, belong to different components and have similar sketches."""
-    rows = trees.join(roots, "id", "left").selectExpr("id", "regions", "coalesce(component_id, id) AS component")
-    todo, found = rows, None
+def _separate(trees: DataFrame, roots: DataFrame, sketch: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """What is left to compare: documents that share a region, but belong to different components.
+
+    Returns pairs ``a, b`` with similar sketches, and ``id, component`` for
+    documents that met a large component, whose members would make too many
+    pairs.
+    """
+    sizes = roots.groupBy("component_id").agg((F.count(F.lit(1)) >= LARGE).alias("large"))
+    labels = roots.join(sizes, "component_id")
+    labels = labels.unionByName(sizes.selectExpr("component_id", "component_id AS id", "large")).checkpoint(eager=True)
+    todo = trees.join(labels, "id", "left").selectExpr(
+        "id", "regions", "coalesce(component_id, id) AS component", "coalesce(large, false) AS large"
+    )
+    pairs, meetings = [], []
     for level in range(len(REGION_DEPTHS)):
-        level_rows = todo.withColumn("region", F.col("regions")[level])
-        parts = level_rows.groupBy("region", "component").agg(F.count(F.lit(1)).alias("n"))
+        rows = todo.withColumn("region", F.col("regions")[level])
+        parts = rows.groupBy("region", "component", "large").agg(F.count(F.lit(1)).alias("n"))
+        last = level == len(REGION_DEPTHS) - 1
         regions = parts.groupBy("region").agg(
             F.max_by("component", F.struct("n", "component")).alias("main"),
             F.sum("n").alias("members"), F.max("n").alias("largest"),
         ).where("members > largest").withColumn(
-            "small", F.expr(f"(members - largest) * members <= {REGION_COMPARISONS}") | F.lit(level == len(REGION_DEPTHS) - 1)
+            "small", F.expr(f"(members - largest) * members <= {REGION_COMPARISONS}") | F.lit(last)
         ).checkpoint(eager=True)
-        level_rows = level_rows.join(regions, "region").checkpoint(eager=True)
-        near = level_rows.where("small").select("region", "id", "component", "main").join(sketch, "id")
+        rows = rows.join(regions, "region").checkpoint(eager=True)
+        near = rows.where("small")
+        others = near.where("large").selectExpr("region", "component AS other").distinct()
+        meetings.append(
+            near.join(others, "region").where("component != other AND (NOT large OR component < other)")
+            .selectExpr("id", "other AS component")
+        )
+        near = near.where("NOT large").select("region", "id", "component", "main").join(sketch, "id")
         x = near.where("component != main").selectExpr("region", "id AS a", "component AS ca", "sketch AS x")
         y = near.selectExpr("region", "id AS b", "component AS cb", "main", "sketch AS y")
-        pairs = x.join(y, "region").where(
-            f"ca != cb AND (cb = main OR a < b) AND {_estimate(threshold)}"
-        ).selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        found = pairs if found is None else found.unionByName(pairs)
-        todo = level_rows.where("NOT small").select("id", "regions", "component")
+        pairs.append(
+            x.join(y, "region").where(f"ca != cb AND (cb = main OR a < b) AND {_estimate(threshold)}")
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        )
+        todo = rows.where("NOT small").select("id", "regions", "component", "large")
         if todo.isEmpty():
             break
-    return found.distinct()
+    return tuple(reduce(DataFrame.unionByName, found).distinct().checkpoint(eager=True) for found in (pairs, meetings))
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``src, dst`` whose full shingle sets have a Jaccard similarity of ``percent`` % or more."""
+def _shingle_rows(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``id, members``: the full shingle sets of the documents whose ids are in ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,16 +217,69 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
                     names=["id", "members"],
                 )
 
-    ids = pairs.selectExpr("explode(array(a, b)) AS id").distinct().checkpoint(eager=True)
-    sets = docs.join(bounded_broadcast(ids, BROADCAST_IDS), "id", "left_semi").mapInArrow(
-        run, "id long, members array<long>"
-    ).checkpoint(eager=True)
+    ids = ids.distinct().checkpoint(eager=True)
+    wanted = docs.join(bounded_broadcast(ids, BROADCAST_IDS), "id", "left_semi")
+    return wanted.mapInArrow(run, "id long, members array<long>").checkpoint(eager=True)
+
+
+def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``src, dst`` whose full shingle sets have a Jaccard similarity of ``percent`` % or more."""
+    sets = _shingle_rows(docs, pairs.selectExpr("explode(array(a, b)) AS id"), size)
     both = pairs.join(sets.selectExpr("id AS a", "members AS x"), "a").join(sets.selectExpr("id AS b", "members AS y"), "b")
     return both.selectExpr("a AS src", "b AS dst", "size(array_intersect(x, y)) AS common", "size(x) + size(y) AS total").where(
         f"100 * common >= {percent} * (total - common)"
     ).select("src", "dst")
 
 
+def common_members(left: list[np.ndarray], right: list[np.ndarray], width: int = 16_384) -> np.ndarray:
+    """How many members each set on the left shares with each on the right; the sets are sorted and distinct."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    found = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(shared), width):
+        part = shared[start : start + width]
+        rows = []
+        for sets in (left, right):
+            marks = np.zeros((len(sets), len(part)), np.float32)
+            for mark, members in zip(marks, sets, strict=True):
+                mark[np.searchsorted(part, members[np.isin(members, part, assume_unique=True)])] = 1
+            rows.append(marks)
+        found += rows[0] @ rows[1].T
+    return found.astype(np.int64)
+
+
+def _component_links(docs: DataFrame, meetings: DataFrame, roots: DataFrame, size: int, percent: int) -> DataFrame:
+    """``src, dst``: a link of each document in ``meetings`` with members of the component it met, where there is any.
+
+    Both sides are compared in blocks with full sets; a document leaves a task
+    with one link at most.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(batch.column("x"), batch.column("y"), strict=True):
+                ids = [side.values.field("id").to_numpy() for side in pair]
+                left, right = ([np.sort(s.values.to_numpy()) for s in side.values.field("members")] for side in pair)
+                common = common_members(left, right)
+                total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
+                near = 100 * common >= percent * (total - common)
+                linked = near.any(axis=1)
+                ends = ids[1][near.argmax(axis=1)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[0][linked]), pa.array(ends[linked])], names=["src", "dst"])
+
+    met = meetings.select("component").distinct()
+    members = roots.withColumnRenamed("component_id", "component").join(met, "component", "left_semi").select("id", "component")
+    members = members.unionByName(met.selectExpr("component AS id", "component")).checkpoint(eager=True)
+    sets = _shingle_rows(docs, meetings.select("id").unionByName(members.select("id")), size)
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        counts = rows.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n")).checkpoint(eager=True)
+        dealt = rows.join(sets, "id").join(counts, "component").withColumn("block", F.expr("pmod(xxhash64(id), n)"))
+        return dealt.groupBy("component", "block").agg(F.collect_list(F.struct("id", "members")).alias(name)).checkpoint(eager=True)
+
+    pairs = blocks(meetings, "x").drop("block").join(blocks(members, "y").drop("block"), "component")
+    return pairs.select("x", "y").mapInArrow(run, "src long, dst long")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
@@ -231,8 +305,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     near = near.join(sketch.selectExpr("id AS a", "sketch AS x"), "a").join(sketch.selectExpr("id AS b", "sketch AS y"), "b")
     near = near.where(_estimate(percent / 100)).select("a", "b").checkpoint(eager=True)
     links = confirmed(texts, near, size, percent).checkpoint(eager=True)
-    separate = _separate_pairs(trees, component_roots(links), sketch, percent / 100).checkpoint(eager=True)
-    links = links.unionByName(confirmed(texts, separate, size, percent))
+    roots = component_roots(links)
+    pairs, meetings = _separate(trees, roots, sketch, percent / 100)
+    links = links.unionByName(confirmed(texts, pairs, size, percent))
+    links = links.unionByName(_component_links(texts, meetings, roots, size, percent))
     roots = component_roots(links)
     labelled = classes.join(roots, "id", "left").selectExpr("set_key", "coalesce(component_id, id) AS component_id")
     return every.join(labelled, "set_key", "left").selectExpr(
