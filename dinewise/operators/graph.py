@@ -79,7 +79,7 @@ def _link_larger(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest id among the vertex and its neighbours."""
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     lowest = both.groupBy("src").agg(F.min("dst").alias("low"))
-    return both.where("dst > src").join(lowest, "src").selectExpr("dst AS src", "least(low, src) AS dst").distinct()
+    return both.where("dst > src").join(lowest, "src").selectExpr("dst AS src", "least(low, src) AS dst")
 
 
 def _link_smaller(links: DataFrame) -> DataFrame:
