@@ -169,12 +169,11 @@ def _separate(trees: DataFrame, roots: DataFrame, sketch: DataFrame, threshold:
     sizes = roots.groupBy("component_id").agg((F.count(F.lit(1)) >= LARGE).alias("large"))
     labels = roots.join(sizes, "component_id")
     labels = labels.unionByName(sizes.selectExpr("component_id", "component_id AS id", "large")).checkpoint(eager=True)
-    todo = trees.join(labels, "id", "left").selectExpr(
-        "id", "regions", "coalesce(component_id, id) AS component", "coalesce(large, false) AS large"
-    )
-    pairs, meetings = [], []
+    todo, pairs, meetings = trees, [], []
     for level in range(len(REGION_DEPTHS)):
-        rows = todo.withColumn("region", F.col("regions")[level])
+        rows = todo.select(F.col("regions")[level].alias("region"), "id").join(labels, "id", "left").selectExpr(
+            "region", "id", "coalesce(component_id, id) AS component", "coalesce(large, false) AS large"
+        )
         parts = rows.groupBy("region", "component", "large").agg(F.count(F.lit(1)).alias("n"))
         last = level == len(REGION_DEPTHS) - 1
         regions = parts.groupBy("region").agg(
@@ -183,8 +182,7 @@ def _separate(trees: DataFrame, roots: DataFrame, sketch: DataFrame, threshold:
         ).where("members > largest").withColumn(
             "small", F.expr(f"(members - largest) * members <= {REGION_COMPARISONS}") | F.lit(last)
         ).checkpoint(eager=True)
-        rows = rows.join(regions, "region").checkpoint(eager=True)
-        near = rows.where("small")
+        near = rows.join(regions.where("small").select("region", "main"), "region").checkpoint(eager=True)
         others = near.where("large").selectExpr("region", "component AS other").distinct()
         meetings.append(
             near.join(others, "region").where("component != other AND (NOT large OR component < other)")
@@ -197,9 +195,10 @@ def _separate(trees: DataFrame, roots: DataFrame, sketch: DataFrame, threshold:
             x.join(y, "region").where(f"ca != cb AND (cb = main OR a < b) AND {_estimate(threshold)}")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         )
-        todo = rows.where("NOT small").select("id", "regions", "component", "large")
-        if todo.isEmpty():
+        divided = regions.where("NOT small").select("region")
+        if divided.isEmpty():
             break
+        todo = todo.join(divided, F.col("regions")[level] == F.col("region"), "left_semi")
     return tuple(reduce(DataFrame.unionByName, found).distinct().checkpoint(eager=True) for found in (pairs, meetings))
 
 
@@ -307,7 +306,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = confirmed(texts, near, size, percent).checkpoint(eager=True)
     roots = component_roots(links)
     pairs, meetings = _separate(trees, roots, sketch, percent / 100)
-    links = links.unionByName(confirmed(texts, pairs, size, percent))
+    links = roots.selectExpr("id AS src", "component_id AS dst").unionByName(confirmed(texts, pairs, size, percent))
     links = links.unionByName(_component_links(texts, meetings, roots, size, percent))
     roots = component_roots(links)
     labelled = classes.join(roots, "id", "left").selectExpr("set_key", "coalesce(component_id, id) AS component_id")
