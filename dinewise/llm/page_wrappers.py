@@ -146,9 +146,20 @@ def aligned(wrapper: list[Part], page: list[Part]) -> list[Part]:
     return folded(out)
 
 
+def _joined(items: Iterator[Part]) -> list[Part]:
+    """The items with neighbouring texts as one and blank texts left out."""
+    out: list[Part] = []
+    for item in items:
+        if item.key == "#" and out and out[-1].key == "#":
+            out[-1] = replace(out[-1], text=out[-1].text + item.text, size=out[-1].size + item.size)
+        elif item.key != "#" or item.text.strip():
+            out.append(item)
+    return out
+
+
 def infer_wrapper(pages: list[str]) -> list[Part]:
     """The wrapper of pages of one host."""
-    streams = [folded([p for p in parts(page) if p.key != "#" or p.text.strip()]) for page in pages]
+    streams = [folded(_joined(parts(page))) for page in pages]
     wrapper = streams[0] if streams else []
     for stream in streams[1:]:
         wrapper = aligned(wrapper, stream)
