@@ -17,6 +17,10 @@ from dinewise.operators.audits import friend_pieces_sql
 from dinewise.session import ensure_checkpoint_dir
 
 
+#: Edges that one task of a contraction round reads.
+EDGES_PER_TASK = 500_000
+
+
 def vertices(users: DataFrame) -> DataFrame:
     return users.select(F.col("user_id").alias("id")).distinct()
 
@@ -61,7 +65,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ).distinct().checkpoint(eager=True)
     before = _fingerprint(links)
     while before[0]:
-        links = _link_smaller(_link_larger(links)).checkpoint(eager=True)
+        # A round never adds edges beyond two for each one; few of them need few tasks.
+        tasks = -(-before[0] // EDGES_PER_TASK)
+        links = _link_larger(links.coalesce(tasks)).coalesce(tasks)
+        links = _link_smaller(links).coalesce(tasks).checkpoint(eager=True)
         after = _fingerprint(links)
         if after == before:
             break
