@@ -8,11 +8,15 @@ the caller writes or collects the result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dinewise.functions.dates import year_of
 from dinewise.operators import analytics, audits, classify, clean, marts, reports, sentiment
 from dinewise.plans.sizing import spread
+from dinewise.session import output_root
+from dinewise.sources.files import write_labels
 from dinewise.sources.tables import RAW_TABLES, Tables, with_row_key
 
 
@@ -197,7 +201,10 @@ def sentiment_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return _review_labels(Tables(spark, root))
+    """Label every review row, write the label table and return its rows."""
+    path = f"{output_root(spark)}/review_labels/{uuid.uuid4().hex}"
+    write_labels(_review_labels(Tables(spark, root)), path)
+    return spark.read.parquet(path)
 
 
 def sentiment_carry_forward(spark: SparkSession, root: str) -> DataFrame:
@@ -383,7 +390,6 @@ def warehouse_restart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    from dinewise.session import output_root
     from dinewise.sources.files import stage_raw_tables as stage
 
     t = Tables(spark, root)
@@ -391,7 +397,6 @@ def stage_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_validated_sources(spark: SparkSession, root: str) -> DataFrame:
-    from dinewise.session import output_root
     from dinewise.sources.files import load_validated_sources as load
 
     return load(spark, root, f"{output_root(spark)}/validated")
@@ -400,7 +405,6 @@ def load_validated_sources(spark: SparkSession, root: str) -> DataFrame:
 def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the seven report tables, computed from the raw tables, as CSV."""
     from dinewise.plans import warehouse
-    from dinewise.session import output_root
 
     tables = {
         "rating_per_year": rating_per_year(spark, root),

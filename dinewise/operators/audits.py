@@ -189,8 +189,8 @@ def friend_list_stats(users: DataFrame) -> DataFrame:
     )
     return lists.join(unknown, "user_id", "left").selectExpr(
         "user_id",
-        "CAST(coalesce(size(_pieces), 0) AS INT) AS listed",
-        "CAST(coalesce(size(array_distinct(_pieces)), 0) AS INT) AS distinct_friends",
+        "CAST(IF(_pieces IS NULL, 0, size(_pieces)) AS INT) AS listed",
+        "CAST(IF(_pieces IS NULL, 0, size(array_distinct(_pieces))) AS INT) AS distinct_friends",
         "CAST(coalesce(_unknown, 0) AS INT) AS unknown_friends",
         "coalesce(array_contains(_pieces, user_id), false) AS self_listed",
     )

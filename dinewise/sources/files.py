@@ -138,7 +138,7 @@ def load_validated_sources(
         )
         flagged.write.mode("overwrite").partitionBy("status").parquet(target)
         counts = dict(
-            spark.read.parquet(target).groupBy("status").count().collect()
+            spark.read.schema(flagged.schema).parquet(target).groupBy("status").count().collect()
         )  # at most two rows
         accepted, quarantined = counts.get("accepted", 0), counts.get("quarantined", 0)
         rows.append((name, accepted + quarantined, accepted, quarantined))
@@ -148,8 +148,8 @@ def load_validated_sources(
 
 
 def write_labels(labels: DataFrame, path: str) -> None:
-    """Write the labelling output (review_id, business_id, response)."""
-    labels.select("review_id", "business_id", "response").write.mode("overwrite").parquet(path)
+    """Write the labelling output (review_id, business_id, response) to a new folder."""
+    labels.select("review_id", "business_id", "response").write.parquet(path)
 
 
 # Raw export file names and the canonical landing names they map to.
@@ -160,6 +160,7 @@ RAW_EXPORT_NAMES = {
     "checkin": "checkin",
     "tip": "tip",
     "business_attributes": "attribute",
+    "business_attribute": "attribute",
     "business_hours": "hours",
 }
 

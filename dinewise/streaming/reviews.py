@@ -7,9 +7,9 @@ from the last committed micro-batch, and every sink is idempotent per batch:
   files of committed batches, so readers never see a replayed batch twice;
 * the label job writes each micro-batch to its own ``batch=<id>`` folder with
   overwrite, so a batch replayed after a crash replaces its partial output;
-* aggregates run in update mode and merge the changed groups into a keyed
-  table (replace by key), which a replay leaves unchanged;
-* the current-review table uses the commutative, idempotent review merge.
+* keyed tables are kept as one such folder for each micro-batch, with the
+  groups or reviews that it changed; readers take the newest row of each key.
+  No batch touches what an earlier one wrote, so a failed write loses nothing.
 
 Run with ``trigger(availableNow=True)`` to drain what has arrived in several
 micro-batches and stop, or with a processing-time trigger to keep running.
@@ -25,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dinewise.functions.dates import valid_timestamp, year_of
 from dinewise.operators import sentiment, upsert
-from dinewise.session import ensure_checkpoint_dir
 from dinewise.sources.tables import SCHEMAS
 
 
@@ -57,18 +56,36 @@ def land_reviews(
     return _start(writer, trigger)
 
 
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch; a replay of the batch replaces them."""
+    rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+
+
+def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key in a table of micro-batches (null keys are equal)."""
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest"))
+    return newest.select(*keys, "_newest.*")
+
+
 def maintain_current_reviews(
-    stream: DataFrame, table: str, checkpoint: str, buckets: int = 256, trigger: dict | None = None
+    stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Merge each micro-batch into the current-review table keyed by review_id."""
+    """Keep the latest version of each review; read it with ``read_current_reviews``."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_into(batch.sparkSession, batch, table, buckets)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(upsert.latest_versions(batch), table, batch_id)
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
+def read_current_reviews(spark: SparkSession, table: str) -> DataFrame:
+    """The current reviews: the latest version in any micro-batch, however late it arrived."""
+    return upsert.latest_versions(spark.read.parquet(table))
+
+
 def label_reviews(
     stream: DataFrame, lexicon: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -76,7 +93,7 @@ def label_reviews(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         labels = sentiment.review_sentiment(batch, lexicon)
-        labels.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id}")
+        write_batch(labels, out, batch_id)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -86,30 +103,15 @@ def read_labels(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select("review_id", "business_id", "response")
 
 
-def merge_by_key(spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str]) -> None:
-    """Replace the rows of ``table`` whose keys appear in ``updates`` (null keys match nulls)."""
-    ensure_checkpoint_dir(spark)
-    try:
-        current = spark.read.parquet(table)
-        cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-        kept = current.join(updates.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(updates)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        merged = updates
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(table)
-
-
 def _aggregate_into(
-    aggregated: DataFrame, keys: Sequence[str], table: str, checkpoint: str, trigger: dict | None
+    aggregated: DataFrame, table: str, checkpoint: str, trigger: dict | None
 ) -> StreamingQuery:
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch.sparkSession, batch, table, keys)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table, batch_id)
 
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
@@ -126,7 +128,7 @@ def maintain_reviews_per_year(
         .groupBy("business_id", "name", "year")
         .agg(F.count(F.lit(1)).alias("total_count"))
     )
-    return _aggregate_into(agg, ["business_id", "name", "year"], table, checkpoint, trigger)
+    return _aggregate_into(agg, table, checkpoint, trigger)
 
 
 def maintain_checkin_totals(
@@ -142,7 +144,7 @@ def maintain_checkin_totals(
             F.count(F.lit(1)).alias("rows"),
         )
     )
-    return _aggregate_into(agg, ["weekday", "hour"], table, checkpoint, trigger)
+    return _aggregate_into(agg, table, checkpoint, trigger)
 
 
 def maintain_restaurant_rating(
@@ -155,7 +157,7 @@ def maintain_restaurant_rating(
         .groupBy("business_id")
         .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"))
     )
-    return _aggregate_into(agg, ["business_id"], table, checkpoint, trigger)
+    return _aggregate_into(agg, table, checkpoint, trigger)
 
 
 def monthly_volume(

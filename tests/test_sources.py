@@ -99,5 +99,5 @@ def test_row_key_is_unique_and_stable(spark, root):
 def test_scorer_keys_rows_by_file_position(spark, root):
     from dinewise import jobs
 
-    plan = jobs.review_sentiment(spark, f"{root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    plan = jobs.sentiment_labels(spark, f"{root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "row_index" in plan and "monotonically_increasing_id" not in plan

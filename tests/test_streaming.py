@@ -6,10 +6,10 @@ import os
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from dinewise import jobs
-from dinewise.operators import upsert
 from dinewise.sources.tables import Tables, read_table
 from dinewise.streaming import reviews as S
 
@@ -39,9 +39,9 @@ def test_current_reviews_equal_the_batch_upsert(spark, root, scratch):
     path = f"{root}/odd"
     src = feed(spark, path, "reviews", f"{scratch}/feed")
     S.maintain_current_reviews(
-        S.read_stream(spark, src, "reviews", 1), f"{scratch}/cur", f"{scratch}/ck", 8
+        S.read_stream(spark, src, "reviews", 1), f"{scratch}/cur", f"{scratch}/ck"
     ).awaitTermination()
-    assert bag(upsert.read_current(spark, f"{scratch}/cur")) == bag(jobs.reviews_upsert(spark, path))
+    assert bag(S.read_current_reviews(spark, f"{scratch}/cur")) == bag(jobs.reviews_upsert(spark, path))
 
 
 def test_labels_and_restart_equal_the_batch_labels(spark, root, scratch):
@@ -71,11 +71,11 @@ def test_stream_aggregates_equal_batch_reports(spark, root, scratch):
     S.maintain_reviews_per_year(S.read_stream(spark, rv, "reviews", 1), rest, f"{scratch}/a", f"{scratch}/c1").awaitTermination()
     S.maintain_checkin_totals(S.read_stream(spark, ck, "checkins", 1), rest, f"{scratch}/b", f"{scratch}/c2").awaitTermination()
     S.maintain_restaurant_rating(S.read_stream(spark, rv, "reviews", 1), rest, f"{scratch}/c", f"{scratch}/c3").awaitTermination()
-    per_year = spark.read.parquet(f"{scratch}/a").select("business_id", "name", "year", "total_count")
+    per_year = S.read_latest(spark, f"{scratch}/a", ["business_id", "name", "year"]).select("business_id", "name", "year", "total_count")
     assert bag(per_year) == bag(jobs.reviews_per_year(spark, path))
-    totals = spark.read.parquet(f"{scratch}/b").select("weekday", "hour", "total_checkins", "rows")
+    totals = S.read_latest(spark, f"{scratch}/b", ["weekday", "hour"]).select("weekday", "hour", "total_checkins", "rows")
     assert bag(totals) == bag(jobs.checkin_distribution(spark, path))
-    rating = spark.read.parquet(f"{scratch}/c").select("business_id", "reviews", "avg_stars")
+    rating = S.read_latest(spark, f"{scratch}/c", ["business_id"]).select("business_id", "reviews", "avg_stars")
     expected = jobs.restaurant_performance(spark, path).where("reviews > 0").select(
         "business_id", "reviews", F.col("avg_review_stars").alias("avg_stars"))
     assert bag(rating) == bag(expected)
@@ -104,3 +104,20 @@ def test_monthly_volume_drops_reviews_after_the_lateness_allowance(spark, scratc
     assert got.get("2019-05") == 2
     assert got.get("2019-06") == 1
     assert "2015-01" not in got
+
+
+def test_a_failed_batch_loses_nothing(spark, scratch):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "key string, n long")
+
+    def table():
+        return {r.key: r.n for r in S.read_latest(spark, f"{scratch}/t", ["key"]).collect()}
+
+    S.write_batch(batch(("a", 1), ("b", 1), (None, 1)), f"{scratch}/t", 0)
+    broken = batch(("a", 2)).selectExpr("key", "n + CAST(raise_error('stopped') AS long) AS n")
+    with pytest.raises(Exception, match="stopped"):
+        S.write_batch(broken, f"{scratch}/t", 1)
+    assert table() == {"a": 1, "b": 1, None: 1}
+    for _ in range(2):  # a replay changes nothing
+        S.write_batch(batch(("a", 2), ("c", 2)), f"{scratch}/t", 1)
+        assert table() == {"a": 2, "b": 1, "c": 2, None: 1}
