@@ -16,6 +16,7 @@ from dinewise.functions import hours as H
 from dinewise.functions.dates import valid_timestamp_sql, year_of
 from dinewise.functions.sqlexpr import lit
 from dinewise.functions.text import text_key, tokens
+from dinewise.plans.grouping import aggregate_by
 
 
 def _year(column: str = "date") -> Column:
@@ -24,14 +25,17 @@ def _year(column: str = "date") -> Column:
 
 def cuisine_rating_trend(reviews_with_cuisine: DataFrame) -> DataFrame:
     """Review rows, distinct restaurants and mean review stars per cuisine and year."""
-    return (
-        reviews_with_cuisine.select("cuisine", "business_id", "stars", _year().alias("year"))
-        .groupBy("cuisine", "year")
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.count_distinct("business_id").alias("restaurants"),
-            F.avg("stars").alias("avg_stars"),
-        )
+    per_restaurant = aggregate_by(
+        reviews_with_cuisine.select("cuisine", "business_id", "stars", _year().alias("year")),
+        ["cuisine", "year", "business_id"],
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("stars").alias("_sum"),
+        F.count("stars").alias("_rated"),
+    )
+    return per_restaurant.groupBy("cuisine", "year").agg(
+        F.sum("_rows").alias("reviews"),
+        F.count("business_id").alias("restaurants"),
+        F.try_divide(F.sum("_sum"), F.sum("_rated")).alias("avg_stars"),
     )
 
 
@@ -42,17 +46,15 @@ def rolling_rating(restaurant_review_rows: DataFrame, months: int = 12) -> DataF
     then runs over at most a few hundred months per restaurant.
     """
     month = F.expr(f"trunc(to_date({valid_timestamp_sql('date')}), 'MM')")
-    per_month = (
-        restaurant_review_rows.select("business_id", month.alias("month"), "stars")
-        .where(F.col("month").isNotNull())
-        .groupBy("business_id", "month")
-        .agg(
-            F.count(F.lit(1)).alias("reviews_in_month"),
-            F.sum(F.col("stars").cast("double")).alias("_sum"),
-            F.count("stars").alias("_cnt"),
-        )
-        .withColumn("_m", F.year("month") * 12 + F.month("month"))
-    )
+    per_month = aggregate_by(
+        restaurant_review_rows.select("business_id", month.alias("month"), "stars").where(
+            F.col("month").isNotNull()
+        ),
+        ["business_id", "month"],
+        F.count(F.lit(1)).alias("reviews_in_month"),
+        F.sum(F.col("stars").cast("double")).alias("_sum"),
+        F.count("stars").alias("_cnt"),
+    ).withColumn("_m", F.year("month") * 12 + F.month("month"))
     w = Window.partitionBy("business_id").orderBy("_m").rangeBetween(-(months - 1), 0)
     return per_month.select(
         "business_id",
@@ -103,10 +105,10 @@ def open_at(
 def peak_checkin_slot(restaurant_checkin_rows: DataFrame) -> DataFrame:
     """Busiest (weekday, hour) slot per restaurant; ties to earlier weekday, then hour."""
     week = "array(" + ", ".join(lit(d) for d in rules.WEEKDAYS) + ")"
-    slots = (
-        restaurant_checkin_rows.where(F.col("hour").isNotNull())
-        .groupBy("business_id", "weekday", "hour")
-        .agg(F.sum(F.coalesce(F.col("checkins"), F.lit(0))).cast("long").alias("checkins"))
+    slots = aggregate_by(
+        restaurant_checkin_rows.where(F.col("hour").isNotNull()),
+        ["business_id", "weekday", "hour"],
+        F.sum(F.coalesce(F.col("checkins"), F.lit(0))).cast("long").alias("checkins"),
     )
     ranked = slots.selectExpr(
         "business_id",
@@ -279,8 +281,10 @@ def approx_distinct_reviewers(restaurant_review_rows: DataFrame, lg_config_k: in
     The sketch keeps exact lists for small groups and about 0.8% relative
     standard error at ``lg_config_k`` 14 for large ones.
     """
-    return restaurant_review_rows.groupBy("business_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("approx_reviewers")
+    return aggregate_by(
+        restaurant_review_rows,
+        ["business_id"],
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("approx_reviewers"),
     )
 
 
@@ -341,8 +345,11 @@ def rating_consistency(restaurant_rows: DataFrame, restaurant_review_rows: DataF
     business_stars, reviews, mean_review_stars (null when all stars are null)
     and difference = mean_review_stars - business_stars.
     """
-    per = restaurant_review_rows.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_review_stars")
+    per = aggregate_by(
+        restaurant_review_rows,
+        ["business_id"],
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("stars").alias("mean_review_stars"),
     )
     return restaurant_rows.select("business_id", "name", F.col("stars").alias("business_stars")).join(
         per, "business_id"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinewise.functions.dates import year_of
+from dinewise.plans.grouping import aggregate_by
 
 EXACT_STARS = "decimal(12,4)"
 
@@ -32,10 +33,10 @@ def rounded_mean(c: Column | str, places: int = 2) -> Column:
 
 def reviews_per_year(restaurant_review_rows: DataFrame) -> DataFrame:
     """Review rows per restaurant and calendar year (null year is its own group)."""
-    return (
-        restaurant_review_rows.select("business_id", "name", year_of("date").alias("year"))
-        .groupBy("business_id", "name", "year")
-        .agg(F.count(F.lit(1)).alias("total_count"))
+    return aggregate_by(
+        restaurant_review_rows.select("business_id", "name", year_of("date").alias("year")),
+        ["business_id", "name", "year"],
+        F.count(F.lit(1)).alias("total_count"),
     )
 
 
@@ -111,8 +112,8 @@ def restaurant_performance(
         F.avg("stars").alias("avg_review_stars"),
         (F.count_if(F.col("response") == "Positive") / F.count(F.lit(1))).alias("positive_share"),
     )
-    per_checkin = restaurant_checkin_rows.groupBy("business_id").agg(
-        F.sum("checkins").cast("long").alias("total_checkins")
+    per_checkin = aggregate_by(
+        restaurant_checkin_rows, ["business_id"], F.sum("checkins").cast("long").alias("total_checkins")
     )
     return (
         restaurant_rows.select("business_id", "name")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from dinewise import rules
 from dinewise.functions import sqlexpr
 from dinewise.functions.text import TOKEN_PATTERN, tokens
+from dinewise.plans.grouping import aggregate_by
 from dinewise.plans.sizing import bounded_broadcast
 from dinewise.sources.tables import ROW_KEY, with_row_key
 
@@ -164,8 +165,9 @@ def score_sums(
     factor = F.when(_negated(), F.lit(int(round(rules.NEGATION_FACTOR * FACTOR_SCALE)))).otherwise(
         F.lit(FACTOR_SCALE)
     )
-    scored = hits.groupBy(*group_cols).agg(
-        F.coalesce(F.sum(F.col("_lex_units") * factor), F.lit(0).cast("long")).alias("_units")
+    scored = aggregate_by(
+        hits, group_cols,
+        F.coalesce(F.sum(F.col("_lex_units") * factor), F.lit(0).cast("long")).alias("_units"),
     )
     s = F.col("_units").cast("double") / F.lit(float(VALENCE_SCALE * FACTOR_SCALE))
     return scored.select(*keep, s.alias("s"))
@@ -227,8 +229,8 @@ def _intense_sums(
         f"ELSE {int(round(r.after_but * FACTOR_SCALE))} END)"
     )
     token_units = F.expr(f"CAST({adjusted} AS BIGINT) * {neg} * {but}")
-    scored = hits.groupBy(*group_cols, "_bang").agg(
-        F.coalesce(F.sum(token_units), F.lit(0).cast("long")).alias("_units")
+    scored = aggregate_by(
+        hits, [*group_cols, "_bang"], F.coalesce(F.sum(token_units), F.lit(0).cast("long")).alias("_units")
     )
     scale = VALENCE_SCALE * FACTOR_SCALE * FACTOR_SCALE
     bang = round(r.exclamation * scale)
@@ -280,6 +282,18 @@ def feed_order(df: DataFrame) -> list[Column]:
             F.col("text").asc_nulls_first()]
 
 
+def _positions(reviews: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Row key, ``keep`` and feed position of each review, and the reviews with that key.
+
+    Texts only break ties in the sort; they are not stored with the positions.
+    """
+    from dinewise.plans.ordering import with_positions
+
+    keyed, _ = _row_key(reviews, [], None)
+    sortable = keyed.select(ROW_KEY, "review_id", "date", "text")
+    return with_positions(sortable, feed_order(sortable), "position", keep=[ROW_KEY, *keep]), keyed
+
+
 def sentiment_spot_check(
     reviews: DataFrame,
     lexicon: DataFrame,
@@ -288,14 +302,11 @@ def sentiment_spot_check(
 ) -> DataFrame:
     """Text and label of ``rows`` reviews from each start position in feed order.
 
-    Positions are assigned with a distributed sort; only the selected rows are
-    scored.
+    Positions are assigned with a distributed sort that keeps only row keys;
+    the selected rows, at most ``rows`` for each start, then fetch their texts
+    and are scored.
     """
-    from dinewise.plans.ordering import with_positions
-
-    positioned = with_positions(
-        reviews.select("review_id", "date", "text"), feed_order(reviews), "position"
-    )
+    positioned, keyed = _positions(reviews, keep=[])
     in_range = None
     start_of = None
     for p in sorted(starts):
@@ -303,8 +314,9 @@ def sentiment_spot_check(
         in_range = hit if in_range is None else in_range | hit
         start_of = F.when(hit, F.lit(p)) if start_of is None else start_of.when(hit, F.lit(p))
     picked = positioned.where(in_range).withColumn("start", start_of.cast("int"))
+    shown = keyed.select(ROW_KEY, "review_id", "text").join(F.broadcast(picked), ROW_KEY)
     labelled = scored_rows(
-        picked, lexicon, keep=["start", "position", "review_id", "text"], key="position"
+        shown, lexicon, keep=["start", "position", "review_id", "text"], key="position"
     )
     return labelled.select("start", "position", "review_id", "text", "response")
 
@@ -320,13 +332,8 @@ def sentiment_carry_forward(
     of each bucket is then carried across buckets on a table with one row per
     bucket and joined back, so no step sees all rows at once.
     """
-    from dinewise.plans.ordering import with_positions
-
-    positioned = with_positions(
-        reviews.select("review_id", "date", "text"), feed_order(reviews), "position"
-    )
-    sums = score_sums(positioned, lexicon, keep=["position", "review_id"], key="position")
-    signed = sums.select(
+    positioned, keyed = _positions(reviews, keep=["review_id"])
+    signed = positioned.join(score_sums(keyed, lexicon, keep=[ROW_KEY]), ROW_KEY).select(
         "position",
         "review_id",
         F.when(F.col("s") > 0, F.lit("Positive")).when(F.col("s") < 0, F.lit("Negative")).alias("own"),

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
+
+import pytest
+
 from dinewise import jobs
+from dinewise.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -37,10 +42,51 @@ def test_elite_split_is_one_aggregate(spark, root):
 
 
 def test_lexicon_is_broadcast(spark, root):
-    plan = _plan(jobs.review_sentiment(spark, f"{root}/sf0.01"))
+    plan = _plan(jobs.sentiment_labels(spark, f"{root}/sf0.01"))
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
 
 
 def test_cleaners_do_not_shuffle(spark, root):
     for job in (jobs.clean_business, jobs.clean_users, jobs.clean_attributes, jobs.split_hours):
         assert "Exchange" not in _plan(job(spark, f"{root}/sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, root):
+    """The tables with facts in many files, so that a shuffled key has several map outputs to split."""
+    folder = tempfile.mkdtemp(prefix="dinewise-test-")
+    t = Tables(spark, f"{root}/sf0.01")
+    for name in ["business", "reviews", "tips", "checkins", "sentiment_lexicon"]:
+        facts = getattr(t, name)
+        parts = 16 if name in ("reviews", "tips", "checkins") else 1
+        facts.repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+SKEWED = {
+    # No broadcasts, and partitions small enough for these tables to count as skewed.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.05",
+    "spark.sql.files.openCostInBytes": "128m",
+}
+
+
+@pytest.mark.parametrize("job", [
+    jobs.reviews_per_year, jobs.cuisine_rating_trend, jobs.rolling_rating, jobs.approx_distinct_reviewers,
+    jobs.rating_consistency, jobs.peak_checkin_slot, jobs.restaurant_sentiment, jobs.restaurant_performance,
+    jobs.sentiment_trend, jobs.tip_sentiment,
+], ids=lambda job: job.__name__)
+def test_a_popular_restaurant_is_split_over_tasks(spark, many_files, job):
+    before = {k: spark.conf.get(k, None) for k in SKEWED}
+    for k, v in SKEWED.items():
+        spark.conf.set(k, v)
+    try:
+        df = job(spark, many_files)
+        df.collect()
+        assert "skew=true" in _plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

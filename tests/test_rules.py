@@ -64,3 +64,34 @@ def test_trap_examples(spark):
         assert ids[c] not in rest, c
     for c in ["Cocktail Bars", "Barbeque"]:
         assert ids[c] in rest, c
+
+
+def test_rule_lists_hold_their_published_values():
+    assert "|".join(rules.RESTAURANT_KEYWORDS) == (
+        "Pizza|Restaurants|Diners|Coffee & Tea|Ice Cream|Juice Bars & Smoothies|Seafood|Barbeque|Donuts|Thai|bars|"
+        "Sushi Bars|Ramen|Taiwanese|Specialty Food|Vietnamese|Sandwiches|Vegetarian|Vegan|Tacos|"
+        "American (Traditional)|Dim Sum|Breweries|Wine & Spirits|Italian|Persian/Iranian|Cafes|Indian|Delis|"
+        "Canadian (New)|Soul Food|American (New)|Asian Fusion|Cheesesteaks|soup|Caterers|Breakfast & Brunch|"
+        "Lounges|Cocktail Bars|Champagne Bars|Mediterranean|Poutineries"
+    )
+    assert "|".join(rules.CUISINE_RULES) == (
+        "Italian|Mexican|Japanese|Indian|Chinese|American|Vegetarian|Korean|Vietnamese|Barbecue|Thai|Seafood|"
+        "Turkish|Indonesian|Swedish|Asian|Irish|Russian|Spanish|French|Fast Food"
+    )
+    renamed = {"Restaurant": "Restaurants", "Health": "Health & medical", "Food ": "Food", "Pet": "Pets"}
+    patterns = (
+        "Restaurant|Health|Shopping|Real Estate|Home Services|Financial Services|Bars|Food |Beauty & Spas|"
+        "Active Life|Arts & Entertainment|Automotive|Event Planning & Services|Security Systems|Education|"
+        "Hotels & Travel|Local Services|Mass Media|Pet|Religious Organizations|Professional Services|"
+        "Public Services & Government"
+    ).split("|")
+    assert rules.SECTOR_RULES == [(p, renamed.get(p, p)) for p in patterns]
+    assert " ".join(rules.KEPT_ATTRIBUTES) == (
+        "GoodForKids WheelchairAccessible BikeParking Alcohol HasTV NoiseLevel RestaurantsAttire "
+        "Music_background_music Music_no_music Music_live Ambience_romantic Ambience_classy Ambience_casual "
+        "RestaurantsGoodForGroups Caters WiFi RestaurantsReservations RestaurantsTakeOut HappyHour GoodForDancing "
+        "RestaurantsTableService OutdoorSeating RestaurantsDelivery BestNights_friday BestNights_sunday "
+        "BestNights_saturday GoodForMeal_dessert GoodForMeal_latenight GoodForMeal_lunch GoodForMeal_dinner "
+        "GoodForMeal_breakfast Smoking DriveThru DogsAllowed BusinessAcceptsBitcoin Open24Hours Corkage"
+    )
+    assert len(rules.ALL_ATTRIBUTES) == len(set(rules.ALL_ATTRIBUTES)) == 81
