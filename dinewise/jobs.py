@@ -209,7 +209,7 @@ def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_carry_forward(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return sentiment.sentiment_carry_forward(t.reviews, t.sentiment_lexicon)
+    return sentiment.sentiment_carry_forward(_texts(t), t.sentiment_lexicon)
 
 
 def sentiment_spot_check(spark: SparkSession, root: str) -> DataFrame:
@@ -418,11 +418,19 @@ def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.export_report_csv(spark, tables, f"{output_root(spark)}/report_csv")
 
 
-def reviews_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current-review table after merging the whole review feed."""
+def reviews_upsert(
+    spark: SparkSession, root: str, table: str | None = None, batch_id: str = "feed"
+) -> DataFrame:
+    """Merge the review feed into the current-review table and return the table.
+
+    ``table`` is the folder of a standing table, and ``batch_id`` names this
+    delivery in it; without ``table`` the feed starts a new one.
+    """
     from dinewise.operators import upsert
 
-    return upsert.latest_versions(Tables(spark, root).reviews)
+    table = table or f"{output_root(spark)}/current_reviews/{uuid.uuid4().hex}"
+    upsert.merge_into(Tables(spark, root).reviews, table, batch_id)
+    return upsert.read_current(spark, table)
 
 
 # ----------------------------------------------------------------- friendship graph
@@ -458,9 +466,13 @@ def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restaurant_geo_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Location clusters of the restaurants whose coordinates are known (not filled in)."""
     from dinewise.operators import learned
 
-    return learned.restaurant_geo_clusters(_cuisines(Tables(spark, root)), k)
+    t = Tables(spark, root)
+    places = t.business.select("business_id", "latitude", "longitude")
+    stars = _restaurants(t).select("business_id", "stars")
+    return learned.restaurant_geo_clusters(stars.join(places, "business_id"), k)
 
 
 def restaurant_recommendations(spark: SparkSession, root: str) -> DataFrame:

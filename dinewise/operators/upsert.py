@@ -6,9 +6,9 @@ remaining columns as final tie-breakers so the choice is total.  Taking a
 maximum is commutative and idempotent, so applying the feed in any split of
 batches, in any order, or twice, gives the same table.
 
-``merge_into`` keeps the table as Parquet partitioned by a hash bucket of
-review_id and rewrites only the buckets a batch touches (dynamic partition
-overwrite), so a small batch does not rewrite a large table.
+``merge_into`` adds one folder per batch and never touches earlier ones, so a
+failed write loses nothing and a small batch writes little.  ``compact``
+folds the batches of a table into a new folder when they have become many.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from dinewise.functions.dates import valid_timestamp
 from dinewise.operators.marts import REVIEW_COLUMNS
-from dinewise.session import ensure_checkpoint_dir
-
-BUCKET = "_bucket"
 
 
 def latest_versions(reviews: DataFrame) -> DataFrame:
@@ -38,39 +35,22 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
     )
 
 
-def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int"))
+def merge_into(batch: DataFrame, table: str, batch_id: int | str) -> None:
+    """Merge a batch of review rows into the current-review table at ``table``.
 
+    A batch applied again under its ``batch_id`` replaces its own rows only.
+    """
+    latest_versions(batch).write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
 
-def merge_into(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = 256) -> None:
-    """Merge a batch of review rows into the current-review table at ``table_path``.
 
-    Only the hash buckets present in the batch are read, merged and rewritten
-    (``buckets`` fixes the layout and must stay the same for a table).
-    The merged rows are checkpointed before the write so the table is never
-    read and overwritten by the same job.
-    """
-    ensure_checkpoint_dir(spark)
-    incoming = with_bucket(batch.select(*REVIEW_COLUMNS), buckets)
-    touched = incoming.select(BUCKET).distinct()
-    try:
-        # A semi-join on the partition column lets dynamic partition pruning
-        # skip the buckets the batch does not touch.
-        existing = spark.read.parquet(table_path).join(touched, BUCKET, "left_semi")
-        merged_input = existing.select(*REVIEW_COLUMNS, BUCKET).unionByName(incoming)
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        merged_input = incoming
-    merged = with_bucket(latest_versions(merged_input.drop(BUCKET)), buckets).checkpoint(eager=True)
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current reviews: the latest version in any batch, however late it arrived."""
+    return latest_versions(spark.read.parquet(table))
+
 
+def compact(spark: SparkSession, table: str, target: str) -> None:
+    """Write the current reviews of ``table`` as the first batch of a new table, ``target``.
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*REVIEW_COLUMNS)
+    The old table stays as it is; switch readers and writers once this returns.
+    """
+    read_current(spark, table).write.parquet(f"{target.rstrip('/')}/batch=base")

@@ -21,11 +21,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dinewise.functions.sqlexpr import ident
 from dinewise.operators import classify, clean, marts, reports, sentiment
 from dinewise.plans.sizing import spread
 from dinewise.session import output_root
-from dinewise.sources.tables import RAW_TABLES, Tables, with_row_key
+from dinewise.sources.files import import_csv_exports
+from dinewise.sources.tables import RAW_TABLES, Tables, table_path, with_row_key
 
 DEFAULT_DATABASE = "dinewise"
 
@@ -42,23 +45,33 @@ REPORT_TABLES = [
     "users_per_year", "review_restaurant_counts",
 ]
 
-
-def input_fingerprint(t: Tables, names=RAW_TABLES + ["sentiment_lexicon"]) -> str:
-    """Short digest of the input file names of the raw tables."""
-    h = hashlib.sha1()
-    for name in names:
-        for f in sorted(getattr(t, name).inputFiles()):
-            h.update(f.encode())
-    return h.hexdigest()[:16]
+# Tables that aggregate the restaurant review rows.
+REVIEW_TABLES = {"review_restaurant_counts", "rating_per_year", "elite_split"}
 
 
-def table_builders(t: Tables, labels: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """Builders of the fifteen tables from the raw tables and the label output."""
+def input_fingerprint(t: Tables, names=RAW_TABLES + ["sentiment_lexicon"]) -> str:
+    """Short digest of the paths, sizes and modification times of the raw tables' files."""
+    paths = [table_path(t.root, name) for name in names]
+    files = t.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    # Only the listing is read, not the files' content.
+    digest = files.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))
+    ).first()
+    return hashlib.sha1(str(tuple(digest)).encode()).hexdigest()[:16]
+
+
+def table_builders(
+    t: Tables, labels: Callable[[], DataFrame], reviews: Callable[[], DataFrame] | None = None
+) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the fifteen tables from the raw tables and the label output.
+
+    ``reviews`` gives restaurant review rows that are already stored; without
+    it each table that needs them joins them anew.
+    """
     rest = classify.restaurants(clean.clean_business(t.business))
     users = clean.clean_users(t.user_accounts)
 
-    def rr() -> DataFrame:
-        return marts.restaurant_reviews(rest, t.reviews)
+    rr = reviews or (lambda: marts.restaurant_reviews(rest, t.reviews))
 
     return {
         "business": lambda: clean.clean_business(t.business),
@@ -93,13 +106,21 @@ def _location_of(spark: SparkSession, qualified: str) -> str | None:
 
 
 def publish(spark: SparkSession, df: DataFrame, qualified: str, path: str) -> None:
-    """Write ``df`` to a fresh folder, then point the catalog table at it."""
+    """Write ``df`` to a fresh folder, then point the catalog table at it.
+
+    A table whose columns changed is registered anew; its files stay.
+    """
     df.write.mode("overwrite").parquet(path)
     if spark.catalog.tableExists(qualified):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(qualified)
-    else:
-        spark.catalog.createTable(qualified, path=path, source="parquet")
+        columns = [(c.name, c.dataType) for c in spark.catalog.listColumns(qualified)]
+        if columns == df.dtypes:
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(qualified)
+            return
+        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} has other columns and was not published by this job")
+        spark.sql(f"DROP TABLE {qualified}")
+    spark.catalog.createTable(qualified, path=path, source="parquet")
 
 
 def build_warehouse(
@@ -112,8 +133,9 @@ def build_warehouse(
 ) -> DataFrame:
     """Run the warehouse job over the raw tables in ``root``; return the manifest.
 
-    The review labels are scored once over all reviews and written as the
-    labelling job's output before the restaurant sentiment table joins them.
+    Two inputs of several tables are stored first: the labels of all reviews,
+    as the labelling job writes them, and the restaurant review rows without
+    their texts.
     """
     t = Tables(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -121,18 +143,14 @@ def build_warehouse(
     fingerprint = input_fingerprint(t)
     stamp = f"{fingerprint}-{int(time.time() * 1000)}"
 
-    labels_path = f"{location}/_review_labels/run={stamp}"
-    labels_written = []
+    stored: dict[str, DataFrame] = {}
 
-    def labels() -> DataFrame:
-        if not labels_written:
-            sentiment.review_sentiment(spread(with_row_key(t.reviews)), t.sentiment_lexicon).write.mode(
-                "overwrite"
-            ).parquet(labels_path)
-            labels_written.append(True)
-        return spark.read.parquet(labels_path)
+    def store(name: str, rows: DataFrame) -> None:
+        path = f"{location}/_{name}/run={stamp}"
+        rows.write.mode("overwrite").parquet(path)
+        stored[name] = spark.read.parquet(path)
 
-    builders = table_builders(t, labels)
+    builders = table_builders(t, lambda: stored["review_labels"], lambda: stored["restaurant_reviews"])
     todo = []
     for name in WAREHOUSE_TABLES:
         qualified = f"{database}.{name}"
@@ -142,7 +160,12 @@ def build_warehouse(
         todo.append(name)
 
     if "nlp_review" in todo:
-        labels()
+        store("review_labels", sentiment.review_sentiment(spread(with_row_key(t.reviews)), t.sentiment_lexicon))
+    if REVIEW_TABLES & set(todo):
+        restaurants = classify.restaurants(clean.clean_business(t.business))
+        store("restaurant_reviews", marts.restaurant_reviews(restaurants, t.reviews).select(
+            "business_id", "name", "user_id", "stars", "date"
+        ))
 
     def run(name: str) -> None:
         publish(spark, builders[name](), f"{database}.{name}", f"{location}/{name}/run={stamp}")
@@ -161,6 +184,29 @@ def warehouse_restart(
     return build_warehouse(spark, root, database, location, resume=True)
 
 
+def warehouse_from_csv(
+    spark: SparkSession, source_dir: str, lexicon: DataFrame,
+    database: str = DEFAULT_DATABASE, location: str | None = None,
+) -> DataFrame:
+    """Publish the fifteen tables from the seven raw CSV exports in ``source_dir``.
+
+    The exports are first turned into typed Parquet tables, which stay beside
+    the published ones.  Returns ``table_name, row_count, null_values``, the
+    last over all columns together.
+    """
+    location = (location or f"{output_root(spark)}/{database}_tables").rstrip("/")
+    root = f"{location}/raw_tables/{int(time.time() * 1000)}"
+    import_csv_exports(spark, source_dir, root)
+    lexicon.write.parquet(table_path(root, "sentiment_lexicon"))
+    build_warehouse(spark, root, database, location)
+    rows = []
+    for name in WAREHOUSE_TABLES:
+        table = spark.table(f"{database}.{name}")
+        nulls = " + ".join(f"count_if({ident(c)} IS NULL)" for c in table.columns)
+        rows.append((name, *table.selectExpr("count(1)", nulls).first()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, null_values bigint")
+
+
 def export_report_csv(
     spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
 ) -> DataFrame:

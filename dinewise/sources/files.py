@@ -10,6 +10,8 @@ that afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,8 @@ from pyspark.sql import types as T
 from dinewise import rules
 from dinewise.functions.dates import valid_timestamp_sql
 from dinewise.functions.sqlexpr import ident
-from dinewise.sources.tables import DATE_COLUMNS, RAW_TABLES, REQUIRED_KEYS, Tables
+from dinewise.plans.sizing import spread
+from dinewise.sources.tables import DATE_COLUMNS, RAW_TABLES, REQUIRED_KEYS, SCHEMAS, Tables, table_path
 
 CSV_OPTIONS = {
     "header": "true",
@@ -40,13 +43,27 @@ def scan_csv_quoted(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_csv_multiline(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Header CSV whose quoted fields may hold line breaks, bound to ``schema`` by name."""
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("enforceSchema", "false")
-        .schema(schema)
-        .csv(path)
-    )
+    return bind_columns(scan_csv_strings(spark, path), schema)
+
+
+def bind_columns(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from a table of texts, found by name and cast to their types.
+
+    Letter case does not matter and a hyphen counts as an underscore.  Text that
+    is no value of its type becomes null; whole numbers may be written ``3.0``.
+    A column that the table lacks is an error.
+    """
+    names = {c.lower().replace("-", "_"): ident(c) for c in texts.columns}
+    missing = [f.name for f in schema if f.name.lower() not in names]
+    if missing:
+        raise ValueError(f"columns missing from the header: {', '.join(missing)}")
+    typed = []
+    for f in schema:
+        value = names[f.name.lower()]
+        if isinstance(f.dataType, T.IntegerType):
+            value = f"try_cast({value} AS DOUBLE)"
+        typed.append(f"try_cast({value} AS {f.dataType.simpleString()}) AS {ident(f.name)}")
+    return texts.selectExpr(*typed)
 
 
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
@@ -152,49 +169,63 @@ def write_labels(labels: DataFrame, path: str) -> None:
     labels.select("review_id", "business_id", "response").write.parquet(path)
 
 
-# Raw export file names and the canonical landing names they map to.
-RAW_EXPORT_NAMES = {
+# Raw tables by the names of their CSV exports, in lower case.
+EXPORT_NAMES = {
     "business": "business",
-    "review": "review",
-    "user": "user",
-    "checkin": "checkin",
-    "tip": "tip",
-    "business_attributes": "attribute",
-    "business_attribute": "attribute",
-    "business_hours": "hours",
+    "review": "reviews",
+    "user": "user_accounts",
+    "checkin": "checkins",
+    "tip": "tips",
+    "business_attribute": "business_attributes",
+    "business_hours": "opening_hours",
 }
 
 
+def csv_exports(spark: SparkSession, source_dir: str, tables: Sequence[str] = RAW_TABLES) -> dict[str, str]:
+    """The CSV export of each of ``tables`` in ``source_dir``: a file or a folder of part files.
+
+    Names match :data:`EXPORT_NAMES` in any letter case.  The folder is listed
+    by Spark, so it may be in any store that Spark reads.  A missing export is
+    an error.
+    """
+    export = r"(?i)^(.*?/([^/]+)\.csv)(/.*)?$"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+    found = files.select(
+        F.lower(F.regexp_extract("path", export, 2)).alias("name"),
+        F.regexp_extract("path", export, 1).alias("path"),
+    ).where(F.col("name").isin(*EXPORT_NAMES)).distinct().collect()  # one row per export
+    paths = {EXPORT_NAMES[r["name"]]: r["path"] for r in found}
+    missing = [t for t in tables if t not in paths]
+    if missing:
+        raise FileNotFoundError(f"no CSV export in {source_dir} for: {', '.join(missing)}")
+    return {t: paths[t] for t in tables}
+
+
 def land_raw_csv(
-    spark: SparkSession, source_dir: str, landing: str, partitions: int | None = None,
-    names: dict[str, str] | None = None,
+    spark: SparkSession, source_dir: str, landing: str, tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
-    """Land raw CSV exports (``<source_dir>/<name>.csv``) as text-only Parquet.
+    """Land CSV exports as text-only Parquet under their canonical names.
 
     Quoted fields may hold line breaks, so a raw file cannot be split and is
-    read by one task.  Landing pays that once: the rows are redistributed over
-    ``partitions`` tasks (default: the session's parallelism) and written as
-    Parquet, which every later job reads in parallel.  File names are matched
-    case-insensitively; files that are absent are skipped.  Returns
-    ``table_name, row_count`` of the landed copies; a rerun replaces them.
+    read by one task.  Landing pays that once and spreads the rows, so every
+    later job reads them in parallel.  Returns ``table_name, row_count`` of the
+    landed copies; a rerun replaces them.
     """
-    import os
-
-    names = {k.lower(): v for k, v in (names or RAW_EXPORT_NAMES).items()}
-    n = partitions or spark.sparkContext.defaultParallelism
-    local = source_dir.removeprefix("file:")
-    found = {}
-    if os.path.isdir(local):
-        for entry in sorted(os.listdir(local)):
-            stem, ext = os.path.splitext(entry)
-            if ext.lower() == ".csv" and stem.lower() in names:
-                found[names[stem.lower()]] = f"{source_dir.rstrip('/')}/{entry}"
-    else:
-        for stem, target in names.items():
-            found[target] = f"{source_dir.rstrip('/')}/{stem}.csv"
-    rows = []
-    for target, path in found.items():
-        out = f"{landing.rstrip('/')}/{target}"
-        scan_csv_strings(spark, path).repartition(n).write.mode("overwrite").parquet(out)
-        rows.append((target, spark.read.parquet(out).count()))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    texts = {t: spread(scan_csv_strings(spark, p)) for t, p in csv_exports(spark, source_dir, tables).items()}
+    return stage_raw_tables(spark, texts, landing)
+
+
+def import_csv_exports(spark: SparkSession, source_dir: str, root: str) -> None:
+    """Turn the seven CSV exports into the typed raw tables that the jobs read from ``root``.
+
+    An unquoted empty field is null and a quoted one is empty text.
+    """
+    for table, path in csv_exports(spark, source_dir).items():
+        texts = (
+            spark.read.options(**CSV_OPTIONS)
+            .option("multiLine", "true")
+            .option("nullValue", READ_NULL_MARKER)
+            .option("emptyValue", "")
+            .csv(path)
+        )
+        spread(bind_columns(texts, SCHEMAS[table])).write.mode("overwrite").parquet(table_path(root, table))

@@ -75,7 +75,7 @@ def maintain_current_reviews(
     """Keep the latest version of each review; read it with ``read_current_reviews``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(upsert.latest_versions(batch), table, batch_id)
+        upsert.merge_into(batch, table, batch_id)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -83,7 +83,7 @@ def maintain_current_reviews(
 
 def read_current_reviews(spark: SparkSession, table: str) -> DataFrame:
     """The current reviews: the latest version in any micro-batch, however late it arrived."""
-    return upsert.latest_versions(spark.read.parquet(table))
+    return upsert.read_current(spark, table)
 
 
 def label_reviews(

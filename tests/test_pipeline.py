@@ -143,7 +143,45 @@ def test_reviews_upsert_matches_brute_force_and_batches(spark, root, scratch, fo
     # Applying the feed in three batches, then one batch again, gives the same table.
     parts = reviews.randomSplit([1.0, 1.0, 1.0], seed=7)
     table = f"{scratch}/current"
-    for part in parts + [parts[1]]:
-        upsert.merge_into(spark, part, table, buckets=8)
-    merged = {r.review_id: tuple(r) for r in upsert.read_current(spark, table).collect()}
-    assert merged == {k: tuple(v) for k, v in expected.items()}
+    for i, part in enumerate(parts + [parts[1]]):
+        upsert.merge_into(part, table, i)
+    upsert.merge_into(parts[2], table, 2)
+    upsert.compact(spark, table, f"{scratch}/compacted")
+    for folder in (table, f"{scratch}/compacted"):
+        merged = {r.review_id: tuple(r) for r in upsert.read_current(spark, folder).collect()}
+        assert merged == {k: tuple(v) for k, v in expected.items()}
+
+
+def test_warehouse_from_reordered_csv_equals_the_one_from_raw_tables(spark, root, scratch):
+    path = f"{root}/odd"
+    t = Tables(spark, path)
+    for name, table in [
+        ("Business", t.business), ("Review", t.reviews), ("User", t.user_accounts), ("Checkin", t.checkins),
+        ("Tip", t.tips), ("Business_attribute", t.business_attributes), ("Business_hours", t.opening_hours),
+    ]:
+        write_csv(table.select(*sorted(table.columns)), f"{scratch}/exports/{name}.csv")
+    report = warehouse.warehouse_from_csv(
+        spark, f"{scratch}/exports", t.sentiment_lexicon, "wh_csv", f"{scratch}/csv_tables"
+    )
+    warehouse.build_warehouse(spark, path, "wh_raw", f"{scratch}/raw_tables")
+    for r in report.collect():
+        ours, theirs = spark.table(f"wh_csv.{r.table_name}"), spark.table(f"wh_raw.{r.table_name}")
+        assert ours.dtypes == theirs.dtypes
+        rows = rows_of_spark(ours)
+        assert bag(rows) == bag(rows_of_spark(theirs)), r.table_name
+        assert (r.row_count, r.null_values) == (len(rows), sum(v is None for row in rows for v in row))
+
+
+def test_replaced_input_and_changed_columns_are_published(spark, root, scratch):
+    users = Tables(spark, f"{root}/odd").user_accounts
+    users.write.parquet(f"{scratch}/in/user_accounts.parquet")
+    t = Tables(spark, f"{scratch}/in")
+    before = warehouse.input_fingerprint(t, ["user_accounts"])
+    assert warehouse.input_fingerprint(t, ["user_accounts"]) == before
+    users.limit(3).write.mode("overwrite").parquet(f"{scratch}/in/user_accounts.parquet")
+    assert warehouse.input_fingerprint(t, ["user_accounts"]) != before
+    spark.sql("CREATE DATABASE IF NOT EXISTS wh_columns")
+    for i, df in enumerate([spark.range(2), spark.range(3), spark.range(4).selectExpr("id", "'x' AS extra")]):
+        warehouse.publish(spark, df, "wh_columns.t", f"{scratch}/t/run={i}")
+        assert spark.table("wh_columns.t").columns == df.columns
+        assert spark.table("wh_columns.t").count() == df.count()

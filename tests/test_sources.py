@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import types as T
 
 from dinewise.sources import catalog
@@ -74,13 +75,24 @@ def test_land_raw_csv_lands_every_row_as_text(spark, scratch):
     _write(f"{src}/notes.txt", "not a table")
     from dinewise.sources.files import land_raw_csv
 
-    out = {r.table_name: r.row_count for r in land_raw_csv(spark, src, f"{scratch}/land", 4).collect()}
+    tables = ["reviews", "opening_hours"]
+    out = {r.table_name: r.row_count for r in land_raw_csv(spark, src, f"{scratch}/land", tables).collect()}
     assert out == {"review": 3, "hours": 2}
     landed = spark.read.parquet(f"{scratch}/land/review")
     assert all(isinstance(f.dataType, T.StringType) for f in landed.schema.fields)
     assert landed.where("review_id = 'r1'").first().text == 'Great, really "great"\nsecond line'
-    again = {r.table_name: r.row_count for r in land_raw_csv(spark, src, f"{scratch}/land", 4).collect()}
+    again = {r.table_name: r.row_count for r in land_raw_csv(spark, src, f"{scratch}/land", tables).collect()}
     assert again == out
+    with pytest.raises(FileNotFoundError, match="user_accounts"):
+        land_raw_csv(spark, src, f"{scratch}/land")
+
+
+def test_multiline_scan_binds_reordered_headers(spark, scratch):
+    _write(f"{scratch}/t.csv", 'user_id,likes,text,business-id,date\nu1,3.0,"a\nb",b1,2019-01-01\n')
+    row = scan_csv_multiline(spark, f"{scratch}/t.csv", SCHEMAS["tips"]).first()
+    assert tuple(row) == ("a\nb", "2019-01-01", 3, "b1", "u1")
+    with pytest.raises(ValueError, match="stars"):
+        scan_csv_multiline(spark, f"{scratch}/t.csv", SCHEMAS["reviews"])
 
 
 def test_row_key_is_unique_and_stable(spark, root):
