@@ -433,6 +433,13 @@ def reviews_upsert(
     return upsert.read_current(spark, table)
 
 
+def review_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each review, to rerun reports as of a past date."""
+    from dinewise.operators import upsert
+
+    return upsert.version_history(Tables(spark, root).reviews)
+
+
 # ----------------------------------------------------------------- friendship graph
 def friend_graph_components(spark: SparkSession, root: str) -> DataFrame:
     from dinewise.operators import graph

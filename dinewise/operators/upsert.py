@@ -13,7 +13,7 @@ folds the batches of a table into a new folder when they have become many.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dinewise.functions.dates import valid_timestamp
@@ -35,6 +35,29 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
     )
 
 
+def version_history(reviews: DataFrame) -> DataFrame:
+    """Every version of each review with the period in which it was current.
+
+    Rows of one review that agree in date, stars and text are one version.
+    Versions are numbered from 1 in the order that ``latest_versions`` ranks
+    them, so the last one is current.  ``valid_from`` is null where the date is
+    null or invalid, and ``valid_to`` is the start of the next version.
+    """
+    versions = reviews.select(
+        "review_id", valid_timestamp("date").alias("ts"), "stars", "text"
+    ).distinct()
+    order = Window.partitionBy("review_id").orderBy(*[F.asc_nulls_first(c) for c in ("ts", "stars", "text")])
+    return versions.select(
+        "review_id",
+        F.row_number().over(order).alias("version"),
+        "stars",
+        "text",
+        F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("valid_from"),
+        F.date_format(F.lead("ts").over(order), "yyyy-MM-dd HH:mm:ss").alias("valid_to"),
+        F.lead(F.lit(False), 1, True).over(order).alias("is_current"),
+    )
+
+
 def merge_into(batch: DataFrame, table: str, batch_id: int | str) -> None:
     """Merge a batch of review rows into the current-review table at ``table``.
 

@@ -78,6 +78,15 @@ SELECT review_id, user_id, business_id, stars, date, text, useful, funny, cool F
 WHERE rn = 1
 """
 
+REVIEW_HISTORY = f"""
+SELECT review_id, CAST(row_number() OVER w AS INTEGER) AS version, stars, text,
+       strftime(ts, '%Y-%m-%d %H:%M:%S') AS valid_from,
+       strftime(lead(ts) OVER w, '%Y-%m-%d %H:%M:%S') AS valid_to,
+       row_number() OVER w = count(*) OVER (PARTITION BY review_id) AS is_current
+FROM (SELECT DISTINCT review_id, {valid_ts('date')} AS ts, stars, text FROM reviews) v
+WINDOW w AS (PARTITION BY review_id ORDER BY ts NULLS FIRST, stars NULLS FIRST, text NULLS FIRST)
+"""
+
 REVIEW_ROWS = """
 SELECT review_id, user_id, business_id, stars, date, text, useful, funny, cool FROM reviews
 """

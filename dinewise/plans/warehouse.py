@@ -106,11 +106,16 @@ def _location_of(spark: SparkSession, qualified: str) -> str | None:
 
 
 def publish(spark: SparkSession, df: DataFrame, qualified: str, path: str) -> None:
-    """Write ``df`` to a fresh folder, then point the catalog table at it.
+    """Write ``df`` to a fresh folder, then point the catalog table at it."""
+    df.write.mode("overwrite").parquet(path)
+    switch_table(spark, df, qualified, path)
+
+
+def switch_table(spark: SparkSession, df: DataFrame, qualified: str, path: str) -> None:
+    """Point the catalog table at ``path``, where the rows of ``df`` are written.
 
     A table whose columns changed is registered anew; its files stay.
     """
-    df.write.mode("overwrite").parquet(path)
     if spark.catalog.tableExists(qualified):
         columns = [(c.name, c.dataType) for c in spark.catalog.listColumns(qualified)]
         if columns == df.dtypes:
@@ -130,6 +135,7 @@ def build_warehouse(
     location: str | None = None,
     resume: bool = False,
     parallel: int = 4,
+    publisher: Callable[[SparkSession, DataFrame, str, str], None] = publish,
 ) -> DataFrame:
     """Run the warehouse job over the raw tables in ``root``; return the manifest.
 
@@ -168,7 +174,7 @@ def build_warehouse(
         ))
 
     def run(name: str) -> None:
-        publish(spark, builders[name](), f"{database}.{name}", f"{location}/{name}/run={stamp}")
+        publisher(spark, builders[name](), f"{database}.{name}", f"{location}/{name}/run={stamp}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(run, todo))
@@ -184,6 +190,41 @@ def warehouse_restart(
     return build_warehouse(spark, root, database, location, resume=True)
 
 
+def row_changes(old: DataFrame, new: DataFrame) -> tuple[int, int]:
+    """Rows that only ``new`` and only ``old`` has; repeated rows count each time."""
+    sides = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+    net = sides.groupBy(*old.columns).agg(F.sum("_side").alias("_net"))
+    added, removed = net.selectExpr(
+        "coalesce(sum(greatest(_net, 0)), 0)", "coalesce(sum(greatest(-_net, 0)), 0)"
+    ).first()
+    return added, removed
+
+
+def warehouse_refresh(
+    spark: SparkSession, root: str, database: str = DEFAULT_DATABASE, location: str | None = None
+) -> DataFrame:
+    """Bring the published tables up to date with ``root``; report the changes of each.
+
+    Every table is computed from the inputs as they are now and compared with
+    its published rows.  Tables without changes stay as they are; the others
+    switch whole.  Repeating a refresh, also one that broke off, ends with the
+    same tables and reports what was still to change.
+    """
+    changes: dict[str, tuple[int, int]] = {}
+
+    def publish_changes(spark: SparkSession, df: DataFrame, qualified: str, path: str) -> None:
+        df.write.mode("overwrite").parquet(path)
+        changes[qualified] = row_changes(spark.table(qualified), spark.read.parquet(path))
+        if any(changes[qualified]):
+            switch_table(spark, df, qualified, path)
+
+    counts = build_warehouse(spark, root, database, location, publisher=publish_changes).collect()
+    return spark.createDataFrame(
+        [(name, n, *changes[f"{database}.{name}"]) for name, n in counts],
+        "table_name string, row_count bigint, rows_added bigint, rows_removed bigint",
+    )
+
+
 def warehouse_from_csv(
     spark: SparkSession, source_dir: str, lexicon: DataFrame,
     database: str = DEFAULT_DATABASE, location: str | None = None,

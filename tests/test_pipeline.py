@@ -185,3 +185,24 @@ def test_replaced_input_and_changed_columns_are_published(spark, root, scratch):
         warehouse.publish(spark, df, "wh_columns.t", f"{scratch}/t/run={i}")
         assert spark.table("wh_columns.t").columns == df.columns
         assert spark.table("wh_columns.t").count() == df.count()
+
+
+def test_refresh_publishes_late_rows_and_reports_them(spark, root, scratch):
+    t = Tables(spark, f"{root}/odd")
+    for name in [*RAW_TABLES, "sentiment_lexicon"]:
+        rows = getattr(t, name)
+        if name in ("reviews", "tips"):
+            rows = rows.where("date < '2018' OR date IS NULL")
+        rows.write.parquet(f"{scratch}/before/{name}.parquet")
+    old = _manifest(warehouse.build_warehouse(spark, f"{scratch}/before", "wh_refresh", f"{scratch}/t"))
+    kept = warehouse._location_of(spark, "wh_refresh.business")
+    report = warehouse.warehouse_refresh(spark, f"{root}/odd", "wh_refresh", f"{scratch}/t").collect()
+    assert warehouse._location_of(spark, "wh_refresh.business") == kept
+    warehouse.build_warehouse(spark, f"{root}/odd", "wh_whole", f"{scratch}/whole")
+    for r in report:
+        assert old[r.table_name] + r.rows_added - r.rows_removed == r.row_count
+        assert bag(rows_of_spark(spark.table(f"wh_refresh.{r.table_name}"))) == bag(
+            rows_of_spark(spark.table(f"wh_whole.{r.table_name}"))), r.table_name
+    assert {r.table_name for r in report if r.rows_added} >= {"tip_restaurant", "nlp_review", "elite_split"}
+    again = warehouse.warehouse_refresh(spark, f"{root}/odd", "wh_refresh", f"{scratch}/t").collect()
+    assert not any(r.rows_added or r.rows_removed for r in again)

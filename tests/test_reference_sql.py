@@ -77,6 +77,7 @@ CASES = {
     "sentiment_trend": (jobs.sentiment_trend, AN.SENTIMENT_TREND),
     "duplicate_review_texts": (jobs.duplicate_review_texts, AN.DUPLICATE_REVIEW_TEXTS),
     "reviews_upsert": (jobs.reviews_upsert, P.CURRENT_REVIEWS),
+    "review_history": (jobs.review_history, P.REVIEW_HISTORY),
     "rating_consistency": (jobs.rating_consistency, AN.RATING_CONSISTENCY),
     "open_status_by_city": (jobs.open_status_by_city, AN.OPEN_STATUS_BY_CITY),
     "tips_per_year": (jobs.tips_per_year, AN.TIPS_PER_YEAR),
