@@ -152,8 +152,12 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (``doc_id, text, lang``) that have a language, with all their columns.
 
-    Texts without any letter are the ones that go.
+    Texts without any letter are the ones that go, also where ``lang`` names no
+    language to learn from.
     """
-    sample = labelled_sample(docs.select("doc_id", "text", "lang"), "lang", "doc_id", TRAIN_DOCUMENTS)
+    labelled = docs.select("doc_id", "text", "lang").where(F.col("lang") != UNKNOWN)
+    profiles = learn_profiles(labelled_sample(labelled, "lang", "doc_id", TRAIN_DOCUMENTS))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     lang, score = unused_name(docs, "lang_pred"), unused_name(docs, "score")
-    return identified(docs, learn_profiles(sample), lang, score).where(F.col(lang) != UNKNOWN).drop(lang, score)
+    return identified(docs, profiles, lang, score).where(F.col(lang) != UNKNOWN).drop(lang, score)

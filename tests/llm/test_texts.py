@@ -59,6 +59,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert language_profiles.predicted_languages(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_stay_where_no_language_is_known(spark, label):
+    rows = [(1, "the cat", label), (2, None, label), (3, "12 !?", label), (4, "Ελλάδα 7", label)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language_profiles.in_known_language(docs).collect()) == [1, 4]
+
+
 def test_quality_of_held_out_documents(spark, root):
     docs, labels = (spark.read.parquet(f"{root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     rows = boosted_quality.quality_scores(docs, labels).join(labels, "doc_id").where("held_out").collect()
