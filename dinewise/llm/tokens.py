@@ -39,8 +39,9 @@ class WordEncoder:
 
     ``split`` turns an Arrow text column into lists of words; ``encode_words``
     gives the token ids of each of a list of words, as little-endian unsigned
-    32-bit integers.  Punctuation in ``tails`` after a letter is a word of its
-    own where the vocabulary never joins the two.
+    32-bit integers.  Punctuation in ``tails`` at the end of a word is a word of
+    its own after characters for which ``parts_after`` is true: those that the
+    vocabulary never joins with it.
     """
 
     def __init__(
@@ -48,8 +49,10 @@ class WordEncoder:
         split: Callable[[pa.Array], pa.ListArray],
         encode_words: Callable[[list[str]], Iterable[bytes]],
         tails: str = "",
+        parts_after: Callable[[str], bool] = str.isalpha,
     ):
         self._split, self._encode_words, self._tails = split, encode_words, tails
+        self._parts_after = lru_cache(maxsize=None)(parts_after)
         self._known: dict[str, bytes] = {}
 
     def _distinct_ids(self, words: pa.Array) -> list[bytes]:
@@ -57,8 +60,8 @@ class WordEncoder:
         if not self._tails:
             return self._word_ids(whole)
         stems = pc.utf8_rtrim(words, characters=self._tails)
-        # Lower case turns a dotted capital I into a letter and an accent that stays with the punctuation.
-        apart = pc.and_not(pc.utf8_is_alpha(pc.utf8_slice_codeunits(stems, -1, None)), pc.ends_with(stems, "\u0130"))
+        last = pc.utf8_slice_codeunits(stems, -1, None).dictionary_encode()
+        apart = pa.array(map(self._parts_after, last.dictionary.to_pylist()), pa.bool_()).take(last.indices)
         stems = pc.if_else(apart, stems, words).to_pylist()
         ends = [word[len(stem) :] for word, stem in zip(whole, stems, strict=True)]
         return [a + b for a, b in zip(self._word_ids(stems), self._word_ids(ends), strict=True)]
@@ -131,7 +134,12 @@ def word_encoder(path: str) -> WordEncoder:
         for word in words:
             yield next(found) if word.isalpha() else _packed(next(rest).ids)
 
-    return WordEncoder(pc.ascii_split_whitespace, encode_words, tails=".,;:!?|#$%&*")
+    def parts_after(character: str) -> bool:
+        # Normalisation turns some letters into a letter and a mark, which stays with the punctuation.
+        whole, *parts = (tokenizer.encode(x, add_special_tokens=False).ids for x in (character + ",", character, ","))
+        return character.isalpha() and whole == sum(parts, [])
+
+    return WordEncoder(pc.ascii_split_whitespace, encode_words, tails=".,;:!?|#$%&*", parts_after=parts_after)
 
 
 def checksum(ids: np.ndarray) -> int:

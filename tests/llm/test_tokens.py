@@ -39,6 +39,16 @@ def test_words_give_the_ids_of_whole_texts():
     assert ids.tolist() == np.concatenate(expected).tolist()
 
 
+def test_punctuation_after_every_letter():
+    letters = [chr(p) for p in range(0x110000) if chr(p).isalpha()]
+    words = [f"x{letter}{end}" for letter in letters for end in (",", "")]
+    ids, counts = word_encoder(tokenizer_path()).encode(pa.array(words))
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    expected = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    wrong = [w for w, a, b in zip(words, np.split(ids, np.cumsum(counts)[:-1]), expected, strict=True) if a.tolist() != b]
+    assert not wrong
+
+
 def test_packed_pieces_give_the_documents_back(spark):
     docs, ids = _docs(spark), _ids(packing.END_ID)
     placed = packing.packed(docs)
