@@ -7,12 +7,17 @@ Method
        order, so each is compared with its neighbours in a window, in blocks of
        matrix products.  Verified pairs are joined within a task into groups,
        which leave it as one edge per vector.
-    3. Edges of all passes are united into components.
-    4. Every link lies inside a component, so links are counted there exactly,
+    3. Where many vectors point roughly the same way, a window reaches less far.
+       Each pass therefore also says how likely it was to find a pair at the
+       threshold for each vector.  Vectors for which all passes together were
+       not likely enough are compared with each other in full, block by block.
+    4. All edges are united into components.
+    5. Every link lies inside a component, so links are counted there exactly,
        block against block; no pair leaves a task.
 
-    The number of passes follows from the number of vectors, so that a pair at
-    the threshold is missed by all passes with a probability below ``MISS``.
+    The number of passes follows from the number of vectors.  A pair at the
+    threshold is missed with a probability below ``MISS``, however the vectors
+    are spread.
 """
 
 from __future__ import annotations
@@ -35,15 +40,20 @@ BLOCK = 2048
 _PLANES = 62
 
 
+def _same_side(threshold: float) -> float:
+    """The probability that two vectors at the threshold lie on the same side of a random plane."""
+    return 1 - math.acos(threshold) / math.pi
+
+
 def passes_needed(vectors: int, threshold: float) -> int:
-    """Passes after which a pair at the threshold is missed with a probability below ``MISS``.
+    """Passes after which a pair of evenly spread vectors at the threshold is missed with a probability below ``MISS``.
 
     A window reaches over the vectors that agree on about log2(vectors / window)
     sides; two vectors lie on the same side of a plane with probability
     1 - angle / pi.
     """
     depth = max(0.0, math.log2(max(vectors, 1) / WINDOW)) + 1
-    meet = (1 - math.acos(threshold) / math.pi) ** depth
+    meet = _same_side(threshold) ** depth
     return math.ceil(math.log(MISS) / math.log(1 - min(meet, 0.999)))
 
 
@@ -79,7 +89,7 @@ def _keys(classes: DataFrame, passes: int) -> DataFrame:
     return classes.select("id", "vector").mapInArrow(run, "pass int, side long, id long, vector array<float>")
 
 
-def _groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def linked_groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The first row that each of ``size`` rows is linked to, directly or not, by the pairs ``a, b``."""
     low = np.arange(size)
     while True:
@@ -93,8 +103,26 @@ def _groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low = new
 
 
+def _log_misses(turn: np.ndarray, side: np.ndarray, threshold: float) -> np.ndarray:
+    """For each sorted row, the logarithm of the probability that its pass misses a pair at the threshold.
+
+    A pair is met if it agrees on more sides than the row does with the nearest
+    rows that it is not compared with.  What lies beyond the given rows is
+    taken to be like the outermost of them.
+    """
+    start = np.arange(len(side)) // WINDOW * WINDOW
+    depth = np.zeros(len(side))
+    for other in (np.maximum(start - WINDOW - 1, 0), np.minimum(start + 2 * WINDOW, len(side) - 1)):
+        agreed = _PLANES + 1 - np.frexp((side ^ side[other]).astype(np.float64))[1]
+        depth = np.maximum(depth, np.where(turn == turn[other], agreed, 0))
+    return np.log1p(-np.minimum(_same_side(threshold) ** depth, 0.999))
+
+
 def _window_edges(keys: DataFrame, threshold: float) -> DataFrame:
-    """``src, dst`` for vectors that neighbours within the window tie together."""
+    """``src, dst, log_miss`` for each vector in each pass.
+
+    ``dst`` is a vector that neighbours within the window tie it to, if any.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -109,13 +137,42 @@ def _window_edges(keys: DataFrame, threshold: float) -> DataFrame:
                     b.append(y + start)
                 a, b = np.concatenate(a), np.concatenate(b)
                 same = turn[a] == turn[b]
-                low = _groups(len(unit), a[same], b[same])
-                tied = low != np.arange(len(unit))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[low[tied]])], names=["src", "dst"])
+                low = linked_groups(len(unit), a[same], b[same])
+                ends = pa.array(ids[low], mask=low == np.arange(len(unit)))
+                misses = pa.array(_log_misses(turn, batch.column("side").to_numpy(), threshold))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), ends, misses], names=["src", "dst", "log_miss"])
 
     length = F.size("vector")
     ordered = keys.repartitionByRange(length, "pass", "side", "id").sortWithinPartitions(length, "pass", "side", "id")
-    return ordered.mapInArrow(run, "src long, dst long").distinct()
+    return ordered.mapInArrow(run, "src long, dst long, log_miss double")
+
+
+def _crowd_edges(crowd: DataFrame, threshold: float) -> DataFrame:
+    """``src, dst`` that tie together all linked vectors of ``crowd`` (``id, vector, component``).
+
+    Every two blocks meet in one row.  Vectors already in one component need
+    no further edge.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for met in whole.column("met"):
+                for batch in _by_length(pa.RecordBatch.from_struct_array(met.values), "vector"):
+                    unit, ids = _matrix(batch.column("vector")), batch.column("id").to_numpy()
+                    component, block = batch.column("component").to_numpy(), batch.column("block").to_numpy()
+                    x, y = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+                    a, b = np.nonzero((unit[x] @ unit[y].T >= threshold) & (component[x, None] != component[y]))
+                    low = linked_groups(len(ids), x[a], y[b])
+                    tied = low != np.arange(len(ids))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[low[tied]])], names=["src", "dst"])
+
+    blocks = math.ceil(crowd.count() / BLOCK)
+    dealt = crowd.withColumn("block", F.expr(f"pmod(xxhash64(id), {blocks})"))
+    dealt = dealt.withColumn("other", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
+    met = dealt.groupBy(F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).agg(
+        F.collect_list(F.struct("id", "vector", "component", "block")).alias("met")
+    )
+    return met.select("met").mapInArrow(run, "src long, dst long")
 
 
 def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
@@ -164,8 +221,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     classes = rows.where("vector IS NOT NULL").groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")
     ).checkpoint(eager=True)
-    edges = _window_edges(_keys(classes, passes_needed(classes.count(), threshold)), threshold)
-    roots = component_roots(edges)
+    found = _window_edges(_keys(classes, passes_needed(classes.count(), threshold)), threshold).checkpoint(eager=True)
+    roots = component_roots(found.where("dst IS NOT NULL").select("src", "dst").distinct())
+    missed = found.groupBy(F.col("src").alias("id")).agg(F.sum("log_miss").alias("log_miss"))
+    missed = missed.where(F.col("log_miss") > math.log(MISS)).select("id")
+    crowd = classes.join(missed, "id").join(roots, "id", "left")
+    crowd = crowd.selectExpr("id", "vector", "coalesce(component_id, id) AS component").checkpoint(eager=True)
+    if not crowd.isEmpty():
+        edges = _crowd_edges(crowd, threshold).unionByName(roots.selectExpr("id AS src", "component_id AS dst"))
+        roots = component_roots(edges.distinct())
     roots = roots.unionByName(roots.selectExpr("component_id AS id", "component_id").distinct())
     linked = classes.join(roots, "id").withColumnRenamed("component_id", "component").checkpoint(eager=True)
     counts = _link_counts(linked, threshold)

@@ -126,3 +126,24 @@ def test_vector_links_match_brute_force(spark):
     links = [(i + 100, j + 100) for i, a in enumerate(rows) for j, b in enumerate(rows) if i < j and cosine(a, b)]
     roots = _smallest_reachable(got, links)
     assert got == {i: (sum(i in link for link in links), roots[i]) for i in got}
+
+
+def test_vector_links_in_a_crowd(spark):
+    draw = np.random.default_rng(4)
+
+    def directions(count):
+        rows = draw.standard_normal((count, 64))
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    # Vectors with a mean cosine of 0.8, the first 500 of them with a partner at about 0.91.
+    own = directions(12_000)
+    partners = 0.55 * own[:500] + np.sqrt(1 - 0.55**2) * directions(500)
+    rows = np.sqrt(0.8) * directions(1) + np.sqrt(0.2) * np.concatenate([own, partners])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    unit = unit.astype(np.float32)
+    exact = unit.astype(np.float64) / np.linalg.norm(unit.astype(np.float64), axis=1, keepdims=True)
+    links = [(int(a), int(b)) for a, b in np.argwhere(np.triu(exact @ exact.T >= 0.9, 1))]
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(unit)], "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.component_id for r in projection_passes.near_duplicate_vectors(table).collect()}
+    expected = _smallest_reachable(got, links)
+    assert sum(got[i] != expected[i] for i in got) <= 2 * projection_passes.MISS * len(links)
