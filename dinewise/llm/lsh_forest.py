@@ -14,9 +14,8 @@ Method
     4. Second pass: in every region that still holds several components, each
        document outside the region's main component is compared with all
        members of other components; large components are compared as a whole,
-       block by block, without making pairs.  Where a region holds too many
-       separate documents for that, it is divided by the next values of the
-       path, until it is small enough or the path ends.
+       block by block, without making pairs.  So are regions with very many
+       separate documents, such as those that share a template.
     5. Pairs whose 512-bit sketches are too different are left out; the others
        are confirmed by the exact Jaccard similarity of their full sets.
 
@@ -33,13 +32,13 @@ Scale
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinewise.llm.projection_passes import linked_groups
 from dinewise.llm.shingles import mix, shingle_sets, text_slices
 from dinewise.operators.graph import component_roots
 from dinewise.plans.sizing import bounded_broadcast
@@ -47,9 +46,11 @@ from dinewise.session import ensure_checkpoint_dir
 
 TREES = 16
 DEPTH = 8
-REGION_DEPTHS = (4, 6, 8)
-#: Comparisons within one region up to which it is not divided further.
+REGION_DEPTH = 4
+#: Comparisons within one region up to which they are made as pairs of rows; beyond that, in blocks.
 REGION_COMPARISONS = 4_000_000
+#: Documents of such a region that are compared as one block.
+REGION_BLOCK = 1024
 #: Further members from which a component is compared as a whole, in blocks of so many documents.
 LARGE, BLOCK = 64, 256
 #: Ids of documents in candidate pairs that may be broadcast (16 bytes each).
@@ -59,7 +60,7 @@ ESTIMATE_SLACK = 0.14
 _SKETCH_WORDS = 8
 _SEEDS = mix(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1, 1)
 _SKETCH_TYPE = (
-    "id long, n_shingles long, set_key binary, regions array<array<long>>, paths array<long>, sketch array<long>"
+    "id long, n_shingles long, set_key binary, regions array<long>, paths array<long>, sketch array<long>"
 )
 
 
@@ -74,20 +75,18 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _tree_columns(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Region keys (rows, trees, depths), paths (rows, trees) and sketches (rows, words) of signatures."""
+    """Region keys (rows, trees), paths (rows, trees) and sketches (rows, words) of signatures."""
     values = signatures.reshape(-1, TREES, DEPTH).astype(np.uint64)
-    keys, running = [], np.broadcast_to(np.arange(TREES, dtype=np.uint64), values.shape[:2])
-    for depth in range(DEPTH):
-        running = mix(running * np.uint64(0x9E3779B97F4A7C15) + values[:, :, depth] + np.uint64(1))
-        if depth + 1 in REGION_DEPTHS:
-            keys.append(running)
+    keys = np.broadcast_to(np.arange(TREES, dtype=np.uint64), values.shape[:2])
+    for depth in range(REGION_DEPTH):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, depth] + np.uint64(1))
     path = np.zeros(values.shape[:2], np.uint64)
-    for depth in range(REGION_DEPTHS[0], DEPTH):
+    for depth in range(REGION_DEPTH, DEPTH):
         path = (path << np.uint64(16)) | (values[:, :, depth] & np.uint64(0xFFFF))
     nibbles = (mix(signatures.astype(np.uint64)) & np.uint64(15)).reshape(-1, _SKETCH_WORDS, 16)
     shifts = np.arange(0, 64, 4, dtype=np.uint64)
     sketch = np.bitwise_or.reduce(nibbles << shifts, axis=2)
-    return np.stack(keys, axis=2), path, sketch
+    return keys, path, sketch
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -148,58 +147,58 @@ def _neighbours(trees: DataFrame) -> DataFrame:
             last = rows[:, -1:]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
-    ordered = trees.selectExpr("regions[0] AS region", "path", "id").repartitionByRange("region", "path", "id")
+    ordered = trees.repartitionByRange("region", "path", "id")
     return ordered.sortWithinPartitions("region", "path", "id").mapInArrow(run, "a long, b long").where("a < b")
 
 
+def _most_apart(threshold: float) -> int:
+    """The bits in which the sketches of two documents with a similarity of ``threshold`` may differ."""
+    return int(64 * _SKETCH_WORDS * (1 - threshold + ESTIMATE_SLACK) / 2)
+
+
 def _estimate(threshold: float) -> str:
     """SQL condition: the sketches ``x`` and ``y`` allow a similarity of ``threshold``."""
-    bits = 64 * _SKETCH_WORDS
     apart = " + ".join(f"bit_count(x[{i}] ^ y[{i}])" for i in range(_SKETCH_WORDS))
-    return f"{apart} <= {int(bits * (1 - threshold + ESTIMATE_SLACK) / 2)}"
+    return f"{apart} <= {_most_apart(threshold)}"
 
 
-def _separate(trees: DataFrame, roots: DataFrame, sketch: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _separate(
+    trees: DataFrame, roots: DataFrame, sketch: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What is left to compare: documents that share a region, but belong to different components.
 
-    Returns pairs ``a, b`` with similar sketches, and ``id, component`` for
+    Returns pairs ``a, b`` with similar sketches; ``id, component`` for
     documents that met a large component, whose members would make too many
-    pairs.
+    pairs; and ``region, id, component`` for the other documents of regions
+    that would make too many.
     """
     sizes = roots.groupBy("component_id").agg((F.count(F.lit(1)) >= LARGE).alias("large"))
     labels = roots.join(sizes, "component_id")
     labels = labels.unionByName(sizes.selectExpr("component_id", "component_id AS id", "large")).checkpoint(eager=True)
-    todo, pairs, meetings = trees, [], []
-    for level in range(len(REGION_DEPTHS)):
-        rows = todo.select(F.col("regions")[level].alias("region"), "id").join(labels, "id", "left").selectExpr(
-            "region", "id", "coalesce(component_id, id) AS component", "coalesce(large, false) AS large"
-        )
-        parts = rows.groupBy("region", "component", "large").agg(F.count(F.lit(1)).alias("n"))
-        last = level == len(REGION_DEPTHS) - 1
-        regions = parts.groupBy("region").agg(
-            F.max_by("component", F.struct("n", "component")).alias("main"),
-            F.sum("n").alias("members"), F.max("n").alias("largest"),
-        ).where("members > largest").withColumn(
-            "small", F.expr(f"(members - largest) * members <= {REGION_COMPARISONS}") | F.lit(last)
-        ).checkpoint(eager=True)
-        near = rows.join(regions.where("small").select("region", "main"), "region").checkpoint(eager=True)
-        others = near.where("large").selectExpr("region", "component AS other").distinct()
-        meetings.append(
-            near.join(others, "region").where("component != other AND (NOT large OR component < other)")
-            .selectExpr("id", "other AS component")
-        )
-        near = near.where("NOT large").select("region", "id", "component", "main").join(sketch, "id")
-        x = near.where("component != main").selectExpr("region", "id AS a", "component AS ca", "sketch AS x")
-        y = near.selectExpr("region", "id AS b", "component AS cb", "main", "sketch AS y")
-        pairs.append(
-            x.join(y, "region").where(f"ca != cb AND (cb = main OR a < b) AND {_estimate(threshold)}")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        )
-        divided = regions.where("NOT small").select("region")
-        if divided.isEmpty():
-            break
-        todo = todo.join(divided, F.col("regions")[level] == F.col("region"), "left_semi")
-    return tuple(reduce(DataFrame.unionByName, found).distinct().checkpoint(eager=True) for found in (pairs, meetings))
+    rows = trees.select("region", "id").join(labels, "id", "left").selectExpr(
+        "region", "id", "coalesce(component_id, id) AS component", "coalesce(large, false) AS large"
+    )
+    parts = rows.groupBy("region", "component", "large").agg(F.count(F.lit(1)).alias("n"))
+    regions = parts.groupBy("region").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.sum("n").alias("members"), F.max("n").alias("largest"),
+        F.sum(F.expr("IF(large, 0, n)")).alias("single"),
+        F.max(F.expr("IF(large, 0, n)")).alias("most"),
+    ).where("members > largest").withColumn("crowded", F.expr(f"(single - most) * single > {REGION_COMPARISONS}"))
+    near = rows.join(regions.select("region", "main", "crowded"), "region").checkpoint(eager=True)
+    others = near.where("large").selectExpr("region", "component AS other").distinct()
+    meetings = near.join(others, "region").where("component != other AND (NOT large OR component < other)")
+    near = near.where("NOT large")
+    crowds = near.where("crowded").select("region", "id", "component")
+    near = near.where("NOT crowded").select("region", "id", "component", "main").join(sketch, "id")
+    x = near.where("component != main").selectExpr("region", "id AS a", "component AS ca", "sketch AS x")
+    y = near.selectExpr("region", "id AS b", "component AS cb", "main", "sketch AS y")
+    pairs = x.join(y, "region").where(f"ca != cb AND (cb = main OR a < b) AND {_estimate(threshold)}")
+    return (
+        pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct().checkpoint(eager=True),
+        meetings.selectExpr("id", "other AS component").distinct().checkpoint(eager=True),
+        crowds,
+    )
 
 
 def _shingle_rows(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -221,7 +220,7 @@ def _shingle_rows(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return wanted.mapInArrow(run, "id long, members array<long>").checkpoint(eager=True)
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: float) -> DataFrame:
     """The pairs ``src, dst`` whose full shingle sets have a Jaccard similarity of ``percent`` % or more."""
     sets = _shingle_rows(docs, pairs.selectExpr("explode(array(a, b)) AS id"), size)
     both = pairs.join(sets.selectExpr("id AS a", "members AS x"), "a").join(sets.selectExpr("id AS b", "members AS y"), "b")
@@ -246,7 +245,7 @@ def common_members(left: list[np.ndarray], right: list[np.ndarray], width: int =
     return found.astype(np.int64)
 
 
-def _component_links(docs: DataFrame, meetings: DataFrame, roots: DataFrame, size: int, percent: int) -> DataFrame:
+def _component_links(docs: DataFrame, meetings: DataFrame, roots: DataFrame, size: int, percent: float) -> DataFrame:
     """``src, dst``: a link of each document in ``meetings`` with members of the component it met, where there is any.
 
     Both sides are compared in blocks with full sets; a document leaves a task
@@ -279,7 +278,45 @@ def _component_links(docs: DataFrame, meetings: DataFrame, roots: DataFrame, siz
     return pairs.select("x", "y").mapInArrow(run, "src long, dst long")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def _crowd_links(docs: DataFrame, crowds: DataFrame, sketch: DataFrame, size: int, percent: float) -> DataFrame:
+    """``src, dst``: links that tie together what is similar within each region of ``crowds``.
+
+    Every two blocks of a region meet in one row, where similar sketches are
+    confirmed with full sets; each document leaves it with one link at most.
+    """
+    most = _most_apart(percent / 100)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for met in batch.column("met"):
+                ids, component, block = (met.values.field(name).to_numpy() for name in ("id", "component", "block"))
+                bits = met.values.field("sketch").flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+                x, y = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+                apart = sum(np.bitwise_count(a[x, None] ^ a[y]).astype(np.int16) for a in bits.T)
+                near = (apart <= most) & (component[x, None] != component[y])
+                x, y, near = x[near.any(axis=1)], y[near.any(axis=0)], near[near.any(axis=1)][:, near.any(axis=0)]
+                if not len(x):
+                    continue
+                members = met.values.field("members")
+                left, right = ([np.sort(members[int(i)].values.to_numpy()) for i in side] for side in (x, y))
+                common = common_members(left, right)
+                total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
+                a, b = np.nonzero(near & (100 * common >= percent * (total - common)))
+                low = linked_groups(len(ids), x[a], y[b])
+                tied = low != np.arange(len(ids))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[low[tied]])], names=["src", "dst"])
+
+    sets = _shingle_rows(docs, crowds.select("id"), size)
+    blocks = crowds.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / REGION_BLOCK).alias("n"))
+    dealt = crowds.join(blocks, "region").withColumn("block", F.expr("pmod(xxhash64(id), n)"))
+    dealt = dealt.withColumn("other", F.expr("explode(sequence(0, n - 1))")).join(sketch, "id").join(sets, "id")
+    met = dealt.groupBy("region", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).agg(
+        F.collect_list(F.struct("id", "component", "block", "sketch", "members")).alias("met")
+    )
+    return met.select("met").mapInArrow(run, "src long, dst long")
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
     Documents are linked when the sets of their ``size``-word shingles have a
@@ -299,15 +336,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     first = every.join(classes, ["id", "set_key"], "left_semi").dropDuplicates(["id", "set_key"])
     first = first.select("id", "regions", "paths", "sketch").checkpoint(eager=True)
     sketch = first.select("id", "sketch").dropDuplicates(["id"])
-    trees = first.selectExpr("id", "inline(arrays_zip(regions, paths))").withColumnRenamed("paths", "path")
+    trees = first.selectExpr("id", "inline(arrays_zip(regions, paths))").toDF("id", "region", "path")
     near = _neighbours(trees).distinct()
     near = near.join(sketch.selectExpr("id AS a", "sketch AS x"), "a").join(sketch.selectExpr("id AS b", "sketch AS y"), "b")
     near = near.where(_estimate(percent / 100)).select("a", "b").checkpoint(eager=True)
     links = confirmed(texts, near, size, percent).checkpoint(eager=True)
     roots = component_roots(links)
-    pairs, meetings = _separate(trees, roots, sketch, percent / 100)
+    pairs, meetings, crowds = _separate(trees, roots, sketch, percent / 100)
     links = roots.selectExpr("id AS src", "component_id AS dst").unionByName(confirmed(texts, pairs, size, percent))
     links = links.unionByName(_component_links(texts, meetings, roots, size, percent))
+    if not crowds.isEmpty():
+        links = links.unionByName(_crowd_links(texts, crowds, sketch, size, percent))
     roots = component_roots(links)
     labelled = classes.join(roots, "id", "left").selectExpr("set_key", "coalesce(component_id, id) AS component_id")
     return every.join(labelled, "set_key", "left").selectExpr(
@@ -316,7 +355,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
 
 
-def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
 
     Where rows repeat a doc_id, all stay if one of them does.

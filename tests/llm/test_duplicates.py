@@ -87,6 +87,24 @@ def test_large_components_are_compared_in_blocks(spark, monkeypatch):
     test_near_duplicates_match_brute_force(spark, 2)
 
 
+def test_crowded_regions_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "REGION_COMPARISONS", 0)
+    monkeypatch.setattr(lsh_forest, "REGION_BLOCK", 7)
+    test_near_duplicates_match_brute_force(spark, 2)
+
+
+def test_links_among_documents_with_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "REGION_COMPARISONS", 0)
+    rows = []
+    for pair in range(1500):
+        # 85 of 105 word pairs are shared within a pair, 76 of them with all documents.
+        own = [f"{pair}.{i}" for i in range(19)]
+        changed = [f"{word}x" if i % 4 == 1 else word for i, word in enumerate(own)]
+        rows += [(2 * pair + i, " ".join(WORDS[:77] + words)) for i, words in enumerate((own, changed))]
+    found = lsh_forest.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_common_members():
     draw = np.random.default_rng(1)
     left, right = ([np.unique(draw.integers(0, 90, n)) for n in (5, 40, 70)] for _ in range(2))
