@@ -53,6 +53,18 @@ def test_reworded_copies_group_and_unrelated_texts_do_not(spark):
     assert not any(k.startswith("other") for k in got)
 
 
+def test_pairs_just_above_the_threshold_group(spark):
+    # Made-up reviews: two of 60 words changed, so that 52 of 64 shingles are shared.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = []
+    for pair in range(40):
+        words = ["w" + letters[pair // 26] + letters[pair % 26] + letters[i // 26] + letters[i % 26] for i in range(60)]
+        changed = [word + "zz" if i in (20, 40) else word for i, word in enumerate(words)]
+        rows += [(f"{pair}a", " ".join(words)), (f"{pair}b", " ".join(changed))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "review_id string, text string")).collect()
+    assert {r.review_id: r.group_id for r in got} == {i: i[:-1] + "a" for i, _ in rows}
+
+
 def test_groups_on_review_table_are_similar(spark, root):
     path = f"{root}/sf0.01"
     groups = jobs.near_duplicate_reviews(spark, path).collect()
