@@ -11,8 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from dinewise.llm import (
+    best_fit_packing,
     boosted_quality,
     exact_dedup,
+    infilling,
     language_profiles,
     lsh_forest,
     packing,
@@ -21,6 +23,7 @@ from dinewise.llm import (
     pseudonyms,
     records,
     sentencepiece_model,
+    whitening,
 )
 from dinewise.session import output_root
 
@@ -87,3 +90,19 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document, learned from labelled ones."""
     return boosted_quality.quality_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings in their sixteen leading components, decorrelated and of equal variance."""
+    found = whitening.whitened(_table(spark, root, "embeddings"))
+    return found.withColumn("deviation", found["deviation"].cast("long"))
+
+
+def whole_document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in as few sequences of 1024 tokens as possible."""
+    return best_fit_packing.packed(_table(spark, root, "documents"))
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums and lengths of the documents rearranged for filling in the middle."""
+    return infilling.infilled(_table(spark, root, "documents"), with_output=False)

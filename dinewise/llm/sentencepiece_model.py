@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
 
 from dinewise.llm.shingles import text_slices
-from dinewise.llm.tokens import WordEncoder, checksum, tokenizer_path
+from dinewise.llm.tokens import WordEncoder, checksum, split_between, tokenizer_path
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
@@ -120,9 +120,7 @@ def _spaced_words(texts: pa.Array, leading_space: bool) -> pa.ListArray:
     """Each text as its words, every word with the spaces before it."""
     if leading_space:
         texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(" ", texts, ""))
-    private = (chr(point) for point in (0, *range(0xE000, 0xF8FF)))
-    border = next(mark for mark in private if not pc.any(pc.match_substring(texts, mark)).as_py())
-    return pc.split_pattern(pc.replace_substring_regex(texts, "([^ ]) ", rf"\1{border} "), border)
+    return split_between(texts, "[^ ]")
 
 
 class PieceCodec:

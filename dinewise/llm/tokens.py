@@ -20,10 +20,14 @@ from tokenizers import Tokenizer
 
 #: The library's name for the tokenizer whose words are split at white space.
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Words a process remembers; beyond that it starts anew. Affects speed and memory only.
-REMEMBERED_WORDS = 600_000
+#: The library's name for the byte-level tokenizer, which keeps white space and case.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+#: Memory for the words a process remembers; beyond that it starts anew. Affects speed only.
+REMEMBERED_BYTES = 32_000_000
 #: Longer words are encoded each time.
-REMEMBERED_BYTES = 64
+REMEMBERED_LENGTH = 64
+#: About what Python needs for a remembered word, besides its characters and ids.
+_ENTRY_BYTES = 200
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -54,6 +58,7 @@ class WordEncoder:
         self._split, self._encode_words, self._tails = split, encode_words, tails
         self._parts_after = lru_cache(maxsize=None)(parts_after)
         self._known: dict[str, bytes] = {}
+        self._held = 0
 
     def _distinct_ids(self, words: pa.Array) -> list[bytes]:
         whole = words.to_pylist()
@@ -73,9 +78,13 @@ class WordEncoder:
             return [known[word] for word in words]
         fresh = dict(zip(new, self._encode_words(new), strict=True))
         out = [fresh[word] if word in fresh else known[word] for word in words]
-        if len(known) + len(fresh) > REMEMBERED_WORDS:
-            known.clear()
-        known.update((w, ids) for w, ids in fresh.items() if len(w) <= REMEMBERED_BYTES)
+        for word, own in fresh.items():
+            if len(word) <= REMEMBERED_LENGTH:
+                if self._held > REMEMBERED_BYTES:
+                    known.clear()
+                    self._held = 0
+                known[word] = own
+                self._held += _ENTRY_BYTES + len(word) + len(own)
         return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,16 +107,19 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-def joined_ids(tokenizer: Tokenizer, words: list[str], last: np.ndarray, at_once: int = 100) -> Iterator[bytes]:
-    """The ids of words that mostly end in one token marked in ``last``, encoded as sentences of ``at_once`` words.
+def joined_ids(
+    tokenizer: Tokenizer, words: list[str], last: Callable[[np.ndarray], np.ndarray], between: str = " ", at_once: int = 100
+) -> Iterator[bytes]:
+    """The ids of words, encoded as sentences of ``at_once`` words with ``between`` in between.
 
-    A sentence whose words can't be told apart that way is encoded word by word.
+    ``last`` tells which ids of a sentence end a word.  A sentence whose words
+    can't be told apart that way is encoded word by word.
     """
     groups = [words[i : i + at_once] for i in range(0, len(words), at_once)]
-    encodings = tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
+    encodings = tokenizer.encode_batch_fast([between.join(group) for group in groups], add_special_tokens=False)
     for group, encoding in zip(groups, encodings, strict=True):
         ids = np.array(encoding.ids, "<u4")
-        ends = ((np.flatnonzero(last[ids]) + 1) * 4).tolist()
+        ends = ((np.flatnonzero(last(ids)) + 1) * 4).tolist()
         if len(ends) == len(group):
             data = ids.tobytes()
             yield from (data[a:b] for a, b in zip([0, *ends], ends, strict=False))
@@ -115,6 +127,16 @@ def joined_ids(tokenizer: Tokenizer, words: list[str], last: np.ndarray, at_once
             yield from (_packed(e.ids) for e in tokenizer.encode_batch_fast(group, add_special_tokens=False))
 
 
+def _encoded_words(
+    tokenizer: Tokenizer, words: list[str], plain: list[bool], last: Callable[[np.ndarray], np.ndarray], between: str = " "
+) -> Iterator[bytes]:
+    """The ids of each word; those marked in ``plain`` are encoded as sentences."""
+    found = joined_ids(tokenizer, [word for word, joins in zip(words, plain, strict=True) if joins], last, between)
+    others = [word for word, joins in zip(words, plain, strict=True) if not joins]
+    rest = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+    return (next(found) if joins else _packed(next(rest).ids) for joins in plain)
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of a tokenizer file whose words end at white space; one for each process and file.
@@ -127,12 +149,7 @@ def word_encoder(path: str) -> WordEncoder:
     last = np.array([(tokenizer.id_to_token(i) or "").endswith(mark) for i in range(tokenizer.get_vocab_size())])
 
     def encode_words(words: list[str]) -> Iterator[bytes]:
-        plain = [word for word in words if word.isalpha()]
-        found = joined_ids(tokenizer, plain, last)
-        others = [word for word in words if not word.isalpha()]
-        rest = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        for word in words:
-            yield next(found) if word.isalpha() else _packed(next(rest).ids)
+        return _encoded_words(tokenizer, words, [word.isalpha() for word in words], last.__getitem__)
 
     def parts_after(character: str) -> bool:
         # Normalisation turns some letters into a letter and a mark, which stays with the punctuation.
@@ -142,6 +159,37 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(pc.ascii_split_whitespace, encode_words, tails=".,;:!?|#$%&*", parts_after=parts_after)
 
 
+def split_between(texts: pa.Array, before: str) -> pa.ListArray:
+    """Each text cut before every space that follows a character of the class ``before``."""
+    private = (chr(point) for point in (0, *range(0xE000, 0xF8FF)))
+    border = next(mark for mark in private if not pc.any(pc.match_substring(texts, mark)).as_py())
+    return pc.split_pattern(pc.replace_substring_regex(texts, f"({before}) ", rf"\1{border} "), border)
+
+
+@lru_cache(maxsize=2)
+def byte_encoder(path: str) -> WordEncoder:
+    """The encoder of a byte-level tokenizer file; one for each process and file.
+
+    Such a tokenizer never joins what lies before a space with the space and
+    the word behind it, unless white space comes before it too.
+    """
+    tokenizer = Tokenizer.from_file(path)
+    space = tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+    first = np.array([(tokenizer.id_to_token(i) or "").startswith(space) for i in range(tokenizer.get_vocab_size())])
+
+    def last(ids: np.ndarray) -> np.ndarray:
+        return np.append(first[ids[1:]], True)
+
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        plain = [word[:1] == " " and word[1:].isalpha() for word in words]
+        return _encoded_words(tokenizer, words, plain, last, between="")
+
+    def split(texts: pa.Array) -> pa.ListArray:
+        return split_between(texts, r"[\pL\pN\pP\pS]")
+
+    return WordEncoder(split, encode_words, tails=".,;:!?")
+
+
 def checksum(ids: np.ndarray) -> int:
     """CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
