@@ -6,6 +6,7 @@ import random
 import re
 
 from dinewise import jobs
+from dinewise.operators import near_duplicates
 from dinewise.operators.near_duplicates import near_duplicate_groups
 
 WORDS = ("tasty fresh soup noodle crisp bland salty waiter table lunch dinner sauce spicy sweet "
@@ -65,6 +66,28 @@ def test_pairs_just_above_the_threshold_group(spark):
     assert {r.review_id: r.group_id for r in got} == {i: i[:-1] + "a" for i, _ in rows}
 
 
+def test_reviews_with_a_common_template(spark, monkeypatch):
+    # Made-up reviews: 60 of 80 words are a template that all share; each pair also shares most of the rest.
+    monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", 20)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    template, rows = [f"t{a}{b}" for a in letters[:6] for b in letters[:10]], []
+    for pair in range(400):
+        own = ["w" + letters[pair // 26] + letters[pair % 26] + letters[i] for i in range(20)]
+        rows += [(f"{pair}a", " ".join(template + own)), (f"{pair}b", " ".join(template + own[:-1] + ["end"]))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "review_id string, text string")).collect()
+    assert {r.review_id: r.group_id for r in got} == {i: i[:-1] + "a" for i, _ in rows}
+
+
+def test_large_group_of_similar_reviews(spark, monkeypatch):
+    # Made-up reviews: one text with a different word in each copy.
+    monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", 20)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = [f"t{a}{b}" for a in letters[:6] for b in letters[:10]]
+    rows = [(f"r{i:04}", " ".join(text[: i % 60] + ["x" + letters[i // 26] + letters[i % 26]] + text[i % 60 :])) for i in range(600)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "review_id string, text string")).collect()
+    assert {(r.group_id, r.group_size) for r in got} == {("r0000", 600)} and len(got) == 600
+
+
 def test_groups_on_review_table_are_similar(spark, root):
     path = f"{root}/sf0.01"
     groups = jobs.near_duplicate_reviews(spark, path).collect()
