@@ -9,13 +9,14 @@ language wins.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -27,27 +28,44 @@ PROFILE = 400
 #: Documents of each language that its profile is learned from.
 TRAIN_DOCUMENTS = 4000
 UNKNOWN = "und"
+#: Characters whose n-grams are counted at a time, which bounds the memory for a long text.
+COUNTED_AT_ONCE = 1 << 18
 _BITS = np.uint64(21)
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """For every code point, itself if it is a letter, else 0."""
-    points = np.arange(0x110000, dtype=np.uint64)
+    points = np.arange(0x110000, dtype=np.uint32)
     return points * np.fromiter((not 0xD800 <= p < 0xE000 and chr(p).isalpha() for p in range(0x110000)), bool, 0x110000)
 
 
+def _added(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several counts of n-grams as one."""
+    found, places = np.unique(np.concatenate([grams for grams, _ in counted]), return_inverse=True)
+    return found, np.bincount(places, np.concatenate([n for _, n in counted]), len(found)).astype(np.int64)
+
+
 def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a lower-case text as numbers, and how often each occurs.
 
     Everything between two words counts as one gap; an n-gram may begin or end
-    with a gap, but has none inside.
+    with a gap, but has none inside.  Long texts are counted slice by slice.
     """
     points = _letters()[np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)]
     points = points[np.concatenate([[True], (points[1:] > 0) | (points[:-1] > 0)])]
-    pairs = (points[:-1] << _BITS) | points[1:]
-    triples = (pairs[:-1] << _BITS) | points[2:]
-    return np.unique(np.concatenate([points[points > 0], pairs, triples[points[1:-1] > 0]]), return_counts=True)
+    counted = []
+    for start in range(0, len(points), COUNTED_AT_ONCE):
+        # An n-gram belongs to the slice that it begins in.
+        part = points[start : start + COUNTED_AT_ONCE + 2].astype(np.uint64)
+        own = part[:COUNTED_AT_ONCE]
+        pairs = (part[:-1] << _BITS) | part[1:]
+        triples = (pairs[:-1] << _BITS) | part[2:]
+        parts = [own[own > 0], pairs[:COUNTED_AT_ONCE], triples[part[1:-1] > 0]]
+        counted.append(np.unique(np.concatenate(parts), return_counts=True))
+        if len(counted) == 16:
+            counted = [_added(counted)]
+    return counted[0] if len(counted) == 1 else _added(counted)
 
 
 def ranked(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -72,12 +90,13 @@ def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
                     yield pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "n"])
 
     counted = docs.select("text", "lang").mapInArrow(run, "lang string, gram long, n long")
-    counted = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    profiles = {}
-    for (lang,) in counted.select("lang").distinct().orderBy("lang").collect():
-        rows = counted.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(PROFILE).collect()
-        profiles[lang] = np.array([row["gram"] for row in rows], np.int64).view(np.uint64)
-    return profiles
+    counted = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    best = counted.withColumn("rank", rank).where(F.col("rank") <= PROFILE)
+    profiles = defaultdict(list)
+    for row in best.orderBy("lang", "rank").collect():
+        profiles[row["lang"]].append(row["gram"])
+    return {lang: np.array(found, np.int64).view(np.uint64) for lang, found in profiles.items()}
 
 
 class Profiles:

@@ -14,9 +14,14 @@ Method
     4. Second pass: in every region that still holds several components, each
        document outside the region's main component is compared with all
        members of other components; large components are compared as a whole,
-       block by block, without making pairs.  So are regions with very many
-       separate documents, such as those that share a template.
-    5. Pairs whose 512-bit sketches are too different are left out; the others
+       block by block, without making pairs.
+    5. Depth adapts to crowded regions, those with very many separate documents
+       such as pages with one template: their documents go on to deeper trees,
+       which part what merely shares the template.  Deeper trees meet similar
+       documents less often, so there are more of them (``DEEPER``).  Only what
+       is still crowded in the deepest trees, documents that are all nearly as
+       similar as the threshold, is compared in full.
+    6. Pairs whose 512-bit sketches are too different are left out; the others
        are confirmed by the exact Jaccard similarity of their full sets.
 
     Two documents with similarity 0.8 share a region of depth four in at least
@@ -32,6 +37,7 @@ Scale
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +53,9 @@ from dinewise.session import ensure_checkpoint_dir
 TREES = 16
 DEPTH = 8
 REGION_DEPTH = 4
-#: Comparisons within one region up to which they are made as pairs of rows; beyond that, in blocks.
+#: (depth, trees) for documents of crowded regions; each step keeps the probability of 0.9998 at a similarity of 0.8.
+DEEPER = ((8, 48), (12, 128))
+#: Comparisons within one region beyond which it is crowded.
 REGION_COMPARISONS = 4_000_000
 #: Documents of such a region that are compared as one block.
 REGION_BLOCK = 1024
@@ -58,28 +66,40 @@ BROADCAST_IDS = 500_000
 #: How far the similarity estimated from the sketches may lie below the threshold: about four standard errors.
 ESTIMATE_SLACK = 0.14
 _SKETCH_WORDS = 8
-_SEEDS = mix(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1, 1)
 _SKETCH_TYPE = (
     "id long, n_shingles long, set_key binary, regions array<long>, paths array<long>, sketch array<long>"
 )
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of TREES * DEPTH hash functions over a set."""
+@lru_cache(maxsize=8)
+def _seeds(count: int) -> np.ndarray:
+    """Parameters of ``count`` hash functions."""
+    return mix(np.arange(1, 2 * count + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1, 1)
+
+
+def _signature(shingles: np.ndarray, count: int = TREES * DEPTH) -> np.ndarray:
+    """The smallest value of each of ``count`` hash functions over a set."""
+    seeds, at_once = _seeds(count), (1 << 19) // count
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    low = np.full(TREES * DEPTH, 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(short), 4096):
-        values = short[start : start + 4096] * (_SEEDS[0] | np.uint32(1)) + _SEEDS[1]
+    low = np.full(count, 0xFFFFFFFF, np.uint32)
+    for start in range(0, len(short), at_once):
+        values = short[start : start + at_once] * (seeds[0] | np.uint32(1)) + seeds[1]
         low = np.minimum(low, (values ^ (values >> np.uint32(15))).min(axis=1))
     return low
 
 
+def _region_keys(values: np.ndarray, depth: int) -> np.ndarray:
+    """Keys (rows, trees) of the regions that documents share when their first ``depth`` values in a tree agree."""
+    keys = np.broadcast_to(np.arange(values.shape[1], dtype=np.uint64), values.shape[:2])
+    for level in range(depth):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, level] + np.uint64(1))
+    return keys
+
+
 def _tree_columns(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Region keys (rows, trees), paths (rows, trees) and sketches (rows, words) of signatures."""
     values = signatures.reshape(-1, TREES, DEPTH).astype(np.uint64)
-    keys = np.broadcast_to(np.arange(TREES, dtype=np.uint64), values.shape[:2])
-    for depth in range(REGION_DEPTH):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, depth] + np.uint64(1))
+    keys = _region_keys(values, REGION_DEPTH)
     path = np.zeros(values.shape[:2], np.uint64)
     for depth in range(REGION_DEPTH, DEPTH):
         path = (path << np.uint64(16)) | (values[:, :, depth] & np.uint64(0xFFFF))
@@ -220,6 +240,21 @@ def _shingle_rows(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return wanted.mapInArrow(run, "id long, members array<long>").checkpoint(eager=True)
 
 
+def _deeper_trees(docs: DataFrame, ids: DataFrame, size: int, depth: int, trees: int) -> DataFrame:
+    """``id, region`` of the documents in ``ids``, in ``trees`` trees whose regions agree on ``depth`` values."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in text_slices(batch.column("text")):
+                signatures = np.array([_signature(s, trees * depth) for s in shingle_sets(texts, size)], np.uint32)
+                keys = _region_keys(signatures.reshape(-1, trees, depth).astype(np.uint64), depth)
+                own = batch.column("id").slice(start, len(texts)).take(pa.array(np.repeat(np.arange(len(texts)), trees)))
+                yield pa.RecordBatch.from_arrays([own, pa.array(keys.ravel().view(np.int64))], names=["id", "region"])
+
+    wanted = docs.join(bounded_broadcast(ids, BROADCAST_IDS), "id", "left_semi")
+    return wanted.mapInArrow(run, "id long, region long").checkpoint(eager=True)
+
+
 def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: float) -> DataFrame:
     """The pairs ``src, dst`` whose full shingle sets have a Jaccard similarity of ``percent`` % or more."""
     sets = _shingle_rows(docs, pairs.selectExpr("explode(array(a, b)) AS id"), size)
@@ -342,11 +377,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80) -> Data
     near = near.where(_estimate(percent / 100)).select("a", "b").checkpoint(eager=True)
     links = confirmed(texts, near, size, percent).checkpoint(eager=True)
     roots = component_roots(links)
-    pairs, meetings, crowds = _separate(trees, roots, sketch, percent / 100)
-    links = roots.selectExpr("id AS src", "component_id AS dst").unionByName(confirmed(texts, pairs, size, percent))
-    links = links.unionByName(_component_links(texts, meetings, roots, size, percent))
-    if not crowds.isEmpty():
-        links = links.unionByName(_crowd_links(texts, crowds, sketch, size, percent))
+    links = roots.selectExpr("id AS src", "component_id AS dst")
+    for deeper in (*DEEPER, None):
+        pairs, meetings, crowds = _separate(trees, roots, sketch, percent / 100)
+        links = links.unionByName(confirmed(texts, pairs, size, percent))
+        links = links.unionByName(_component_links(texts, meetings, roots, size, percent))
+        if crowds.isEmpty():
+            break
+        if deeper:
+            trees = _deeper_trees(texts, crowds.select("id").distinct().checkpoint(eager=True), size, *deeper)
+        else:
+            links = links.unionByName(_crowd_links(texts, crowds, sketch, size, percent))
     roots = component_roots(links)
     labelled = classes.join(roots, "id", "left").selectExpr("set_key", "coalesce(component_id, id) AS component_id")
     return every.join(labelled, "set_key", "left").selectExpr(

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(31)
 #: Characters handled at a time; bounds the memory of one batch whatever its rows hold.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -93,6 +93,22 @@ def test_crowded_regions_match_brute_force(spark, monkeypatch):
     test_near_duplicates_match_brute_force(spark, 2)
 
 
+def test_deeper_trees_part_documents_with_a_template(spark, monkeypatch):
+    def compared_in_full(*_):
+        raise AssertionError("a region stayed crowded")
+
+    monkeypatch.setattr(lsh_forest, "_crowd_links", compared_in_full)
+    monkeypatch.setattr(lsh_forest, "REGION_COMPARISONS", 20_000)
+    rows = []
+    for pair in range(1000):
+        # 60 of about 100 word pairs are shared by all documents, 85 within a pair.
+        own = [f"{pair}.{i}" for i in range(40)]
+        changed = [f"{word}x" if i >= 32 else word for i, word in enumerate(own)]
+        rows += [(2 * pair + i, " ".join(WORDS[:61] + words)) for i, words in enumerate((own, changed))]
+    found = lsh_forest.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_links_among_documents_with_a_common_passage(spark, monkeypatch):
     monkeypatch.setattr(lsh_forest, "REGION_COMPARISONS", 0)
     rows = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import corpus_pipeline
 import numpy as np
@@ -122,3 +123,23 @@ def test_pipeline_stages(spark, root):
     assert counts == sorted(counts, reverse=True) and counts[-1] > 800
     assert corpus_pipeline.STAGES[-1][1](spark, docs, f"{root}/odd").select("doc_id").distinct().count() == counts[-1]
     assert corpus_pipeline.STAGES[0][1](spark, docs.where("false"), f"{root}/odd").isEmpty()
+
+
+def test_ngrams_equal_a_plain_count(monkeypatch):
+    texts = ["Äh, two words! and two  more-words 12", "", "123 ...", "a", "ab ba " * 40]
+    for at_once in (1, 2, 7, 1 << 18):
+        monkeypatch.setattr(language_profiles, "COUNTED_AT_ONCE", at_once)
+        for text in texts:
+            words = re.findall(r"[^\W\d_]+", text)
+            spaced = f" {' '.join(words)} " if words else ""
+            pieces = [spaced[i : i + n] for n in (1, 2, 3) for i in range(len(spaced) - n + 1)]
+            expected = Counter(p for p in pieces if p != " " and p[1:-1] != " ")
+            found, counts = language_profiles.grams(text)
+            # A gap is a zero, so an n-gram with a leading gap has the number of the shorter one.
+            numbers = Counter()
+            for piece, n in expected.items():
+                value = 0
+                for character in piece:
+                    value = value << 21 | (ord(character) if character != " " else 0)
+                numbers[value] += n
+            assert dict(zip(found.tolist(), counts.tolist(), strict=True)) == dict(numbers)
