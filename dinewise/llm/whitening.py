@@ -64,7 +64,7 @@ def unpacked(rows: pa.Array, size: int) -> np.ndarray:
 def _sums(fit: DataFrame, size: int, terms: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
     """The sum over all grid vectors of ``terms``, which gives a matrix for a block of vectors.
 
-    Each task sends one matrix; Spark adds them up by place.
+    Each task sends one matrix, row by row; a task for each row adds them up.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,12 +73,16 @@ def _sums(fit: DataFrame, size: int, terms: Callable[[np.ndarray], np.ndarray],
             part = terms(unpacked(batch.column("point"), size))
             total = part if total is None else total + part
         if total is not None:
-            i, j = np.indices(total.shape, np.int32).reshape(2, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), pa.array(total.ravel())], names=["i", "j", "part"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(list(total))], names=["place", "part"])
 
-    cells = fit.mapInArrow(run, f"i int, j int, part {kind}").groupBy("i", "j").agg(F.sum("part").alias("part"))
-    rows = np.array([row.part for row in cells.orderBy("i", "j").collect()])  # as many as the matrix has cells
-    return rows.reshape(-1, len(terms(np.empty((0, size), np.int64))[0]))
+    def added(parts: pa.Table) -> pa.Table:
+        rows = parts.column("part").combine_chunks()
+        total = rows.flatten().to_numpy().reshape(len(rows), -1).sum(axis=0)
+        return pa.table({"place": parts.column("place")[:1], "part": pa.array([total])})
+
+    schema = f"place int, part array<{kind}>"
+    rows = fit.mapInArrow(run, schema).groupBy("place").applyInArrow(lambda parts: added(parts), schema)
+    return np.array([row.part for row in rows.orderBy("place").collect()])  # the rows of one matrix
 
 
 def tridiagonal(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
