@@ -440,6 +440,14 @@ def review_history(spark: SparkSession, root: str) -> DataFrame:
     return upsert.version_history(Tables(spark, root).reviews)
 
 
+def rule_scored_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Score and label of every review by the rule-based scorer with its own word lists."""
+    from dinewise.operators import rule_scorer
+
+    t = Tables(spark, root)
+    return rule_scorer.scored_reviews(spread(t.reviews), t.scorer_lexicon, t.scorer_terms)
+
+
 # ----------------------------------------------------------------- friendship graph
 def friend_graph_components(spark: SparkSession, root: str) -> DataFrame:
     from dinewise.operators import graph

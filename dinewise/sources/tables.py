@@ -53,6 +53,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("business_id", S), *[(a, S) for a in rules.ALL_ATTRIBUTES]
     ),
     "sentiment_lexicon": _schema(("token", S), ("valence", D)),
+    "app_reviews": _schema(
+        ("review_id", S), ("user_id", S), ("business_id", S), ("stars", F), ("date", S), ("received_at", S),
+    ),
+    "scorer_lexicon": _schema(("token", S), ("valence", D)),
+    "scorer_terms": _schema(("term", S), ("role", S), ("weight", D)),
 }
 
 RAW_TABLES = [
