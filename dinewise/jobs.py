@@ -11,8 +11,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dinewise.functions.dates import year_of
+from dinewise.functions.dates import valid_timestamp, year_of
 from dinewise.operators import analytics, audits, classify, clean, marts, reports, sentiment
 from dinewise.plans.sizing import spread
 from dinewise.session import output_root
@@ -496,6 +497,28 @@ def restaurant_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return learned.restaurant_recommendations(_restaurant_reviews(Tables(spark, root)))
 
 
+def nearby_rivals(spark: SparkSession, root: str) -> DataFrame:
+    """Rivals within a kilometre of each restaurant whose coordinates are known (not filled in)."""
+    from dinewise.operators import places
+
+    t = Tables(spark, root)
+    located = t.business.select("business_id", "latitude", "longitude")
+    return places.nearby_rivals(_restaurants(t).select("business_id", "stars").join(located, "business_id"))
+
+
+def rating_seen_when_writing(spark: SparkSession, root: str) -> DataFrame:
+    """The rating each restaurant was known to have when a review of it was written, on the site or in the app."""
+    from dinewise.operators import known_ratings, upsert
+
+    t = Tables(spark, root)
+    site = upsert.latest_versions(t.reviews).withColumn("received_at", F.col("date"))
+    columns = ["review_id", "business_id", "stars", "date", "received_at"]
+    rows = site.select(columns).unionByName(t.app_reviews.select(columns)).select(
+        *columns[:3], valid_timestamp("date").alias("written_at"), valid_timestamp("received_at").alias("known_at")
+    )
+    return known_ratings.rating_seen_when_writing(marts.only_restaurants(_restaurants(t), rows))
+
+
 # ----------------------------------------------------------------- further reports
 def rating_consistency(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "business", "reviews", "user_accounts", "tips", "checkins", "opening_hours",
-    "business_attributes", "sentiment_lexicon",
+    "business_attributes", "sentiment_lexicon", "app_reviews",
 ]
 
 

@@ -9,6 +9,7 @@ from dinewise.operators import analytics_sql as AN
 from dinewise.operators import audits_sql as AU
 from dinewise.operators import clean_sql as C
 from dinewise.operators import marts_sql as M
+from dinewise.operators import places_sql as PL
 from dinewise.operators import sentiment_sql as S
 from dinewise.plans import pipeline_sql as P
 
@@ -81,6 +82,8 @@ CASES = {
     "rating_consistency": (jobs.rating_consistency, AN.RATING_CONSISTENCY),
     "open_status_by_city": (jobs.open_status_by_city, AN.OPEN_STATUS_BY_CITY),
     "tips_per_year": (jobs.tips_per_year, AN.TIPS_PER_YEAR),
+    "nearby_rivals": (jobs.nearby_rivals, PL.NEARBY_RIVALS),
+    "rating_seen_when_writing": (jobs.rating_seen_when_writing, PL.RATING_SEEN_WHEN_WRITING),
     "build_warehouse": (jobs.build_warehouse, P.WAREHOUSE_MANIFEST),
     "stage_raw_tables": (jobs.stage_raw_tables, P.LANDING_MANIFEST),
     "load_validated_sources": (jobs.load_validated_sources, P.VALIDATED_SOURCES_MANIFEST),
