@@ -96,10 +96,48 @@ def _page(title, *texts, extra=""):
 
 
 def test_wrapper_has_slots_repeated_and_optional_groups():
-    pages = [_page("One", "first text", "more <b>bold</b> text"), _page("Two", "other", extra="<aside>See also</aside>")]
-    wrapper = page_wrappers.infer_wrapper(pages)
-    assert "<div.post> <h1> * </h1> <p>+ *+ </p>+ </div.post>" in page_wrappers.expression(wrapper)
-    assert "<aside>?" in page_wrappers.expression(wrapper) and page_wrappers.content_element(wrapper) == "div.post"
+    pages = [_page("One", "first text", "more <b>bold</b> text", extra="<div>Ours</div>"),
+             _page("Two", "other", extra="<div>Ours</div><div class=teaser>a</div><div class=teaser>b</div>")]
+    wrapper = page_wrappers.aligned(*(page_wrappers.items(page) for page in pages))
+    assert page_wrappers.expression(wrapper) == "</body:1/div.post:1>* </body:1/div:1>= </body:1/div.teaser:1>*?+"
+    assert page_wrappers.content_element(wrapper) == "/body:1/div.post:1"
+
+
+def test_two_layouts_of_one_host(spark):
+    side = "<div class='box'><p>Most read: something else entirely</p></div>"
+    rows, expected = [], {}
+    for i in range(20):
+        text = f"Story {i} " + "with its own words " * (i % 5 + 4) + str(i)
+        if i % 2:
+            # The second layout has articles too, but as teasers beside the story.
+            page = f"<body><div class='story'><p>{text}</p></div><div class='more'><article>Teaser {i}</article><article>Next {i}</article></div></body>"
+        else:
+            page = f"<body><article><header class='entry-header'><h1>Head {i}</h1></header><p>{text}</p></article>{side}</body>"
+            text = f"Head {i} {text}"
+        rows.append((i, "https://two.example/x", page))
+        expected[i] = text
+    got = page_wrappers.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    assert {r.page_id: r.text for r in got} == expected
+
+
+def test_what_belongs_to_an_article():
+    page = """<body><article><header class="entry-header"><h1>Head</h1></header><p>One<span class="advert">Buy <span>now</span> this</span> two</p>
+        <section class="related-work"><p>Earlier studies</p></section><div class="related-posts">Read also</div><div class="share">Share</div>
+        <div id="comments"><p>First!</p></div><div class="post-comments">Second!</div><p>End &amp; out</p></article><div class="site-header">Menu</div></body>"""
+    assert page_wrappers.main_text(page, "/body:1/article:1") == "Head One two Earlier studies End & out"
+
+
+def test_long_irregular_pages():
+    draw = np.random.default_rng(1)
+    pages, expected = [], []
+    for _ in range(2):
+        words = [f"w{n}" for n in draw.integers(0, 10**6, 40_000)]
+        tags = draw.choice(["p", "h2", "li", "blockquote", "div class=figure", "b"], len(words))
+        blocks = (f"<{tag}>{word}</{tag.split()[0]}> " for tag, word in zip(tags, words, strict=True))
+        pages.append(f"<body><article>{''.join(blocks)}</article><div class=other>side</div></body>")
+        expected.append(" ".join(words))
+    wrapper = page_wrappers.content_element(page_wrappers.aligned(*(page_wrappers.items(page) for page in pages)))
+    assert [page_wrappers.main_text(page, wrapper) for page in pages] == expected
 
 
 def test_main_texts(spark):
@@ -109,6 +147,7 @@ def test_main_texts(spark):
     texts = {(r.page_id, r.url): r.text for r in got}
     assert len(got) == len(rows) and all(r.n_chars == len(r.text) for r in got)
     assert [texts[i, f"http://h.example/{i}"] for i in range(5)] == [f"T{i} a & b {i} x y z!" for i in range(5)]
+    assert page_wrappers.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert texts[7, None] == "" and texts[None, "odd"] == "no markup &am" and texts[9, "http://h.example/9"] == "cut"
 
 
