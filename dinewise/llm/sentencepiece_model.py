@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
 
 from dinewise.llm.shingles import text_slices
-from dinewise.llm.tokens import WordEncoder, checksum, split_between, tokenizer_path
+from dinewise.llm.tokens import Ids, WordEncoder, checksum, flat_ids, split_between, tokenizer_path
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
@@ -131,8 +131,8 @@ class PieceCodec:
         apart = self.model.words_apart() and not self.model.single_spaces
         tokenizer = build_tokenizer(self.model, whole_text=not apart)
 
-        def encode_words(words: list[str]) -> Iterator[bytes]:
-            return (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+        def encode_words(words: pa.Array) -> Ids:
+            return flat_ids(tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False))
 
         def split(texts: pa.Array) -> pa.ListArray:
             if apart:

@@ -1,33 +1,31 @@
 """Token ids of whole texts with the tokenizers library, each distinct word encoded once.
 
 A vocabulary whose tokens never cross a word border gives the same ids for a
-text as for its words one after another.  Texts are therefore split into words
-with Arrow, the words a process has not met before go through the library in
-one batch, and numpy puts the ids of all texts together.
+text as for its words one after another.  The texts of a batch are therefore
+split into words with Arrow, their distinct words go through the library, many
+as one sentence, and numpy puts the ids of all texts together.  Nothing is kept
+between batches.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 #: The library's name for the tokenizer whose words are split at white space.
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: The library's name for the byte-level tokenizer, which keeps white space and case.
 BYTE_TOKENIZER = "byte_bpe_50k.json"
-#: Memory for the words a process remembers; beyond that it starts anew. Affects speed only.
-REMEMBERED_BYTES = 32_000_000
-#: Longer words are encoded each time.
-REMEMBERED_LENGTH = 64
-#: About what Python needs for a remembered word, besides its characters and ids.
-_ENTRY_BYTES = 200
+#: Words that are encoded as one sentence.
+SENTENCE_WORDS = 100
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -38,103 +36,98 @@ def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
     return os.path.join(folder, name)
 
 
+#: The ids of several words or texts one after another, and how many each has.
+Ids = tuple[np.ndarray, np.ndarray]
+
+
+def flat_ids(encodings: Iterable[Encoding]) -> Ids:
+    """The ids of encodings."""
+    lists = [encoding.ids for encoding in encodings]
+    counts = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, counts.sum()), counts
+
+
+def _taken(ids: Ids, places: np.ndarray) -> Ids:
+    """The ids of the words at ``places``."""
+    table, counts = ids
+    starts, sizes = np.cumsum(counts) - counts, counts[places]
+    ends = np.cumsum(sizes)
+    return table[np.repeat(starts[places] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+
+
+def _together(*parts: Ids) -> Ids:
+    """Several sets of ids as one."""
+    return np.concatenate([ids for ids, _ in parts]), np.concatenate([counts for _, counts in parts])
+
+
 class WordEncoder:
     """Encodes texts word by word.
 
     ``split`` turns an Arrow text column into lists of words; ``encode_words``
-    gives the token ids of each of a list of words, as little-endian unsigned
-    32-bit integers.  Punctuation in ``tails`` at the end of a word is a word of
-    its own after characters for which ``parts_after`` is true: those that the
-    vocabulary never joins with it.
+    gives the token ids of distinct words.  Punctuation in ``tails`` at the end
+    of a word is a word of its own after characters for which ``parts_after`` is
+    true: those that the vocabulary never joins with it.
     """
 
     def __init__(
         self,
         split: Callable[[pa.Array], pa.ListArray],
-        encode_words: Callable[[list[str]], Iterable[bytes]],
+        encode_words: Callable[[pa.Array], Ids],
         tails: str = "",
         parts_after: Callable[[str], bool] = str.isalpha,
     ):
         self._split, self._encode_words, self._tails = split, encode_words, tails
         self._parts_after = lru_cache(maxsize=None)(parts_after)
-        self._known: dict[str, bytes] = {}
-        self._held = 0
 
-    def _distinct_ids(self, words: pa.Array) -> list[bytes]:
-        whole = words.to_pylist()
+    def _word_ids(self, words: pa.Array) -> Ids:
+        """The ids of each of a list of distinct words."""
         if not self._tails:
-            return self._word_ids(whole)
+            return self._encode_words(words)
         stems = pc.utf8_rtrim(words, characters=self._tails)
         last = pc.utf8_slice_codeunits(stems, -1, None).dictionary_encode()
         apart = pa.array(map(self._parts_after, last.dictionary.to_pylist()), pa.bool_()).take(last.indices)
-        stems = pc.if_else(apart, stems, words).to_pylist()
-        ends = [word[len(stem) :] for word, stem in zip(whole, stems, strict=True)]
-        return [a + b for a, b in zip(self._word_ids(stems), self._word_ids(ends), strict=True)]
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        new = list({word for word in words if word not in known})
-        if not new:
-            return [known[word] for word in words]
-        fresh = dict(zip(new, self._encode_words(new), strict=True))
-        out = [fresh[word] if word in fresh else known[word] for word in words]
-        for word, own in fresh.items():
-            if len(word) <= REMEMBERED_LENGTH:
-                if self._held > REMEMBERED_BYTES:
-                    known.clear()
-                    self._held = 0
-                known[word] = own
-                self._held += _ENTRY_BYTES + len(word) + len(own)
-        return out
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        apart = pc.and_(apart, pc.not_equal(pc.binary_length(stems), pc.binary_length(words)))
+        whole, bare = words.filter(apart).to_pylist(), stems.filter(apart).to_pylist()
+        ends = pa.array([word[len(stem) :] for word, stem in zip(whole, bare, strict=True)], pa.string())
+        parts = pa.concat_arrays([pc.if_else(apart, stems, words), ends]).dictionary_encode()
+        codes, cut = parts.indices.to_numpy(), np.flatnonzero(apart.to_numpy(zero_copy_only=False))
+        order = np.insert(codes[: len(words)], cut + 1, codes[len(words) :])
+        ids, sizes = _taken(self._encode_words(parts.dictionary), order)
+        # A word that was cut has two parts in a row.
+        return ids, np.add.reduceat(sizes, np.arange(len(words)) + np.searchsorted(cut, np.arange(len(words)))) if len(words) else sizes
+
+    def encode(self, texts: pa.Array) -> Ids:
         """(ids of all texts one after another, number of ids of each text); null counts as empty."""
         words = self._split(pc.fill_null(texts, ""))
         flat = words.flatten().dictionary_encode()
-        ids = self._distinct_ids(flat.dictionary)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        table, starts = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
-        codes = flat.indices.to_numpy(zero_copy_only=False)
-        used = sizes[codes]
-        ends = np.cumsum(used)
-        places = np.repeat(starts[codes] - ends + used, used) + np.arange(ends[-1] if len(ends) else 0)
+        ids, used = _taken(self._word_ids(flat.dictionary), flat.indices.to_numpy(zero_copy_only=False))
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])]
-        return table[places], np.diff(bounds)
-
+        bounds = np.concatenate([[0], np.cumsum(used)])[np.concatenate([[0], np.cumsum(per_text)])]
+        return ids, np.diff(bounds)
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
 
+def encoded_words(
+    tokenizer: Tokenizer, words: pa.Array, plain: pa.Array, last: Callable[[np.ndarray, np.ndarray], np.ndarray], between: str = " "
+) -> Ids:
+    """The ids of each word; those marked in ``plain`` are encoded as sentences with ``between`` in between.
 
-def joined_ids(
-    tokenizer: Tokenizer, words: list[str], last: Callable[[np.ndarray], np.ndarray], between: str = " ", at_once: int = 100
-) -> Iterator[bytes]:
-    """The ids of words, encoded as sentences of ``at_once`` words with ``between`` in between.
-
-    ``last`` tells which ids of a sentence end a word.  A sentence whose words
-    can't be told apart that way is encoded word by word.
+    ``last`` tells from the ids of all sentences, and the number of each id's
+    sentence, which ids end a word.  Words of sentences that can't be told apart
+    that way are encoded one by one, as are the others.
     """
-    groups = [words[i : i + at_once] for i in range(0, len(words), at_once)]
-    encodings = tokenizer.encode_batch_fast([between.join(group) for group in groups], add_special_tokens=False)
-    for group, encoding in zip(groups, encodings, strict=True):
-        ids = np.array(encoding.ids, "<u4")
-        ends = ((np.flatnonzero(last(ids)) + 1) * 4).tolist()
-        if len(ends) == len(group):
-            data = ids.tobytes()
-            yield from (data[a:b] for a, b in zip([0, *ends], ends, strict=False))
-        else:
-            yield from (_packed(e.ids) for e in tokenizer.encode_batch_fast(group, add_special_tokens=False))
-
-
-def _encoded_words(
-    tokenizer: Tokenizer, words: list[str], plain: list[bool], last: Callable[[np.ndarray], np.ndarray], between: str = " "
-) -> Iterator[bytes]:
-    """The ids of each word; those marked in ``plain`` are encoded as sentences."""
-    found = joined_ids(tokenizer, [word for word, joins in zip(words, plain, strict=True) if joins], last, between)
-    others = [word for word, joins in zip(words, plain, strict=True) if not joins]
-    rest = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-    return (next(found) if joins else _packed(next(rest).ids) for joins in plain)
+    places = np.flatnonzero(plain.to_numpy(zero_copy_only=False))
+    bounds = np.append(np.arange(0, len(places), SENTENCE_WORDS), len(places)).astype(np.int32)
+    sentences = pc.binary_join(pa.ListArray.from_arrays(bounds, words.take(pa.array(places))), between).to_pylist()
+    ids, counts = flat_ids(tokenizer.encode_batch_fast(sentences, add_special_tokens=False))
+    sentence = np.repeat(np.arange(len(sentences)), counts)
+    ends = last(ids, sentence)
+    fits = np.bincount(sentence[ends], minlength=len(sentences)) == np.diff(bounds)
+    ids, ends = ids[fits[sentence]], ends[fits[sentence]]
+    places = places[np.repeat(fits, np.diff(bounds))]
+    others = np.setdiff1d(np.arange(len(words)), places, assume_unique=True)
+    rest = flat_ids(tokenizer.encode_batch_fast(words.take(pa.array(others)).to_pylist(), add_special_tokens=False))
+    found = _together((ids, np.diff(np.flatnonzero(ends) + 1, prepend=0)), rest)
+    return _taken(found, np.argsort(np.concatenate([places, others])))
 
 
 @lru_cache(maxsize=2)
@@ -146,10 +139,10 @@ def word_encoder(path: str) -> WordEncoder:
     """
     tokenizer = Tokenizer.from_file(path)
     mark = tokenizer.model.end_of_word_suffix
-    last = np.array([(tokenizer.id_to_token(i) or "").endswith(mark) for i in range(tokenizer.get_vocab_size())])
+    marked = np.array([(tokenizer.id_to_token(i) or "").endswith(mark) for i in range(tokenizer.get_vocab_size())])
 
-    def encode_words(words: list[str]) -> Iterator[bytes]:
-        return _encoded_words(tokenizer, words, [word.isalpha() for word in words], last.__getitem__)
+    def encode_words(words: pa.Array) -> Ids:
+        return encoded_words(tokenizer, words, pc.utf8_is_alpha(words), lambda ids, _: marked[ids])
 
     def parts_after(character: str) -> bool:
         # Normalisation turns some letters into a letter and a mark, which stays with the punctuation.
@@ -166,6 +159,17 @@ def split_between(texts: pa.Array, before: str) -> pa.ListArray:
     return pc.split_pattern(pc.replace_substring_regex(texts, f"({before}) ", rf"\1{border} "), border)
 
 
+def split_at_spaces(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before every space; no text may have a space between other white space."""
+    parts = pc.split_pattern(texts, " ")
+    counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False)
+    first = np.zeros(counts.sum(), bool)
+    first[np.cumsum(counts) - counts] = True
+    words = parts.flatten()
+    words = pc.if_else(pa.array(first), words, pc.binary_join_element_wise("", words, " "))
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), words)
+
+
 @lru_cache(maxsize=2)
 def byte_encoder(path: str) -> WordEncoder:
     """The encoder of a byte-level tokenizer file; one for each process and file.
@@ -177,15 +181,19 @@ def byte_encoder(path: str) -> WordEncoder:
     space = tokenizer.encode(" ", add_special_tokens=False).tokens[0]
     first = np.array([(tokenizer.id_to_token(i) or "").startswith(space) for i in range(tokenizer.get_vocab_size())])
 
-    def last(ids: np.ndarray) -> np.ndarray:
-        return np.append(first[ids[1:]], True)
+    def last(ids: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+        return np.append(first[ids[1:]] | (sentence[1:] != sentence[:-1]), np.ones(min(len(ids), 1), bool))
 
-    def encode_words(words: list[str]) -> Iterator[bytes]:
-        plain = [word[:1] == " " and word[1:].isalpha() for word in words]
-        return _encoded_words(tokenizer, words, plain, last, between="")
+    def encode_words(words: pa.Array) -> Ids:
+        return encoded_words(tokenizer, words, pc.match_substring_regex(words, r"^ \pL+$"), last, between="")
 
     def split(texts: pa.Array) -> pa.ListArray:
-        return split_between(texts, r"[\pL\pN\pP\pS]")
+        # The ends of a text count as white space here, which only sends more texts the long way.
+        spaced = pc.match_substring_regex(texts, r"(^|[^\pL\pN\pP\pS]) ([^\pL\pN\pP\pS]|$)").to_numpy(zero_copy_only=False)
+        if not spaced.any():
+            return split_at_spaces(texts)
+        parts = [split_at_spaces(texts.filter(pa.array(~spaced))), split_between(texts.filter(pa.array(spaced)), r"[\pL\pN\pP\pS]")]
+        return pa.concat_arrays(parts).take(pa.array(np.argsort(np.concatenate([np.flatnonzero(~spaced), np.flatnonzero(spaced)]))))
 
     return WordEncoder(split, encode_words, tails=".,;:!?")
 
