@@ -47,6 +47,7 @@ from pyspark.sql import functions as F
 from dinewise.llm.projection_passes import linked_groups
 from dinewise.llm.shingles import mix, shingle_sets, text_slices
 from dinewise.operators.graph import component_roots
+from dinewise.plans.grouping import aggregate_by
 from dinewise.plans.sizing import bounded_broadcast
 from dinewise.session import ensure_checkpoint_dir
 
@@ -307,7 +308,7 @@ def _component_links(docs: DataFrame, meetings: DataFrame, roots: DataFrame, siz
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         counts = rows.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n")).checkpoint(eager=True)
         dealt = rows.join(sets, "id").join(counts, "component").withColumn("block", F.expr("pmod(xxhash64(id), n)"))
-        return dealt.groupBy("component", "block").agg(F.collect_list(F.struct("id", "members")).alias(name)).checkpoint(eager=True)
+        return aggregate_by(dealt, ["component", "block"], F.collect_list(F.struct("id", "members")).alias(name)).checkpoint(eager=True)
 
     pairs = blocks(meetings, "x").drop("block").join(blocks(members, "y").drop("block"), "component")
     return pairs.select("x", "y").mapInArrow(run, "src long, dst long")

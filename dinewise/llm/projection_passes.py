@@ -10,7 +10,10 @@ Method
     3. Where many vectors point roughly the same way, a window reaches less far.
        Each pass therefore also says how likely it was to find a pair at the
        threshold for each vector.  Vectors for which all passes together were
-       not likely enough are compared with each other in full, block by block.
+       not likely enough get further passes, in which planes go through their
+       mean instead of the origin: without their common direction they spread
+       again.  What even these may have missed, or a table so small that fewer
+       rows move that way, is compared in full, block by block.
     4. All edges are united into components.
     5. Every link lies inside a component, so links are counted there exactly,
        block against block; no pair leaves a task.
@@ -31,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinewise.operators.graph import component_roots
+from dinewise.plans.grouping import aggregate_by
 from dinewise.session import ensure_checkpoint_dir
 
 WINDOW = 256
@@ -45,15 +49,25 @@ def _same_side(threshold: float) -> float:
     return 1 - math.acos(threshold) / math.pi
 
 
-def passes_needed(vectors: int, threshold: float) -> int:
-    """Passes after which a pair of evenly spread vectors at the threshold is missed with a probability below ``MISS``.
+def _same_side_from(radius: np.ndarray | float, threshold: float) -> np.ndarray:
+    """The least such probability for a plane through a point at the distance ``radius`` from one of the vectors.
+
+    Unit vectors at the threshold are sqrt(2 - 2 * threshold) apart; seen from
+    that point, this takes up an angle of at most the arcsine of its ratio to
+    the radius.
+    """
+    ratio = math.sqrt(2 - 2 * threshold) / np.maximum(radius, 1e-9)
+    return np.where(ratio < 1, 1 - np.arcsin(np.minimum(ratio, 1)) / np.pi, 0.0)
+
+
+def passes_needed(vectors: int, same_side: float) -> int:
+    """Passes after which a pair of evenly spread vectors is missed with a probability below ``MISS``.
 
     A window reaches over the vectors that agree on about log2(vectors / window)
-    sides; two vectors lie on the same side of a plane with probability
-    1 - angle / pi.
+    sides; ``same_side`` is the probability that the pair agrees on one.
     """
     depth = max(0.0, math.log2(max(vectors, 1) / WINDOW)) + 1
-    meet = _same_side(threshold) ** depth
+    meet = same_side**depth
     return math.ceil(math.log(MISS) / math.log(1 - min(meet, 0.999)))
 
 
@@ -71,14 +85,14 @@ def _by_length(batch: pa.RecordBatch, name: str) -> Iterator[pa.RecordBatch]:
         yield batch if (lengths == length).all() else batch.take(pa.array(np.flatnonzero(lengths == length)))
 
 
-def _keys(classes: DataFrame, passes: int) -> DataFrame:
-    """``pass, side, id, vector``: each vector's sort key in every pass."""
+def _keys(classes: DataFrame, passes: int, centre: np.ndarray | float = 0.0, first: int = 0) -> DataFrame:
+    """``pass, side, id, vector``: each vector's sort key in every pass, from planes through ``centre``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in _by_length(whole, "vector"):
-                unit = _matrix(batch.column("vector"))
-                for number in range(passes):
+                unit = _matrix(batch.column("vector")) - centre
+                for number in range(first, first + passes):
                     planes = np.random.default_rng(number).standard_normal((unit.shape[1], _PLANES))
                     sides = (unit @ planes > 0) @ (1 << np.arange(_PLANES, dtype=np.int64)[::-1])
                     yield pa.RecordBatch.from_arrays(
@@ -103,9 +117,11 @@ def linked_groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low = new
 
 
-def _log_misses(turn: np.ndarray, side: np.ndarray, threshold: float) -> np.ndarray:
+def _log_misses(turn: np.ndarray, side: np.ndarray, same_side: np.ndarray | float) -> np.ndarray:
     """For each sorted row, the logarithm of the probability that its pass misses a pair at the threshold.
 
+    ``same_side`` is the probability that such a pair agrees on a side.
+
     A pair is met if it agrees on more sides than the row does with the nearest
     rows that it is not compared with.  What lies beyond the given rows is
     taken to be like the outermost of them.
@@ -115,11 +131,11 @@ def _log_misses(turn: np.ndarray, side: np.ndarray, threshold: float) -> np.ndar
     for other in (np.maximum(start - WINDOW - 1, 0), np.minimum(start + 2 * WINDOW, len(side) - 1)):
         agreed = _PLANES + 1 - np.frexp((side ^ side[other]).astype(np.float64))[1]
         depth = np.maximum(depth, np.where(turn == turn[other], agreed, 0))
-    return np.log1p(-np.minimum(_same_side(threshold) ** depth, 0.999))
+    return np.log1p(-np.minimum(same_side**depth, 0.999))
 
 
-def _window_edges(keys: DataFrame, threshold: float) -> DataFrame:
-    """``src, dst, log_miss`` for each vector in each pass.
+def _window_edges(keys: DataFrame, threshold: float, centre: np.ndarray | None = None) -> DataFrame:
+    """``src, dst, log_miss`` for each vector in each pass, whose planes went through ``centre``.
 
     ``dst`` is a vector that neighbours within the window tie it to, if any.
     """
@@ -139,7 +155,10 @@ def _window_edges(keys: DataFrame, threshold: float) -> DataFrame:
                 same = turn[a] == turn[b]
                 low = linked_groups(len(unit), a[same], b[same])
                 ends = pa.array(ids[low], mask=low == np.arange(len(unit)))
-                misses = pa.array(_log_misses(turn, batch.column("side").to_numpy(), threshold))
+                same_side = _same_side(threshold)
+                if centre is not None:
+                    same_side = _same_side_from(np.linalg.norm(unit - centre, axis=1), threshold)
+                misses = pa.array(_log_misses(turn, batch.column("side").to_numpy(), same_side))
                 yield pa.RecordBatch.from_arrays([pa.array(ids), ends, misses], names=["src", "dst", "log_miss"])
 
     length = F.size("vector")
@@ -147,6 +166,42 @@ def _window_edges(keys: DataFrame, threshold: float) -> DataFrame:
     return ordered.mapInArrow(run, "src long, dst long, log_miss double")
 
 
+def _missed(found: DataFrame) -> DataFrame:
+    """``id`` of the vectors for which all passes in ``found`` together were not likely enough to meet a pair."""
+    missed = found.groupBy(F.col("src").alias("id")).agg(F.sum("log_miss").alias("log_miss"))
+    return missed.where(F.col("log_miss") > math.log(MISS)).select("id")
+
+
+def _mean_direction(crowd: DataFrame) -> np.ndarray:
+    """The mean of the unit vectors in ``crowd``, which have one length."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                total = _matrix(batch.column("vector")).sum(axis=0)
+                places = pa.array(np.arange(len(total), dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([places, pa.array(total)], names=["place", "total"])
+
+    sums = crowd.select("vector").mapInArrow(run, "place int, total double").groupBy("place").agg(F.sum("total").alias("total"))
+    return np.array([row.total for row in sums.orderBy("place").collect()]) / crowd.count()  # one row a dimension
+
+
+def _centred_edges(crowd: DataFrame, threshold: float) -> DataFrame | None:
+    """The edges of passes through the mean of ``crowd``, or nothing where comparing all its vectors moves fewer rows."""
+    lengths = crowd.select(F.size("vector").alias("length")).distinct().limit(2).collect()
+    if len(lengths) != 1:
+        return None
+    centre, vectors = _mean_direction(crowd), crowd.count()
+    same_side = float(_same_side_from(math.sqrt(max(1 - centre @ centre, 0)), threshold))
+    if same_side <= 0.5:
+        return None
+    # Vectors nearer to the mean than others need more passes than the average one.
+    passes = 2 * passes_needed(vectors, same_side)
+    if passes >= vectors / BLOCK:
+        return None
+    return _window_edges(_keys(crowd, passes, centre, first=1 << 16), threshold, centre).checkpoint(eager=True)
+
+
 def _crowd_edges(crowd: DataFrame, threshold: float) -> DataFrame:
     """``src, dst`` that tie together all linked vectors of ``crowd`` (``id, vector, component``).
 
@@ -197,7 +252,7 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
 
     sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).checkpoint(eager=True)
     dealt = members.join(sizes, "component").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-    blocks = dealt.groupBy("component", "block").agg(F.collect_list(F.struct("id", "vector", "copies")).alias("rows"))
+    blocks = aggregate_by(dealt, ["component", "block"], F.collect_list(F.struct("id", "vector", "copies")).alias("rows"))
     blocks = blocks.checkpoint(eager=True)
     pairs = blocks.selectExpr("component", "rows AS x").join(blocks.selectExpr("component", "rows AS y"), "component")
     return pairs.select("x", "y").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
@@ -221,10 +276,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     classes = rows.where("vector IS NOT NULL").groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")
     ).checkpoint(eager=True)
-    found = _window_edges(_keys(classes, passes_needed(classes.count(), threshold)), threshold).checkpoint(eager=True)
-    roots = component_roots(found.where("dst IS NOT NULL").select("src", "dst").distinct())
-    missed = found.groupBy(F.col("src").alias("id")).agg(F.sum("log_miss").alias("log_miss"))
-    missed = missed.where(F.col("log_miss") > math.log(MISS)).select("id")
+    passes = passes_needed(classes.count(), _same_side(threshold))
+    found = _window_edges(_keys(classes, passes), threshold).checkpoint(eager=True)
+    edges, missed = found.where("dst IS NOT NULL").select("src", "dst"), _missed(found)
+    crowd = classes.join(missed, "id").select("id", "vector").checkpoint(eager=True)
+    centred = _centred_edges(crowd, threshold)
+    if centred is not None:
+        edges = edges.unionByName(centred.where("dst IS NOT NULL").select("src", "dst"))
+        missed = _missed(centred)
+    roots = component_roots(edges.distinct())
     crowd = classes.join(missed, "id").join(roots, "id", "left")
     crowd = crowd.selectExpr("id", "vector", "coalesce(component_id, id) AS component").checkpoint(eager=True)
     if not crowd.isEmpty():

@@ -162,17 +162,28 @@ def test_vector_links_match_brute_force(spark):
     assert got == {i: (sum(i in link for link in links), roots[i]) for i in got}
 
 
-def test_vector_links_in_a_crowd(spark):
+def test_passes_through_the_mean_of_a_crowd(spark, monkeypatch):
+    # Small blocks make the passes worth while for few vectors.
+    monkeypatch.setattr(projection_passes, "BLOCK", 64)
+    compared, centred = [], []
+    in_full, passes = projection_passes._crowd_edges, projection_passes._centred_edges
+    monkeypatch.setattr(projection_passes, "_centred_edges", lambda crowd, t: centred.append((crowd.count(), passes(crowd, t))) or centred[-1][1])
+    monkeypatch.setattr(projection_passes, "_crowd_edges", lambda crowd, t: compared.append(crowd.count()) or in_full(crowd, t))
+    test_vector_links_in_a_crowd(spark, shared=0.6, near=0.76)
+    assert centred[0][0] > 6000 and centred[0][1] is not None and sum(compared) < 600
+
+
+def test_vector_links_in_a_crowd(spark, shared=0.8, near=0.55):
     draw = np.random.default_rng(4)
 
     def directions(count):
         rows = draw.standard_normal((count, 64))
         return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
-    # Vectors with a mean cosine of 0.8, the first 500 of them with a partner at about 0.91.
+    # Vectors with a mean cosine of ``shared``, the first 500 of them with a partner at about 0.91.
     own = directions(12_000)
-    partners = 0.55 * own[:500] + np.sqrt(1 - 0.55**2) * directions(500)
-    rows = np.sqrt(0.8) * directions(1) + np.sqrt(0.2) * np.concatenate([own, partners])
+    partners = near * own[:500] + np.sqrt(1 - near**2) * directions(500)
+    rows = np.sqrt(shared) * directions(1) + np.sqrt(1 - shared) * np.concatenate([own, partners])
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     unit = unit.astype(np.float32)
     exact = unit.astype(np.float64) / np.linalg.norm(unit.astype(np.float64), axis=1, keepdims=True)
