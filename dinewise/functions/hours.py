@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from dinewise.functions.sqlexpr import ident
 
 MINUTES_PER_DAY = 1440
-DAY_TEXT_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
+# As it stands in an SQL text, where a backslash is written twice.
+DAY_TEXT_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})\\z"
 
 
 def parse_day_sql(c: str) -> str:

@@ -404,18 +404,11 @@ def load_validated_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Export the seven report tables, computed from the raw tables, as CSV."""
+    """Export the seven published report tables as CSV; tables not yet published from these inputs are built first."""
     from dinewise.plans import warehouse
 
-    tables = {
-        "rating_per_year": rating_per_year(spark, root),
-        "businesses_per_sector": businesses_per_sector(spark, root),
-        "top_per_city": top_per_city(spark, root),
-        "bottom_per_city": bottom_per_city(spark, root),
-        "elite_split": elite_split(spark, root),
-        "users_per_year": users_per_year(spark, root),
-        "review_restaurant_counts": reviews_per_year(spark, root),
-    }
+    warehouse.build_warehouse(spark, root, resume=True)
+    tables = warehouse.report_tables(spark)
     return warehouse.export_report_csv(spark, tables, f"{output_root(spark)}/report_csv")
 
 

@@ -162,7 +162,7 @@ def city_name_variants(business: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n")
     )
     keyed = per_spelling.withColumn(
-        "city_key", F.lower(F.regexp_replace("city", r"^\s+|\s+$", ""))
+        "city_key", F.lower(F.regexp_replace("city", r"(?U)^\s+|\s+$", ""))
     )
     return keyed.groupBy("city_key").agg(
         F.count(F.lit(1)).alias("spellings"),
@@ -172,10 +172,9 @@ def city_name_variants(business: DataFrame) -> DataFrame:
 
 
 def friend_pieces_sql(column: str = "friends") -> str:
-    """SQL: friend ids listed in a friends text, trimmed, without empties or None."""
-    return (
-        f"filter(transform(split({column}, ',', -1), x -> trim(x)), x -> x <> '' AND x <> 'None')"
-    )
+    """SQL: friend ids listed in a friends text, without white space around them, empties or None."""
+    trimmed = r"regexp_replace(x, '(?U)^\\s+|\\s+$', '')"
+    return f"filter(transform(split({column}, ',', -1), x -> {trimmed}), x -> x <> '' AND x <> 'None')"
 
 
 def friend_list_stats(users: DataFrame) -> DataFrame:
