@@ -7,6 +7,7 @@ The folder holds ``documents`` (``doc_id, text, lang, source, n_chars``),
 from __future__ import annotations
 
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,8 +37,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's pseudonym key; the fallback is public and only fit for trials."""
-    return spark.conf.get(KEY_SETTING, "trial")
+    """The session's pseudonym key; the fallback is public and only fit for trials, so it comes with a warning."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{KEY_SETTING} is not set: anyone can undo pseudonyms made with the public trial key", stacklevel=2)
+    return key or "trial"
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
