@@ -490,6 +490,13 @@ def restaurant_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return learned.restaurant_recommendations(_restaurant_reviews(Tables(spark, root)))
 
 
+def attribute_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Attributes that restaurants often offer together."""
+    from dinewise.operators import attribute_sets
+
+    return attribute_sets.attribute_combinations(restaurant_attributes(spark, root))
+
+
 def nearby_rivals(spark: SparkSession, root: str) -> DataFrame:
     """Rivals within a kilometre of each restaurant whose coordinates are known (not filled in)."""
     from dinewise.operators import places
