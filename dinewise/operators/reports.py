@@ -40,17 +40,34 @@ def reviews_per_year(restaurant_review_rows: DataFrame) -> DataFrame:
     )
 
 
-def rating_per_year(restaurant_review_rows: DataFrame) -> DataFrame:
-    """Mean review stars per restaurant name and year, rounded to 2 places, by year."""
+def rating_sums(restaurant_review_rows: DataFrame) -> DataFrame:
+    """``name, year, total, rated``: the stars and the number of rated reviews behind each yearly mean."""
     return (
         restaurant_review_rows.select("name", "stars", year_of("date").alias("year"))
         .groupBy("name", "year")
-        .agg(rounded_mean("stars", 2).alias("average_rating"))
-        .select(F.col("name").alias("business_name"), "year", "average_rating")
-        .orderBy(F.col("year").asc_nulls_first())
+        .agg(F.sum(F.col("stars").cast(EXACT_STARS)).alias("total"), F.count("stars").alias("rated"))
     )
 
 
+def merged_rating_sums(sums: DataFrame) -> DataFrame:
+    """One row per name and year from several sets of ``rating_sums``."""
+    total = F.sum("total").cast(sums.schema["total"].dataType)
+    return sums.groupBy("name", "year").agg(total.alias("total"), F.sum("rated").alias("rated"))
+
+
+def rating_from_sums(sums: DataFrame) -> DataFrame:
+    """``business_name, year, average_rating`` from ``rating_sums``, by year."""
+    mean = F.when(F.col("rated") > 0, F.col("total") / F.col("rated"))
+    return sums.select(
+        F.col("name").alias("business_name"), "year", F.round(mean, 2).cast("double").alias("average_rating")
+    ).orderBy(F.col("year").asc_nulls_first())
+
+
+def rating_per_year(restaurant_review_rows: DataFrame) -> DataFrame:
+    """Mean review stars per restaurant name and year, rounded to 2 places, by year."""
+    return rating_from_sums(rating_sums(restaurant_review_rows))
+
+
 def businesses_per_sector(sector_rows: DataFrame) -> DataFrame:
     """Businesses with a non-null id per sector."""
     return sector_rows.groupBy("sector").agg(

@@ -98,13 +98,19 @@ def table_builders(
     }
 
 
-def _location_of(spark: SparkSession, qualified: str) -> str | None:
+def location_of(spark: SparkSession, qualified: str) -> str | None:
     if not spark.catalog.tableExists(qualified):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").collect()
     return rows[0].data_type if rows else None
 
 
+def beside(version: str, kind: str) -> str:
+    """Folder for what belongs to the table version in folder ``version`` but isn't one of its rows."""
+    location, table, run = version.rsplit("/", 2)
+    return f"{location}/_{table}_{kind}/{run}"
+
+
 def publish(spark: SparkSession, df: DataFrame, qualified: str, path: str) -> None:
     """Write ``df`` to a fresh folder, then point the catalog table at it."""
     df.write.mode("overwrite").parquet(path)
@@ -141,7 +147,8 @@ def build_warehouse(
 
     Two inputs of several tables are stored first: the labels of all reviews,
     as the labelling job writes them, and the restaurant review rows without
-    their texts.
+    their texts.  The sums behind the yearly mean ratings are kept too, so that
+    late rows can be added to them.
     """
     t = Tables(spark, root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -160,7 +167,7 @@ def build_warehouse(
     todo = []
     for name in WAREHOUSE_TABLES:
         qualified = f"{database}.{name}"
-        current = _location_of(spark, qualified)
+        current = location_of(spark, qualified)
         if resume and current and f"/run={fingerprint}-" in current:
             continue
         todo.append(name)
@@ -172,6 +179,10 @@ def build_warehouse(
         store("restaurant_reviews", marts.restaurant_reviews(restaurants, t.reviews).select(
             "business_id", "name", "user_id", "stars", "date"
         ))
+    if "rating_per_year" in todo:
+        sums = beside(f"{location}/rating_per_year/run={stamp}", "sums")
+        reports.rating_sums(stored["restaurant_reviews"]).write.mode("overwrite").parquet(sums)
+        builders["rating_per_year"] = lambda: reports.rating_from_sums(spark.read.parquet(sums))
 
     def run(name: str) -> None:
         publisher(spark, builders[name](), f"{database}.{name}", f"{location}/{name}/run={stamp}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dinewise import jobs
 from dinewise.operators import upsert
-from dinewise.plans import warehouse
+from dinewise.plans import deliveries, warehouse
 from dinewise.sources.files import load_validated_sources, read_csv_exact, stage_raw_tables, write_csv
 from dinewise.sources.tables import RAW_TABLES, Tables
 
@@ -195,9 +195,9 @@ def test_refresh_publishes_late_rows_and_reports_them(spark, root, scratch):
             rows = rows.where("date < '2018' OR date IS NULL")
         rows.write.parquet(f"{scratch}/before/{name}.parquet")
     old = _manifest(warehouse.build_warehouse(spark, f"{scratch}/before", "wh_refresh", f"{scratch}/t"))
-    kept = warehouse._location_of(spark, "wh_refresh.business")
+    kept = warehouse.location_of(spark, "wh_refresh.business")
     report = warehouse.warehouse_refresh(spark, f"{root}/odd", "wh_refresh", f"{scratch}/t").collect()
-    assert warehouse._location_of(spark, "wh_refresh.business") == kept
+    assert warehouse.location_of(spark, "wh_refresh.business") == kept
     warehouse.build_warehouse(spark, f"{root}/odd", "wh_whole", f"{scratch}/whole")
     for r in report:
         assert old[r.table_name] + r.rows_added - r.rows_removed == r.row_count
@@ -206,3 +206,40 @@ def test_refresh_publishes_late_rows_and_reports_them(spark, root, scratch):
     assert {r.table_name for r in report if r.rows_added} >= {"tip_restaurant", "nlp_review", "elite_split"}
     again = warehouse.warehouse_refresh(spark, f"{root}/odd", "wh_refresh", f"{scratch}/t").collect()
     assert not any(r.rows_added or r.rows_removed for r in again)
+
+
+def test_late_rows_reach_each_table_once(spark, root, scratch, monkeypatch):
+    t = Tables(spark, f"{root}/odd")
+    periods = {"before": "date < '2016' OR date IS NULL", "first": "date >= '2016' AND date < '2018'", "second": "date >= '2018'"}
+    for period, rows in periods.items():
+        for name in ("reviews", "tips"):
+            getattr(t, name).where(rows).write.parquet(f"{scratch}/{period}/{name}.parquet")
+    for name in {*RAW_TABLES, "sentiment_lexicon"} - {"reviews", "tips"}:
+        getattr(t, name).write.parquet(f"{scratch}/before/{name}.parquet")
+    old = _manifest(warehouse.build_warehouse(spark, f"{scratch}/before", "wh_late", f"{scratch}/t"))
+    kept = warehouse.location_of(spark, "wh_late.business")
+
+    def merge(period):
+        return deliveries.merge_late_rows(spark, f"{scratch}/before", f"{scratch}/{period}", "wh_late").collect()
+
+    for r in merge("first"):
+        assert old[r.table_name] + r.rows_added - r.rows_removed == r.row_count
+    switch = warehouse.switch_table
+
+    def stops(spark, df, qualified, path):
+        if qualified.endswith("rating_per_year"):
+            raise RuntimeError("stopped")
+        switch(spark, df, qualified, path)
+
+    monkeypatch.setattr(warehouse, "switch_table", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        merge("second")
+    monkeypatch.setattr(warehouse, "switch_table", switch)
+    assert {r.table_name for r in merge("second") if r.rows_added} == {"rating_per_year", "elite_split"}
+    for period in ("second", "first"):  # delivered again
+        assert not any(r.rows_added or r.rows_removed for r in merge(period))
+    assert warehouse.location_of(spark, "wh_late.business") == kept
+    warehouse.build_warehouse(spark, f"{root}/odd", "wh_at_once", f"{scratch}/whole")
+    for name in warehouse.WAREHOUSE_TABLES:
+        assert bag(rows_of_spark(spark.table(f"wh_late.{name}"))) == bag(
+            rows_of_spark(spark.table(f"wh_at_once.{name}"))), name
