@@ -506,6 +506,21 @@ def nearby_rivals(spark: SparkSession, root: str) -> DataFrame:
     return places.nearby_rivals(_restaurants(t).select("business_id", "stars").join(located, "business_id"))
 
 
+def duplicate_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses that are probably listed twice under different ids."""
+    from dinewise.operators import places
+
+    return places.duplicate_businesses(Tables(spark, root).business)
+
+
+def reviewer_circles(spark: SparkSession, root: str) -> DataFrame:
+    """Circles of app users who review the same restaurants."""
+    from dinewise.operators import circles
+
+    t = Tables(spark, root)
+    return circles.reviewer_circles(marts.only_restaurants(_restaurants(t), t.app_reviews))
+
+
 def rating_seen_when_writing(spark: SparkSession, root: str) -> DataFrame:
     """The rating each restaurant was known to have when a review of it was written, on the site or in the app."""
     from dinewise.operators import known_ratings, upsert

@@ -66,3 +66,46 @@ def nearby_rivals(restaurants: DataFrame, metres: float = RIVAL_METRES) -> DataF
         "business_id", "rivals", "IF(rated > 0, total / rated, NULL) AS rivals_avg_stars",
         "nearest.id AS nearest_id", "nearest.metres AS nearest_m",
     )
+
+
+# A name of n characters may differ in n / 5 of them.  Cut into n div 5 + 1 parts, one part is then left as it is.
+_EDITS = "length({0}) div 5"
+_PART = "CASE WHEN length({0}) < 2 THEN 1 WHEN length({0}) < 10 THEN 2 WHEN length({0}) < 20 THEN 3 ELSE 4 END"
+LISTED_TWICE_METRES = 300
+
+
+def duplicate_businesses(business: DataFrame, metres: float = LISTED_TWICE_METRES) -> DataFrame:
+    """``business_id, other_id, edits, metres`` for businesses that are probably listed twice.
+
+    These lie within ``metres`` of each other, and at most a fifth of the longer
+    name has to be edited to get the other; only letters and digits count, in
+    lower case.  Each pair is given once, the smaller id first.  Businesses
+    without a location or without letters and digits in their name are left out.
+
+    All such pairs are found: the names of a pair share a few characters at
+    nearly the same position, so only neighbours that do are compared.
+    """
+    named = business.where("latitude IS NOT NULL AND longitude IS NOT NULL").selectExpr(
+        "business_id", "latitude", "longitude", r"regexp_replace(lower(name), '[^\\p{L}\\p{Nd}]', '') AS name"
+    ).where("name != ''")
+    parts, size = f"({_EDITS.format('name')} + 1)", _PART.format("name")
+    # The start of each part of the longer name, in the cells around it.
+    starts = f"transform(sequence(0, CAST({parts} AS int) - 1), i -> CAST(i * length(name) div {parts} AS int))"
+    longer = named.selectExpr("*", f"explode(transform({starts}, p -> struct(p AS at, substr(name, p + 1, {size}) AS part))) AS p")
+    longer = longer.selectExpr("*", f"explode({_cell(metres, 1)}) AS cell").selectExpr("*", "p.part AS part").alias("b")
+    # Every run of that many characters in the shorter one, whose partner may be a quarter longer.
+    reach = "repeat('x', CAST(length(name) + length(name) div 4 AS int))"
+    sizes = f"array_distinct(array({size}, {_PART.format(reach)}))"
+    runs = f"flatten(transform({sizes}, n -> transform(sequence(0, greatest(length(name) - n, 0)), q -> struct(q AS at, substr(name, q + 1, n) AS part))))"
+    shorter = named.selectExpr("*", f"{_cell(metres)} AS cell", f"explode({runs}) AS p").selectExpr("*", "p.part AS part").alias("a")
+    edits = _EDITS.format("b.name")
+    shift, extra = "(b.p.at - a.p.at)", "(length(b.name) - length(a.name))"
+    near = shorter.join(longer, ["cell", "part"]).where(
+        f"a.business_id != b.business_id AND {extra} >= 0 AND abs({shift}) + abs({extra} - {shift}) <= {edits}"
+    )
+    pairs = near.selectExpr(
+        "least(a.business_id, b.business_id) AS business_id", "greatest(a.business_id, b.business_id) AS other_id",
+        f"levenshtein(a.name, b.name, CAST({edits} AS int)) AS edits",
+        f"IF(a.business_id < b.business_id, {distance_sql('a', 'b')}, {distance_sql('b', 'a')}) AS metres",
+    )
+    return pairs.where(f"edits >= 0 AND metres <= {metres}").distinct()

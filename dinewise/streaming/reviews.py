@@ -27,6 +27,10 @@ from dinewise.functions.dates import valid_timestamp, year_of
 from dinewise.operators import sentiment, upsert
 from dinewise.sources.tables import SCHEMAS
 
+#: A review later than this after the previous one starts a new run.  Dates are whole seconds, and Spark joins
+#: sessions that touch, so this is a day less one second.
+BURST_GAP = "86399 seconds"
+
 
 def read_stream(
     spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None
@@ -185,3 +189,46 @@ def monthly_volume(
         .outputMode("append")
     )
     return _start(writer, trigger)
+
+
+def maintain_review_bursts(
+    stream: DataFrame, restaurant_rows: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the runs of reviews of each restaurant; read them with ``read_review_bursts``.
+
+    A review less than a day after the previous one belongs to the same run.
+    Each micro-batch stores the runs among its own reviews, so it needs neither
+    earlier batches nor a watermark, and no late review is dropped.  Reviews
+    without a valid date are left out.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.join(restaurant_rows.select("business_id"), "business_id", "left_semi").select(
+            "business_id", "stars", valid_timestamp("date").alias("at")
+        )
+        runs = dated.where("at IS NOT NULL").groupBy("business_id", F.session_window("at", BURST_GAP)).agg(
+            F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count(F.lit(1)).alias("reviews"),
+            F.sum("stars").alias("stars"), F.count("stars").alias("rated"),
+        )
+        write_batch(runs.drop("session_window"), table, batch_id)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
+def read_review_bursts(spark: SparkSession, table: str) -> DataFrame:
+    """``business_id, first_at, last_at, reviews, avg_stars`` of runs of two reviews or more.
+
+    Runs of different micro-batches that overlap or follow each other within a
+    day are one.  ``avg_stars`` is null if no review has stars.
+    """
+    runs = spark.read.parquet(table)
+    until = F.expr(f"concat(unix_timestamp(last_at + INTERVAL {BURST_GAP}) - unix_timestamp(first_at), ' seconds')")
+    merged = runs.groupBy("business_id", F.session_window("first_at", until)).agg(
+        F.min("first_at").alias("first"), F.max("last_at").alias("last"), F.sum("reviews").alias("reviews"),
+        F.sum("stars").alias("stars"), F.sum("rated").alias("rated"),
+    )
+    return merged.where("reviews > 1").selectExpr(
+        "business_id", "date_format(first, 'yyyy-MM-dd HH:mm:ss') AS first_at",
+        "date_format(last, 'yyyy-MM-dd HH:mm:ss') AS last_at", "reviews", "IF(rated > 0, stars / rated, NULL) AS avg_stars",
+    )

@@ -8,7 +8,7 @@ from math import asin, cos, radians, sin, sqrt
 import numpy as np
 
 from dinewise.operators.known_ratings import rating_seen_when_writing
-from dinewise.operators.places import nearby_rivals
+from dinewise.operators.places import duplicate_businesses, nearby_rivals
 
 
 def _metres(a, b):
@@ -57,3 +57,42 @@ def test_known_ratings_match_a_lookup_for_each_review(spark):
             rated = [stars for stars in known if stars is not None]
             expected[i] = (len(known), sum(rated) / len(rated) if rated else None)
     assert got == expected
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_businesses_listed_twice_match_all_pairs(spark):
+    draw, letters = np.random.default_rng(3), "abcdeé1ж"
+    names = ["", "a", "ab", "abcd", "abcde", "Bella Vita", "Ресторан Дружба", "the golden spoon and fork", "x" * 60, "long name " * 12]
+    rows = []
+    for i in range(600):
+        name = list(names[i % len(names)])
+        for _ in range(int(draw.integers(0, 1 + len(name) // 4 + 1))):
+            at = int(draw.integers(0, len(name) + 1))
+            name[at:at + int(draw.integers(0, 2))] = draw.choice(list(letters), int(draw.integers(0, 2))).tolist()
+        text = "".join(name)
+        text = f' "{text.upper()}" !' if i % 3 else text
+        spot = (48.0, 11.0) if i % 4 == 0 else (48 + float(draw.uniform(0, 0.006)), 11 + float(draw.uniform(0, 0.006)))
+        rows.append((f"b{i:03}", text, *spot))
+    odd = [("n1", None, 48.0, 11.0), ("n2", "ab", None, 11.0), ("n3", "?!", 48.0, 11.0)]
+    table = spark.createDataFrame(rows + odd, "business_id string, name string, latitude double, longitude double")
+    got = {(r.business_id, r.other_id): (r.edits, r.metres) for r in duplicate_businesses(table).collect()}
+    keys = ["".join(c for c in r[1].lower() if c.isalnum()) for r in rows]
+    expected = {}
+    for i, a in enumerate(rows):
+        for j in range(i + 1, len(rows)):
+            longer = max(len(keys[i]), len(keys[j]))
+            if keys[i] and keys[j] and abs(len(keys[i]) - len(keys[j])) <= longer // 5 and _metres(a[2:], rows[j][2:]) <= 300:
+                edits = _edits(keys[i], keys[j])
+                if edits <= longer // 5:
+                    expected[a[0], rows[j][0]] = edits
+    assert len(expected) > 500 and {pair: edits for pair, (edits, _) in got.items()} == expected
+    place = {r[0]: r[2:] for r in rows}
+    assert all(abs(metres - _metres(place[a], place[b])) < 1e-4 for (a, b), (_, metres) in got.items())

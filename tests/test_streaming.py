@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,36 @@ def test_a_failed_batch_loses_nothing(spark, scratch):
     for _ in range(2):  # a replay changes nothing
         S.write_batch(batch(("a", 2), ("c", 2)), f"{scratch}/t", 1)
         assert table() == {"a": 2, "b": 1, "c": 2, None: 1}
+
+
+def test_bursts_do_not_depend_on_the_order_of_arrival(spark, scratch):
+    # Made-up reviews: hours after the start, of which some arrive in a later file than their neighbours.
+    hours = [0, 23, 47, 71, 80, 104.5, 300, 320, 343.99, 500, 900, 924, 947.99]
+    start = datetime(2019, 3, 1)
+    rows = [(f"r{i}", "u", b, None if i in (9, 10) else float(i % 5 + 1), str(start + timedelta(hours=h)), "2020-01-01 00:00:00")
+            for b in ("b1", "b2") for i, h in enumerate(hours)]
+    rows += [("d", "u", "b1", 2.0, "2019-06-01", "2020-01-01 00:00:00"), ("e", "u", "b1", 2.0, "2019-06-01 23:59:59", "2020-01-01 00:00:00")]
+    odd = [("x", "u", "b1", 1.0, "n/a", "2020-01-01 00:00:00"), ("y", "u", "shop", 1.0, str(start), "2020-01-01 00:00:00"),
+           ("z", "u", None, 1.0, str(start), "2020-01-01 00:00:00")]
+    schema = "review_id string, user_id string, business_id string, stars float, date string, received_at string"
+    for part in range(3):
+        spark.createDataFrame((rows + odd)[part::3], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    places = spark.createDataFrame([("b1",), ("b2",)], "business_id string")
+    for _ in range(2):  # a restart changes nothing
+        stream = S.read_stream(spark, f"{scratch}/feed", "app_reviews", 1)
+        S.maintain_review_bursts(stream, places, f"{scratch}/runs", f"{scratch}/ck").awaitTermination()
+        got = {tuple(r) for r in S.read_review_bursts(spark, f"{scratch}/runs").collect()}
+        expected = set()
+        for b in ("b1", "b2"):
+            dated = sorted((datetime.fromisoformat(r[4]), r[3]) for r in rows if r[2] == b and r[3] is not None)
+            dated += [(datetime.fromisoformat(r[4]), None) for r in rows if r[2] == b and r[3] is None]
+            runs = []
+            for at, stars in sorted(dated, key=lambda x: x[0]):
+                if not runs or at - runs[-1][-1][0] >= timedelta(days=1):
+                    runs.append([])
+                runs[-1].append((at, stars))
+            for run in runs:
+                rated = [stars for _, stars in run if stars is not None]
+                if len(run) > 1:
+                    expected.add((b, str(run[0][0]), str(run[-1][0]), len(run), sum(rated) / len(rated) if rated else None))
+        assert got == expected
