@@ -390,6 +390,13 @@ def warehouse_restart(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.warehouse_restart(spark, root)
 
 
+def reporting_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Publish restaurants, users, days, reviews, tips and check-ins as a star schema."""
+    from dinewise.plans import star_schema
+
+    return star_schema.publish_star_schema(spark, root)
+
+
 def stage_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     from dinewise.sources.files import stage_raw_tables as stage
 
