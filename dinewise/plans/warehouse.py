@@ -11,12 +11,16 @@ leaves only unreferenced folders behind.
 version was built from the same input files and rebuilds every other table
 whole.  Earlier version folders are kept; removing them is left to the
 storage's retention policy, since the job only deletes what it wrote itself.
+
+The tables in ``BUCKETED`` are stored in buckets by ``business_id``, so joins
+and groupings of them by business need no shuffle.
 """
 
 from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -45,13 +49,22 @@ REPORT_TABLES = [
     "users_per_year", "review_restaurant_counts",
 ]
 
+# Tables with one row or a week of hours per business.  Tips and labels aren't
+# among them: a very popular restaurant would make one bucket far larger than the
+# others, and a join without a shuffle can't split it.
+BUCKETED = {
+    "business", "business_restaurant", "checkin_restaurant", "hours_restaurant",
+    "hours_restaurant_split", "attribute_restaurant",
+}
+BUSINESSES_PER_BUCKET = 250_000
+
 # Tables that aggregate the restaurant review rows.
 REVIEW_TABLES = {"review_restaurant_counts", "rating_per_year", "elite_split"}
 
 
 def input_fingerprint(t: Tables, names=RAW_TABLES + ["sentiment_lexicon"]) -> str:
     """Short digest of the paths, sizes and modification times of the raw tables' files."""
-    paths = [table_path(t.root, name) for name in names]
+    paths = [t.path(name) for name in names]
     files = t.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     # Only the listing is read, not the files' content.
     digest = files.agg(
@@ -111,27 +124,58 @@ def beside(version: str, kind: str) -> str:
     return f"{location}/_{table}_{kind}/{run}"
 
 
-def publish(spark: SparkSession, df: DataFrame, qualified: str, path: str) -> None:
+def bucket_count(businesses: int) -> int:
+    """Buckets for tables over so many businesses: a power of two, so older and newer tables still fit together."""
+    return 1 << max(0, -(-businesses // BUSINESSES_PER_BUCKET) - 1).bit_length()
+
+
+def write_rows(df: DataFrame, qualified: str, path: str, buckets: int = 0) -> None:
+    """Write the rows of a version of table ``qualified`` to ``path``, in buckets by business if asked for."""
+    if not buckets:
+        df.write.mode("overwrite").parquet(path)
+        return
+    # Spark writes buckets only for a catalog table: one that exists until its files are complete.
+    written = f"{qualified}_{uuid.uuid4().hex}"
+    df.repartition(buckets, "business_id").write.bucketBy(buckets, "business_id").sortBy("business_id").option(
+        "path", path
+    ).mode("overwrite").saveAsTable(written)
+    df.sparkSession.sql(f"DROP TABLE {written}")
+
+
+def publish(spark: SparkSession, df: DataFrame, qualified: str, path: str, buckets: int = 0) -> None:
     """Write ``df`` to a fresh folder, then point the catalog table at it."""
-    df.write.mode("overwrite").parquet(path)
-    switch_table(spark, df, qualified, path)
+    write_rows(df, qualified, path, buckets)
+    switch_table(spark, df, qualified, path, buckets)
+
 
+def buckets_of(spark: SparkSession, qualified: str) -> int:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Num Buckets'").collect()
+    return int(rows[0].data_type) if rows else 0
 
-def switch_table(spark: SparkSession, df: DataFrame, qualified: str, path: str) -> None:
+
+def switch_table(spark: SparkSession, df: DataFrame, qualified: str, path: str, buckets: int = 0) -> None:
     """Point the catalog table at ``path``, where the rows of ``df`` are written.
 
-    A table whose columns changed is registered anew; its files stay.
+    A table whose columns or number of buckets changed is registered anew; its
+    files stay.
     """
     if spark.catalog.tableExists(qualified):
         columns = [(c.name, c.dataType) for c in spark.catalog.listColumns(qualified)]
-        if columns == df.dtypes:
+        if columns == df.dtypes and buckets_of(spark, qualified) == buckets:
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
             spark.catalog.refreshTable(qualified)
             return
         if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
             raise ValueError(f"{qualified} has other columns and was not published by this job")
         spark.sql(f"DROP TABLE {qualified}")
-    spark.catalog.createTable(qualified, path=path, source="parquet")
+    if buckets:
+        columns = ", ".join(f"{ident(name)} {kind}" for name, kind in df.dtypes)
+        spark.sql(
+            f"CREATE TABLE {qualified} ({columns}) USING parquet "
+            f"CLUSTERED BY (business_id) SORTED BY (business_id) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+    else:
+        spark.catalog.createTable(qualified, path=path, source="parquet")
 
 
 def build_warehouse(
@@ -141,16 +185,18 @@ def build_warehouse(
     location: str | None = None,
     resume: bool = False,
     parallel: int = 4,
-    publisher: Callable[[SparkSession, DataFrame, str, str], None] = publish,
+    publisher: Callable[[SparkSession, DataFrame, str, str, int], None] = publish,
+    elsewhere: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run the warehouse job over the raw tables in ``root``; return the manifest.
 
     Two inputs of several tables are stored first: the labels of all reviews,
     as the labelling job writes them, and the restaurant review rows without
     their texts.  The sums behind the yearly mean ratings are kept too, so that
-    late rows can be added to them.
+    late rows can be added to them.  ``elsewhere`` names the folder of each raw
+    table that isn't in ``root``.
     """
-    t = Tables(spark, root)
+    t = Tables(spark, root, elsewhere)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     location = (location or f"{output_root(spark)}/{database}_tables").rstrip("/")
     fingerprint = input_fingerprint(t)
@@ -184,8 +230,11 @@ def build_warehouse(
         reports.rating_sums(stored["restaurant_reviews"]).write.mode("overwrite").parquet(sums)
         builders["rating_per_year"] = lambda: reports.rating_from_sums(spark.read.parquet(sums))
 
+    buckets = bucket_count(t.business.count())
+
     def run(name: str) -> None:
-        publisher(spark, builders[name](), f"{database}.{name}", f"{location}/{name}/run={stamp}")
+        path = f"{location}/{name}/run={stamp}"
+        publisher(spark, builders[name](), f"{database}.{name}", path, buckets if name in BUCKETED else 0)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(run, todo))
@@ -223,11 +272,11 @@ def warehouse_refresh(
     """
     changes: dict[str, tuple[int, int]] = {}
 
-    def publish_changes(spark: SparkSession, df: DataFrame, qualified: str, path: str) -> None:
-        df.write.mode("overwrite").parquet(path)
+    def publish_changes(spark: SparkSession, df: DataFrame, qualified: str, path: str, buckets: int) -> None:
+        write_rows(df, qualified, path, buckets)
         changes[qualified] = row_changes(spark.table(qualified), spark.read.parquet(path))
         if any(changes[qualified]):
-            switch_table(spark, df, qualified, path)
+            switch_table(spark, df, qualified, path, buckets)
 
     counts = build_warehouse(spark, root, database, location, publisher=publish_changes).collect()
     return spark.createDataFrame(

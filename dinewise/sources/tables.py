@@ -97,16 +97,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the raw tables of one data folder."""
+    """Lazy accessor for the raw tables of one data folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``elsewhere`` names the data folder of each table that isn't read from ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.elsewhere = elsewhere or {}
+
+    def path(self, name: str) -> str:
+        return table_path(self.elsewhere.get(name, self.root), name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.elsewhere.get(name, self.root), name)
 
 
 # A stable identity for each input row: the file it was read from (as a

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from dinewise import jobs
+from dinewise.plans import warehouse
 from dinewise.sources.tables import Tables
 
 
@@ -90,3 +91,27 @@ def test_a_popular_restaurant_is_split_over_tasks(spark, many_files, job):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_published_tables_join_by_business_without_a_shuffle(spark, root, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse, "BUSINESSES_PER_BUCKET", 10)
+    path = f"{root}/sf0.001"
+    warehouse.build_warehouse(spark, path, "wh_buckets", scratch)
+    assert warehouse.buckets_of(spark, "wh_buckets.business") > 1
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        names = spark.table("wh_buckets.business_restaurant").select("business_id", "cuisine")
+        joined = names.join(spark.table("wh_buckets.checkin_restaurant"), "business_id").groupBy("business_id").count()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        found = {r.business_id: r["count"] for r in joined.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = jobs.restaurant_checkins(spark, path).groupBy("business_id").count()
+    assert found == {r.business_id: r["count"] for r in rows.collect()}
+    # Another number of buckets replaces the tables too.
+    monkeypatch.setattr(warehouse, "BUSINESSES_PER_BUCKET", 250_000)
+    warehouse.build_warehouse(spark, path, "wh_buckets", scratch)
+    assert warehouse.buckets_of(spark, "wh_buckets.business") == 1
+    assert spark.table("wh_buckets.business").count() == jobs.clean_business(spark, path).count()
