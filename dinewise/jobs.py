@@ -397,6 +397,13 @@ def reporting_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return star_schema.publish_star_schema(spark, root)
 
 
+def purge_closed_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Erase closed accounts from copies of the raw tables and republish the report tables."""
+    from dinewise.plans import closed_accounts
+
+    return closed_accounts.purge_closed_accounts(spark, root)
+
+
 def stage_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     from dinewise.sources.files import stage_raw_tables as stage
 
