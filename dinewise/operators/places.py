@@ -31,6 +31,17 @@ def _cell(metres: float, reach: int = 0) -> str:
     return f"flatten(flatten(transform({near}, dx -> transform({near}, dy -> transform({near}, dz -> struct({cube}))))))"
 
 
+def _cells_within(metres: float, width: float) -> str:
+    """SQL: an array of the cubes, ``width`` metres wide, that lie at least partly within ``metres`` of a place."""
+    x = "cos(radians(latitude)) * cos(radians(longitude))", "cos(radians(latitude)) * sin(radians(longitude))", "sin(radians(latitude))"
+    # A metre more, so that rounding loses no neighbour.
+    spans = [
+        f"sequence(CAST(floor(({c} * {EARTH_METRES} - {metres + 1}) / {width}) AS long), CAST(floor(({c} * {EARTH_METRES} + {metres + 1}) / {width}) AS long))"
+        for c in x
+    ]
+    return f"flatten(flatten(transform({spans[0]}, x -> transform({spans[1]}, y -> transform({spans[2]}, z -> struct(x, y, z))))))"
+
+
 def nearby_rivals(restaurants: DataFrame, metres: float = RIVAL_METRES) -> DataFrame:
     """``business_id, rivals, rivals_avg_stars, nearest_id, nearest_m`` for each restaurant with a location.
 
@@ -49,7 +60,8 @@ def nearby_rivals(restaurants: DataFrame, metres: float = RIVAL_METRES) -> DataF
     points = points.join(seconds.groupBy(place).agg(F.min("business_id").alias("second_id")), place, "left")
     a = points.select(*place, F.explode(F.expr(_cell(metres, 1))).alias("cell")).alias("a")
     b = points.withColumn("cell", F.expr(_cell(metres))).alias("b")
-    near = a.join(b, "cell").where("a.latitude != b.latitude OR a.longitude != b.longitude")
+    # Spark takes the rows around each place for as few as the places, and would send them all through the driver.
+    near = a.hint("merge").join(b, "cell").where("a.latitude != b.latitude OR a.longitude != b.longitude")
     near = near.selectExpr("a.latitude", "a.longitude", "here", "stars_here", "rated_here", "first_id", f"{distance_sql('a', 'b')} AS metres")
     around = near.where(F.col("metres") <= metres).groupBy(place).agg(
         F.sum("here").alias("others"), F.sum("stars_here").alias("stars_there"), F.sum("rated_here").alias("rated_there"),
@@ -72,6 +84,8 @@ def nearby_rivals(restaurants: DataFrame, metres: float = RIVAL_METRES) -> DataF
 _EDITS = "length({0}) div 5"
 _PART = "CASE WHEN length({0}) < 2 THEN 1 WHEN length({0}) < 10 THEN 2 WHEN length({0}) < 20 THEN 3 ELSE 4 END"
 LISTED_TWICE_METRES = 300
+#: Width of the cubes in which names are compared, in search distances: most places then reach few cubes.
+_NAME_CELL = 4
 
 
 def duplicate_businesses(business: DataFrame, metres: float = LISTED_TWICE_METRES) -> DataFrame:
@@ -92,15 +106,16 @@ def duplicate_businesses(business: DataFrame, metres: float = LISTED_TWICE_METRE
     # The start of each part of the longer name, in the cells around it.
     starts = f"transform(sequence(0, CAST({parts} AS int) - 1), i -> CAST(i * length(name) div {parts} AS int))"
     longer = named.selectExpr("*", f"explode(transform({starts}, p -> struct(p AS at, substr(name, p + 1, {size}) AS part))) AS p")
-    longer = longer.selectExpr("*", f"explode({_cell(metres, 1)}) AS cell").selectExpr("*", "p.part AS part").alias("b")
+    longer = longer.selectExpr("*", f"explode({_cells_within(metres, _NAME_CELL * metres)}) AS cell").selectExpr("*", "p.part AS part").alias("b")
     # Every run of that many characters in the shorter one, whose partner may be a quarter longer.
     reach = "repeat('x', CAST(length(name) + length(name) div 4 AS int))"
     sizes = f"array_distinct(array({size}, {_PART.format(reach)}))"
     runs = f"flatten(transform({sizes}, n -> transform(sequence(0, greatest(length(name) - n, 0)), q -> struct(q AS at, substr(name, q + 1, n) AS part))))"
-    shorter = named.selectExpr("*", f"{_cell(metres)} AS cell", f"explode({runs}) AS p").selectExpr("*", "p.part AS part").alias("a")
+    shorter = named.selectExpr("*", f"{_cell(_NAME_CELL * metres)} AS cell", f"explode({runs}) AS p").selectExpr("*", "p.part AS part").alias("a")
     edits = _EDITS.format("b.name")
     shift, extra = "(b.p.at - a.p.at)", "(length(b.name) - length(a.name))"
-    near = shorter.join(longer, ["cell", "part"]).where(
+    # A business has dozens of rows on either side, far more than Spark estimates; none of them goes through the driver.
+    near = shorter.hint("merge").join(longer, ["cell", "part"]).where(
         f"a.business_id != b.business_id AND {extra} >= 0 AND abs({shift}) + abs({extra} - {shift}) <= {edits}"
     )
     pairs = near.selectExpr(

@@ -96,3 +96,11 @@ def test_businesses_listed_twice_match_all_pairs(spark):
     assert len(expected) > 500 and {pair: edits for pair, (edits, _) in got.items()} == expected
     place = {r[0]: r[2:] for r in rows}
     assert all(abs(metres - _metres(place[a], place[b])) < 1e-4 for (a, b), (_, metres) in got.items())
+
+
+def test_names_in_cells_are_not_broadcast(spark, capsys):
+    # Each business has dozens of rows on either side of the join, whatever size is estimated for them.
+    table = spark.createDataFrame([("a", "Bella", 48.0, 11.0)], "business_id string, name string, latitude double, longitude double")
+    duplicate_businesses(table).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
