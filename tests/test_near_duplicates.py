@@ -88,6 +88,14 @@ def test_large_group_of_similar_reviews(spark, monkeypatch):
     assert {(r.group_id, r.group_size) for r in got} == {("r0000", 600)} and len(got) == 600
 
 
+def test_buckets_and_shingle_sets_are_not_broadcast(spark, capsys):
+    # Both grow with the reviews and are far larger than estimated.
+    texts = spark.range(4).selectExpr("unhex(md5(CAST(id AS string))) AS id", "sequence(id, id + 9) AS shingles")
+    near_duplicates.similar_texts(texts, 0.8).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_on_review_table_are_similar(spark, root):
     path = f"{root}/sf0.01"
     groups = jobs.near_duplicate_reviews(spark, path).collect()
