@@ -10,10 +10,12 @@ repeats the current round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinewise.operators.audits import friend_pieces_sql
+from dinewise.plans.ordering import with_positions
 from dinewise.session import ensure_checkpoint_dir
 
 
@@ -96,6 +98,24 @@ def _link_smaller(links: DataFrame) -> DataFrame:
     return moved.unionByName(lowest.selectExpr("src", "low AS dst")).distinct()
 
 
+def friend_lists(users: DataFrame, ids: DataFrame) -> DataFrame:
+    """``v, friends``: the numbers of each user's friends; ``ids`` has the number ``v`` of every user ``id``."""
+    edges = directed_edges(users)
+    for end in ("src", "dst"):
+        edges = edges.join(ids.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("v", f"{end}_v")
+    return edges.groupBy(F.col("src_v").alias("v")).agg(F.collect_list("dst_v").alias("friends"))
+
+
+def inflow(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``v, inflow``: the scores that users receive when each divides its own among its friends.
+
+    Persisted ``links`` stay where they are, since they are already divided by
+    user; only the scores move.
+    """
+    sent = links.join(ranks, "v").select(F.explode("friends").alias("v"), (F.col("r") / F.size("friends")).alias("part"))
+    return sent.groupBy("v").agg(F.sum("part").alias("inflow"))
+
+
 def link_rank(
     users: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 500
 ) -> DataFrame:
@@ -108,30 +128,30 @@ def link_rank(
     """
     spark = users.sparkSession
     ensure_checkpoint_dir(spark)
-    ids = vertices(users).checkpoint(eager=True)
+    # Whole numbers instead of ids: all that a round moves is numbers and scores.
+    ids = with_positions(vertices(users), [F.col("id").asc()], "v").checkpoint(eager=True)
     n = ids.count()
     if n == 0:
         return ids.select(F.col("id").alias("user_id"), F.lit(0.0).alias("rank_score"))
-    edges = directed_edges(users)
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    links = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")).checkpoint(eager=True)
-    has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = ids.join(has_out, "id", "left").select(
-        "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("r")
+    links = friend_lists(users, ids).persist(StorageLevel.DISK_ONLY)
+    ranks = ids.select("v").join(links.select("v", F.lit(True).alias("has_out")), "v", "left").select(
+        "v", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("r")
     ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-        base = (1.0 - damping) / n + damping * dangling / n
-        incoming = links.join(ranks.select(F.col("id").alias("src"), "r"), "src").groupBy("dst").agg(
-            F.sum(F.col("r") * F.col("w")).alias("inflow")
-        )
-        new = ranks.join(incoming, ranks["id"] == incoming["dst"], "left").select(
-            "id", "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r"),
-            F.col("r").alias("_old"),
-        ).checkpoint(eager=True)
-        delta = new.agg(F.sum(F.abs(F.col("r") - F.col("_old")))).first()[0]
-        ranks = new.select("id", "has_out", "r")
-        if delta < tolerance:
-            return ranks.select(F.col("id").alias("user_id"), F.col("r").alias("rank_score"))
+    dangling = ranks.where(~F.col("has_out")).count() / n
+    try:
+        for _ in range(max_rounds):
+            base = (1.0 - damping) / n + damping * dangling / n
+            new = ranks.join(inflow(links, ranks), "v", "left").select(
+                "v", "has_out",
+                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r"),
+                F.col("r").alias("_old"),
+            ).checkpoint(eager=True)
+            delta, dangling = new.agg(
+                F.sum(F.abs(F.col("r") - F.col("_old"))), F.sum(F.when(F.col("has_out"), 0.0).otherwise(F.col("r")))
+            ).first()
+            ranks = new.select("v", "has_out", "r")
+            if delta < tolerance:
+                return ids.join(ranks, "v").select(F.col("id").alias("user_id"), F.col("r").alias("rank_score"))
+    finally:
+        links.unpersist()
     raise RuntimeError(f"link rank changed by {delta:g} after {max_rounds} rounds; raise max_rounds or lower damping")

@@ -97,3 +97,16 @@ def test_link_rank_raises_when_it_does_not_converge(spark, root):
     users = Tables(spark, f"{root}/odd").user_accounts
     with pytest.raises(RuntimeError, match="rounds"):
         graph.link_rank(users, max_rounds=1)
+
+
+def test_rounds_leave_persisted_links_in_place(spark, capsys):
+    users = spark.createDataFrame([("a", "b, c"), ("b", "a"), ("c", None)], "user_id string, friends string")
+    ids = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "id string, v long")
+    links = graph.friend_lists(users, ids).persist()
+    assert {(r.v, *sorted(r.friends)) for r in links.collect()} == {(0, 1, 2), (1, 0)}
+    received = graph.inflow(links, ids.selectExpr("v", "1.0D AS r").hint("merge"))
+    received.explain()
+    above = capsys.readouterr().out.split("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above and "Exchange" not in above.split("SortMergeJoin")[1]
+    assert {r.v: r.inflow for r in received.collect()} == {0: 1.0, 1: 0.5, 2: 0.5}
+    links.unpersist()
