@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from dinewise.functions.text import TOKEN_PATTERN
 
 HELD_OUT_PATTERN = "[A-H]$"
+#: Reviews whose features one task keeps, some 30 MB.
+ROWS_PER_TASK = 50_000
 
 
 def is_held_out(review_id: Column | str = "review_id") -> Column:
@@ -39,6 +41,16 @@ def _featurizer(num_features: int) -> list:
     ]
 
 
+def in_parts(reviews: DataFrame, rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Deal ``reviews`` to tasks of about ``rows`` each, if there are fewer tasks than that.
+
+    The optimizers keep the features of each task's reviews and read them all
+    in every pass; they take far more room than the texts they come from.
+    """
+    parts = -(-reviews.count() // rows)
+    return reviews.repartition(parts) if parts > reviews.rdd.getNumPartitions() else reviews
+
+
 def _with_text(df: DataFrame) -> DataFrame:
     return df.withColumn("_text", F.coalesce(F.col("text"), F.lit("")))
 
@@ -50,6 +62,7 @@ def star_prediction(
 
     Trained on the other rows with non-null stars and text.
     """
+    reviews = in_parts(reviews.select("review_id", "stars", "text"))
     train = _with_text(reviews.where(~is_held_out() & F.col("stars").isNotNull() & F.col("text").isNotNull()))
     model = Pipeline(stages=_featurizer(num_features) + [
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg,

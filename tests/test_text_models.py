@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinewise import jobs
-from dinewise.operators.text_models import is_held_out
+from dinewise.operators.text_models import in_parts, is_held_out
 from dinewise.sources.tables import Tables
 
 
@@ -40,3 +40,10 @@ def test_classifier_accuracy(spark, root, folder):
     majority = max(s.pos, 1 - s.pos)
     assert s.n > 0
     assert s.acc >= 0.85 and s.acc >= majority + 0.05, (s.acc, majority)
+
+
+def test_tasks_keep_a_bounded_number_of_reviews(spark):
+    reviews = spark.range(0, 1000, 1, 1)
+    parts = in_parts(reviews, rows=100)
+    assert parts.rdd.getNumPartitions() == 10 and parts.count() == 1000
+    assert in_parts(reviews, rows=1000).rdd.getNumPartitions() == 1
