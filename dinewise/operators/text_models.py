@@ -88,7 +88,7 @@ def sentiment_classifier(
     Labels come from stars; rows with 3 stars, null stars or null/empty text
     are left out.  Trained on the other labelled rows.
     """
-    labelled = _with_text(reviews).withColumn("label", sentiment_label(F.col("stars"))).where(
+    labelled = _with_text(in_parts(reviews.select("review_id", "stars", "text"))).withColumn("label", sentiment_label(F.col("stars"))).where(
         F.col("label").isNotNull() & (F.col("_text") != "")
     )
     model = Pipeline(stages=_featurizer(num_features) + [
