@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dinewise.functions.dates import valid_timestamp, year_of
 from dinewise.operators import sentiment, upsert
-from dinewise.sources.tables import SCHEMAS
+from dinewise.plans.sizing import spread
+from dinewise.sources.tables import ROW_KEY, SCHEMAS
 
 #: A review later than this after the previous one starts a new run.  Dates are whole seconds, and Spark joins
 #: sessions that touch, so this is a day less one second.
@@ -96,7 +97,9 @@ def label_reviews(
     """Label arriving reviews and write review_id, business_id, response per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        labels = sentiment.review_sentiment(batch, lexicon)
+        # A micro-batch is often one file, which a single task would score.
+        rows = spread(batch.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+        labels = sentiment.review_sentiment(rows, lexicon)
         write_batch(labels, out, batch_id)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

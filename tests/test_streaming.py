@@ -155,3 +155,17 @@ def test_bursts_do_not_depend_on_the_order_of_arrival(spark, scratch):
                 if len(run) > 1:
                     expected.add((b, str(run[0][0]), str(run[-1][0]), len(run), sum(rated) / len(rated) if rated else None))
         assert got == expected
+
+
+def test_a_batch_of_one_file_is_scored_by_several_tasks(spark, root, scratch, monkeypatch):
+    path, tasks, score = f"{root}/odd", [], S.sentiment.review_sentiment
+
+    def counted(rows, lexicon):
+        tasks.append(rows.rdd.getNumPartitions())
+        return score(rows, lexicon)
+
+    monkeypatch.setattr(S.sentiment, "review_sentiment", counted)
+    src = feed(spark, path, "reviews", f"{scratch}/feed", parts=1)
+    stream = S.read_stream(spark, src, "reviews", 1)
+    S.label_reviews(stream, Tables(spark, path).sentiment_lexicon, f"{scratch}/labels", f"{scratch}/ck").awaitTermination()
+    assert tasks and min(tasks) >= spark.sparkContext.defaultParallelism
