@@ -27,7 +27,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, rows) pieces of a text column holding about ``most_bytes`` each, at least one row."""
+    """(first row, rows) pieces of a text column holding about ``most_bytes`` each, at least one row.
+
+    What Arrow used for one piece goes back to the system before the next one
+    and after the last, since Python workers live on and do other work.
+    """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes)
     start = 0
@@ -35,6 +39,7 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tupl
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
         yield start, texts.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

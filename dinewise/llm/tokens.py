@@ -4,7 +4,8 @@ A vocabulary whose tokens never cross a word border gives the same ids for a
 text as for its words one after another.  The texts of a batch are therefore
 split into words with Arrow, their distinct words go through the library, many
 as one sentence, and numpy puts the ids of all texts together.  Nothing is kept
-between batches.
+between batches.  The library works in one thread, since Spark runs a task on
+every core already; each further thread would keep memory of its own.
 """
 
 from __future__ import annotations
@@ -36,6 +37,12 @@ def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
     return os.path.join(folder, name)
 
 
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a file, in one thread unless TOKENIZERS_PARALLELISM says otherwise."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_file(path)
+
+
 #: The ids of several words or texts one after another, and how many each has.
 Ids = tuple[np.ndarray, np.ndarray]
 
@@ -137,7 +144,7 @@ def word_encoder(path: str) -> WordEncoder:
     A run of letters is one word to such a tokenizer, and only its last token
     carries the end-of-word mark.
     """
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = load_tokenizer(path)
     mark = tokenizer.model.end_of_word_suffix
     marked = np.array([(tokenizer.id_to_token(i) or "").endswith(mark) for i in range(tokenizer.get_vocab_size())])
 
@@ -177,7 +184,7 @@ def byte_encoder(path: str) -> WordEncoder:
     Such a tokenizer never joins what lies before a space with the space and
     the word behind it, unless white space comes before it too.
     """
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = load_tokenizer(path)
     space = tokenizer.encode(" ", add_special_tokens=False).tokens[0]
     first = np.array([(tokenizer.id_to_token(i) or "").startswith(space) for i in range(tokenizer.get_vocab_size())])
 

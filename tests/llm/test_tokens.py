@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -32,6 +34,18 @@ def _ids(end_id):
     return {i: np.array([*e.ids, end_id], "<u4") for i, e in enumerate(encodings, 7)}
 
 
+def test_encoding_starts_no_threads():
+    code = (
+        "import os, pyarrow as pa; from dinewise.llm.tokens import tokenizer_path, word_encoder; "
+        "encoder = word_encoder(tokenizer_path()); before = len(os.listdir('/proc/self/task')); "
+        "encoder.encode(pa.array([f'word{i} a{i}b' for i in range(5000)])); "
+        "print(len(os.listdir('/proc/self/task')) - before)"
+    )
+    env = {name: value for name, value in os.environ.items() if name != "TOKENIZERS_PARALLELISM"}
+    env["PYTHONPATH"] = os.pathsep.join(filter(None, sys.path))
+    assert subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True).stdout == "0\n"
+
+
 def test_words_give_the_ids_of_whole_texts():
     ids, counts = word_encoder(tokenizer_path()).encode(pa.array(TEXTS))
     expected = [x[:-1] for x in _ids(0).values()]
