@@ -37,3 +37,11 @@ def test_recommendations_are_unreviewed_and_ranked(spark, root):
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         assert len(rows) <= 10
         assert all(a.predicted_rating >= b.predicted_rating for a, b in zip(rows, rows[1:]))
+
+
+def test_recommendations_score_restaurants_in_large_blocks(spark, root, monkeypatch):
+    models = []
+    fit = learned.ALS.fit
+    monkeypatch.setattr(learned.ALS, "fit", lambda self, data: models.append(fit(self, data)) or models[-1])
+    jobs.restaurant_recommendations(spark, f"{root}/sf0.001")
+    assert models[0].getBlockSize() == learned.BLOCK_ROWS >= 50_000
