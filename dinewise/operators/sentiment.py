@@ -58,21 +58,21 @@ def _negator_sql(tok: str) -> str:
     return f"({tok} IN ({words}) OR endswith({tok}, {sqlexpr.lit(rules.NEGATION_SUFFIX)}))"
 
 
-def _token_context(toks: str) -> Column:
-    """Array of struct(tok, p1, .., pW): each token with the W tokens before it.
+def _with_context(df: DataFrame, keep: list[str], toks: str) -> DataFrame:
+    """One row per token: the ``keep`` columns, its place ``_i`` and ``_t``, a struct(tok, p1, .., pW) of it and the W before.
 
     The neighbours come from copies of the token array shifted right by 1..W
     and cut to the same length, zipped element by element, so every later
-    step is a plain per-row expression.
+    step is a plain per-row expression.  The zipped structs take their names from
+    the fields of ``_arrays``; a cast that renames them would copy every token.
     """
-    shifted = [
-        f"slice(concat(array_repeat(CAST(NULL AS STRING), {k}), {toks}), 1, size({toks}))"
+    shifted = {
+        f"p{k}": F.expr(f"slice(concat(array_repeat(CAST(NULL AS STRING), {k}), {toks}), 1, size({toks}))")
         for k in range(1, rules.NEGATION_WINDOW + 1)
-    ]
-    names = ", ".join(["tok"] + [f"p{k}" for k in range(1, rules.NEGATION_WINDOW + 1)])
-    return F.expr(f"arrays_zip({toks}, {', '.join(shifted)})").cast(
-        "array<struct<" + ", ".join(f"{n}: string" for n in names.split(", ")) + ">>"
-    )
+    }
+    arrays = F.struct(F.col(toks).alias("tok"), *(array.alias(name) for name, array in shifted.items()))
+    zipped = F.arrays_zip("_arrays.tok", *(f"_arrays.{name}" for name in shifted))
+    return df.select(*keep, arrays.alias("_arrays")).select(*keep, F.posexplode_outer(zipped).alias("_i", "_t"))
 
 
 def _negated_sql() -> str:
@@ -159,9 +159,12 @@ def score_sums(
     # The token array is its own column so the shifted copies read it instead
     # of re-running the tokenizer.
     tokenized = df.select(*group_cols, tokens(F.col(text_col)).alias("_toks"))
-    exploded = tokenized.select(*group_cols, F.explode_outer(_token_context("_toks")).alias("_t"))
+    exploded = _with_context(tokenized, group_cols, "_toks")
     lex = prepare_lexicon(lexicon)
-    hits = exploded.join(lex, exploded["_t.tok"] == lex["_lex_token"], "left")
+    # Of tokens without a valence only the first of a text goes on, so that each text keeps a row.
+    hits = exploded.join(lex, exploded["_t.tok"] == lex["_lex_token"], "left").where(
+        "_lex_units IS NOT NULL OR coalesce(_i, 0) = 0"
+    )
     factor = F.when(_negated(), F.lit(int(round(rules.NEGATION_FACTOR * FACTOR_SCALE)))).otherwise(
         F.lit(FACTOR_SCALE)
     )

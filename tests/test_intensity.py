@@ -46,3 +46,13 @@ def test_each_rule_moves_the_sum_as_specified(scored):
 def test_rules_off_keeps_the_plain_scorer(scored):
     _, without = scored
     assert without["boost"] == without["plain"] == without["caps"] == without["bang"] == 1.9
+
+
+def test_tokens_are_scored_without_copies_of_them(spark):
+    texts = spark.createDataFrame([(1, "not a good day"), (2, "bad, bad"), (3, "a day"), (4, ""), (5, None)], "id int, text string")
+    lexicon = spark.createDataFrame([("good", 1.5), ("bad", -2.0)], "token string, valence double")
+    sums = S.score_sums(texts, lexicon, keep=["id"], key="id")
+    factor = S.rules.NEGATION_FACTOR
+    assert {r.id: r.s for r in sums.collect()} == {1: pytest.approx(1.5 * factor), 2: -4.0, 3: 0.0, 4: 0.0, 5: 0.0}
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert "arrays_zip" in plan and "as array<struct" not in plan
