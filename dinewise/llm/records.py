@@ -84,8 +84,11 @@ def write_records(docs: DataFrame, folder: str, path: str | None = None, end_id:
     frames.select(F.col("frame").cast("string")).write.options(**_TEXT_OPTIONS).text(f"{folder}/records")
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``file, doc_id, before, offset, n_tokens, ids_crc32, ids`` of every record, with lengths and checksums verified."""
+def read_records(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    """``file, doc_id, before, offset, n_tokens, ids_crc32, ids`` of every record, with lengths and checksums verified.
+
+    ``with_ids=False`` leaves the column ``ids`` null.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +97,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 body = unframed(frame)
                 doc_id, before, offset = struct.unpack_from(_BODY, body)
                 ids = np.frombuffer(body, "<u2", offset=_BODY_SIZE).astype("<u4")
-                rows.append((None if doc_id == _LEAST_ID else doc_id, before, offset, len(ids), checksum(ids), ids.tobytes()))
+                rows.append((None if doc_id == _LEAST_ID else doc_id, before, offset, len(ids), checksum(ids), ids.tobytes() if with_ids else None))
             *numbers, data = zip(*rows, strict=True) if rows else [()] * 6
             columns = [batch.column("file"), *(pa.array(x, pa.int64()) for x in numbers), pa.array(data, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["file", "doc_id", "before", "offset", "n_tokens", "ids_crc32", "ids"])
@@ -116,7 +119,7 @@ def indexed_records(docs: DataFrame, folder: str, path: str | None = None, end_i
     """
     spark = docs.sparkSession
     write_records(docs, folder, path, end_id)
-    read_records(spark, folder).drop("ids").write.parquet(f"{folder}/index")
+    read_records(spark, folder, with_ids=False).drop("ids").write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first"))
     earlier = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,14 +3,16 @@
 A vocabulary whose tokens never cross a word border gives the same ids for a
 text as for its words one after another.  The texts of a batch are therefore
 split into words with Arrow, their distinct words go through the library, many
-as one sentence, and numpy puts the ids of all texts together.  Nothing is kept
-between batches.  The library works in one thread, since Spark runs a task on
-every core already; each further thread would keep memory of its own.
+as one sentence, and numpy puts the ids of all texts together.  An encoder keeps
+the ids of a bounded number of words for later texts, most of whose words are the
+same.  The library works in one thread, since Spark runs a task on every core
+already; each further thread would keep memory of its own.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -27,6 +29,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: Words that are encoded as one sentence.
 SENTENCE_WORDS = 100
+#: Most bytes of words and their ids that an encoder keeps.
+KNOWN_BYTES = 8_000_000
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -45,6 +49,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 #: The ids of several words or texts one after another, and how many each has.
 Ids = tuple[np.ndarray, np.ndarray]
+_NO_WORDS = pa.array([], pa.string()), (np.empty(0, np.uint32), np.empty(0, np.int64))
 
 
 def flat_ids(encodings: Iterable[Encoding]) -> Ids:
@@ -73,7 +78,8 @@ class WordEncoder:
     ``split`` turns an Arrow text column into lists of words; ``encode_words``
     gives the token ids of distinct words.  Punctuation in ``tails`` at the end
     of a word is a word of its own after characters for which ``parts_after`` is
-    true: those that the vocabulary never joins with it.
+    true: those that the vocabulary never joins with it.  Words and ids of earlier
+    texts are kept up to ``known_bytes``.
     """
 
     def __init__(
@@ -82,24 +88,43 @@ class WordEncoder:
         encode_words: Callable[[pa.Array], Ids],
         tails: str = "",
         parts_after: Callable[[str], bool] = str.isalpha,
+        known_bytes: int = KNOWN_BYTES,
     ):
         self._split, self._encode_words, self._tails = split, encode_words, tails
         self._parts_after = lru_cache(maxsize=None)(parts_after)
+        self._stem = f"(?s)^.*[^{re.escape(tails)}]"
+        self._known, self._known_bytes = _NO_WORDS, known_bytes
+
+    def _looked_up(self, words: pa.Array) -> Ids:
+        """The ids of each of a list of distinct words; only those not known from earlier texts are encoded."""
+        known, ids = self._known
+        places = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy().copy()
+        new = words.filter(pa.array(places < 0))
+        places[places < 0] = np.arange(len(known), len(known) + len(new))
+        ids = _together(ids, self._encode_words(new))
+        found = _taken(ids, places)
+        # Without room for all words, those of the latest texts stay.
+        for kept in ((pa.concat_arrays([known, new]), ids), (words, found)):
+            if kept[0].nbytes + sum(part.nbytes for part in kept[1]) <= self._known_bytes:
+                self._known = kept
+                break
+        else:
+            self._known = _NO_WORDS
+        return found
 
     def _word_ids(self, words: pa.Array) -> Ids:
         """The ids of each of a list of distinct words."""
         if not self._tails:
-            return self._encode_words(words)
+            return self._looked_up(words)
         stems = pc.utf8_rtrim(words, characters=self._tails)
         last = pc.utf8_slice_codeunits(stems, -1, None).dictionary_encode()
         apart = pa.array(map(self._parts_after, last.dictionary.to_pylist()), pa.bool_()).take(last.indices)
         apart = pc.and_(apart, pc.not_equal(pc.binary_length(stems), pc.binary_length(words)))
-        whole, bare = words.filter(apart).to_pylist(), stems.filter(apart).to_pylist()
-        ends = pa.array([word[len(stem) :] for word, stem in zip(whole, bare, strict=True)], pa.string())
+        ends = pc.replace_substring_regex(words.filter(apart), self._stem, "")
         parts = pa.concat_arrays([pc.if_else(apart, stems, words), ends]).dictionary_encode()
         codes, cut = parts.indices.to_numpy(), np.flatnonzero(apart.to_numpy(zero_copy_only=False))
         order = np.insert(codes[: len(words)], cut + 1, codes[len(words) :])
-        ids, sizes = _taken(self._encode_words(parts.dictionary), order)
+        ids, sizes = _taken(self._looked_up(parts.dictionary), order)
         # A word that was cut has two parts in a row.
         return ids, np.add.reduceat(sizes, np.arange(len(words)) + np.searchsorted(cut, np.arange(len(words)))) if len(words) else sizes
 

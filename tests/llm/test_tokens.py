@@ -9,12 +9,13 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from dinewise.llm import packing, records, sentencepiece_model
-from dinewise.llm.tokens import tokenizer_path, word_encoder
+from dinewise.llm.tokens import WordEncoder, tokenizer_path, word_encoder
 
 TEXTS = [
     "Plain words, again and again; again!", None, "", "  \n\t ", "it's DON'T 12.5 ab12. x.y,z é. İ. Σας. 한글. <|endoftext|>",
@@ -53,6 +54,22 @@ def test_words_give_the_ids_of_whole_texts():
     assert ids.tolist() == np.concatenate(expected).tolist()
 
 
+@pytest.mark.parametrize(("known_bytes", "encoded"), [(10_000, "ab c , d . e"), (80, "ab c , d . c ab e"), (0, "ab c , ab d . c ab e")])
+def test_words_of_earlier_texts_are_kept_within_bounds(known_bytes, encoded):
+    seen = []
+
+    def encode_words(words):
+        seen.extend(words.to_pylist())
+        return np.array([ord(c) for word in words.to_pylist() for c in word], np.uint32), pc.binary_length(words).to_numpy().astype(np.int64)
+
+    encoder = WordEncoder(pc.ascii_split_whitespace, encode_words, tails=",.", known_bytes=known_bytes)
+    for text in ("ab c,", "ab d.", "c", "ab e"):
+        ids, counts = encoder.encode(pa.array([text, None]))
+        letters = text.replace(" ", "")
+        assert "".join(map(chr, ids)) == letters and counts.tolist() == [len(letters), 0]
+    assert " ".join(filter(None, seen)) == encoded
+
+
 def test_punctuation_after_every_letter():
     letters = [chr(p) for p in range(0x110000) if chr(p).isalpha()]
     words = [f"x{letter}{end}" for letter in letters for end in (",", "")]
@@ -99,6 +116,8 @@ def test_records_are_written_in_order_and_read_back(spark, scratch):
             file.seek(r.offset)
             body = records.unframed(file.read(length + 17))
         assert np.frombuffer(body[24:], "<u2").tolist() == ids[r.doc_id].tolist()
+    found = {r.doc_id: bytes(r.ids) for r in records.read_records(spark, scratch).collect()}
+    assert found == {i: x.tobytes() for i, x in ids.items()}
 
 
 def test_damaged_records_are_refused():
